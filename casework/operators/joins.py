@@ -1,0 +1,25 @@
+"""Join helpers.
+
+Dimension tables (pages, campaigns, the product tree, plan lookups) are small
+and fixed, but a job must not trust that blindly: ``broadcast_if_small`` proves
+the bound with a capped count before hinting a broadcast. Beyond the bound the
+hint is withheld and Spark's adaptive planner chooses a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the row count is proven to be within bound."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
