@@ -1,9 +1,12 @@
 """Column expressions used across the analyses."""
 
-from casework.functions.text import (  # noqa: F401
+from casework.functions.dates import month_end, month_start, parse_short_dmy, week_block
+from casework.functions.numeric import round_half_up, round_ratio
+from casework.functions.text import (
     clean_label, first_decimal, first_whole_number, id_list, is_missing_text,
 )
-from casework.functions.numeric import round_ratio, round_half_up  # noqa: F401
-from casework.functions.dates import (  # noqa: F401
-    month_start, month_end, parse_short_dmy, week_block,
-)
+
+__all__ = [
+    "clean_label", "first_decimal", "first_whole_number", "id_list", "is_missing_text",
+    "round_ratio", "round_half_up", "month_start", "month_end", "parse_short_dmy", "week_block",
+]

@@ -1 +1 @@
-"""clickstream analyses."""
+"""Clickstream: visits, funnels, campaigns and ad exposure from site events."""
