@@ -1 +1 @@
-"""delivery analyses."""
+"""Food delivery: order lines, runner trips, toppings, revenue and runner performance."""
