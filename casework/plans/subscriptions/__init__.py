@@ -1 +1 @@
-"""subscriptions analyses."""
+"""Subscriptions: plan journeys, churn, upgrades, billing and growth."""
