@@ -1 +1 @@
-"""ledger analyses."""
+"""Bank ledger: node allocation, transactions, balances, allocation and interest."""
