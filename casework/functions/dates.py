@@ -32,7 +32,7 @@ def parse_short_dmy(c: Column | str) -> Column:
     text = F.concat_ws("-", (F.lit(2000) + F.element_at(parts, 3).cast("int")).cast("string"),
                        F.lpad(F.element_at(parts, 2), 2, "0"),
                        F.lpad(F.element_at(parts, 1), 2, "0"))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def week_block(c: Column | str) -> Column:
