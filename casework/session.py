@@ -55,3 +55,13 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for a job's written tables."""
     return os.path.join(shared_dir(spark), "casework-output", *parts)
+
+
+def source_key(path: str) -> str:
+    """A short stable folder name for an input location.
+
+    Streaming jobs keep their checkpoint beside their output; keying both by
+    the input keeps state from one input from being resumed on another.
+    """
+    import hashlib
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
