@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_ratio
+from casework.operators.quantiles import exact_percentiles
 from casework.operators.spine import month_range
 
 TYPES = ("deposit", "purchase", "withdrawal")
@@ -65,10 +66,8 @@ def reallocation_days(stays: DataFrame) -> DataFrame:
 
 
 def reallocation_percentiles(stays: DataFrame) -> DataFrame:
-    per = reallocation_moves(stays).groupBy("region_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("moves"),
-        F.percentile(F.col("days").cast("double"), [0.5, 0.8, 0.95]).alias("p"))
-    return per.select("region_id", "moves", F.col("p")[0].alias("p50"),
+    per = exact_percentiles(reallocation_moves(stays), "days", [0.5, 0.8, 0.95], ["region_id"])
+    return per.select("region_id", F.col("n").alias("moves"), F.col("p")[0].alias("p50"),
                       F.col("p")[1].alias("p80"), F.col("p")[2].alias("p95"))
 
 

@@ -20,6 +20,7 @@ from casework.functions.numeric import round_half_up, round_ratio
 from casework.operators.combos import count_triples
 from casework.operators.hierarchy import nearest_ancestors
 from casework.operators.joins import broadcast_if_small
+from casework.operators.quantiles import exact_percentiles
 from casework.operators.ranking import best_per_group, top_n
 from casework.operators.shares import share_of_group, share_of_total
 
@@ -91,10 +92,9 @@ def transaction_nets(lines: DataFrame) -> DataFrame:
 
 def revenue_quartiles(lines: DataFrame) -> DataFrame:
     """Exact 25th, 50th and 75th percentiles of transaction net revenue."""
-    q = transaction_nets(lines).agg(
-        F.percentile(F.col("net").cast("double"), [0.25, 0.5, 0.75]).alias("q"))
-    return q.select(F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                    F.col("q")[2].alias("p75"))
+    q = exact_percentiles(transaction_nets(lines), "net", [0.25, 0.5, 0.75])
+    return q.select(F.col("p")[0].alias("p25"), F.col("p")[1].alias("p50"),
+                    F.col("p")[2].alias("p75"))
 
 
 def average_discount(lines: DataFrame) -> DataFrame:
