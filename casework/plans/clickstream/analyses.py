@@ -366,3 +366,72 @@ def validate_events(events: DataFrame, pages: DataFrame):
     good, bad = split_quarantine(tagged, rules)
     good = good.drop("_known").dropDuplicates().withColumn("event_date", F.to_date("event_time"))
     return good, bad.drop("_known")
+
+
+# --- the original analysis's own readings ----------------------------------
+# Where the original questions were answered by a different computation, these
+# reproduce that computation on the same inputs, under ``<name>_as_written``.
+
+def monthly_visits_as_written(events: DataFrame) -> DataFrame:
+    """Distinct visits divided by the number of calendar months with events."""
+    t = events.agg(F.count_distinct("visit_id").alias("v"),
+                   F.count_distinct(F.trunc(F.to_date("event_time"), "month")).alias("m"))
+    return t.select(F.col("v").cast("bigint").alias("visits"), F.col("m").cast("bigint").alias("months"),
+                    round_ratio("v", "m", 2, 1, 18).alias("avg_visits"))
+
+
+def checkout_dropoff_as_written(events: DataFrame) -> DataFrame:
+    """Share of all visits with a cart add and no purchase."""
+    per_visit = events.groupBy("visit_id").agg(
+        F.max((F.col("event_type") == CART_ADD).cast("int")).alias("added"),
+        F.max((F.col("event_type") == PURCHASE).cast("int")).alias("bought"))
+    t = per_visit.agg(F.count(F.lit(1)).alias("visits"),
+                      F.count_if((F.col("added") == 1) & (F.col("bought") == 0)).alias("dropped"))
+    return t.select(F.col("visits").cast("bigint"), F.col("dropped").cast("bigint"),
+                    round_ratio("dropped", "visits", 2, 100, 5).alias("pct"))
+
+
+def top_pages_as_written(events: DataFrame, k: int = 3) -> DataFrame:
+    """Pages ranked by all their stored events, replays included."""
+    counts = events.groupBy("page_id").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
+    return top_n(counts, [F.col("events").desc(), F.col("page_id").asc_nulls_last()], k,
+                 "page_rank").select("page_rank", "page_id", "events")
+
+
+def category_engagement_as_written(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Distinct visits with a view and with a cart add per category (NULL for other pages)."""
+    cats = broadcast_if_small(pages.select("page_id", "product_category"), MAX_PAGES_BROADCAST)
+    ev = events.where(F.col("event_type").isin(VIEW, CART_ADD)).join(cats, "page_id", "left")
+    pairs = ev.select("product_category", "event_type", "visit_id").distinct()
+    return pairs.groupBy("product_category").agg(
+        F.count_if(F.col("event_type") == VIEW).cast("bigint").alias("view_visits"),
+        F.count_if(F.col("event_type") == CART_ADD).cast("bigint").alias("cart_visits"))
+
+
+def funnel_leaders_as_written(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """The one product with the most view, cart-add and purchase events together."""
+    ev = events.where(F.col("event_type").isin(VIEW, CART_ADD, PURCHASE)).join(
+        product_pages(pages), "page_id")
+    counts = ev.groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("events"))
+    return counts.orderBy(F.col("events").desc(), "product_id").limit(1)
+
+
+def most_abandoned_product_as_written(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """The product with the highest count of cart adds in visits without a purchase."""
+    ev = events.where(F.col("event_type") == CART_ADD).join(
+        purchase_visits(events), "visit_id", "left_anti").join(product_pages(pages), "page_id")
+    counts = ev.groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("abandoned"))
+    return counts.orderBy(F.col("abandoned").desc(), "product_id").limit(1)
+
+
+def best_view_to_purchase_as_written(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per product, the share of its viewing visits that purchased anything; the best one."""
+    views = events.where(F.col("event_type") == VIEW).join(product_pages(pages), "page_id") \
+        .select("product_id", "visit_id").distinct()
+    bought = purchase_visits(events).withColumn("_b", F.lit(1))
+    per = views.join(bought, "visit_id", "left").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("view_visits"), F.count("_b").alias("purchase_visits"))
+    best = per.orderBy((F.col("purchase_visits") / F.col("view_visits")).desc(), "product_id").limit(1)
+    return best.select("product_id", F.col("view_visits").cast("bigint"),
+                       F.col("purchase_visits").cast("bigint"),
+                       round_ratio("purchase_visits", "view_visits", 2, 100, 7).alias("pct"))

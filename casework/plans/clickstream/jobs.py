@@ -103,3 +103,31 @@ def ingest_web_events(spark, data_dir, out_dir: str | None = None):
     """Validate raw events, drop replays, publish clean events by event_date."""
     good, bad = A.validate_events(*_t(spark, data_dir, "web_events", "site_pages"))
     return publish(spark, "ingest_web_events", good, ["event_date"], bad, out_dir=out_dir)
+
+
+def monthly_visits_as_written(spark, data_dir):
+    return A.monthly_visits_as_written(*_t(spark, data_dir, "web_events"))
+
+
+def checkout_dropoff_as_written(spark, data_dir):
+    return A.checkout_dropoff_as_written(*_t(spark, data_dir, "web_events"))
+
+
+def top_pages_as_written(spark, data_dir):
+    return A.top_pages_as_written(*_t(spark, data_dir, "web_events"), k=3)
+
+
+def category_engagement_as_written(spark, data_dir):
+    return A.category_engagement_as_written(*_t(spark, data_dir, "web_events", "site_pages"))
+
+
+def funnel_leaders_as_written(spark, data_dir):
+    return A.funnel_leaders_as_written(*_t(spark, data_dir, "web_events", "site_pages"))
+
+
+def most_abandoned_product_as_written(spark, data_dir):
+    return A.most_abandoned_product_as_written(*_t(spark, data_dir, "web_events", "site_pages"))
+
+
+def best_view_to_purchase_as_written(spark, data_dir):
+    return A.best_view_to_purchase_as_written(*_t(spark, data_dir, "web_events", "site_pages"))

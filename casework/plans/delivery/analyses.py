@@ -372,3 +372,26 @@ def validate_ratings(ratings: DataFrame, trips: DataFrame):
     kept = good.groupBy("order_id").agg(F.min("rating").alias("rating"),
                                         F.count(F.lit(1)).alias("_n"))
     return kept.select("order_id", F.col("rating").cast("int")), bad.drop("_d")
+
+
+# --- the original analysis's own readings ----------------------------------
+
+def largest_order_as_written(lines: DataFrame) -> DataFrame:
+    """The order with the most distinct lines, delivered or not."""
+    per_order = distinct_lines(lines).groupBy("order_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pizzas"))
+    return per_order.orderBy(F.col("pizzas").desc(), "order_id").limit(1)
+
+
+def mean_delivery_minutes(trips: DataFrame) -> DataFrame:
+    """Mean duration of delivered trips, one decimal."""
+    d = delivered_orders(trips).where(F.col("duration_min").isNotNull())
+    t = d.agg(F.sum("duration_min").alias("s"), F.count(F.lit(1)).alias("n"))
+    return t.select(round_ratio("s", "n", 1, 1, 10).alias("avg_min"))
+
+
+def mean_delivery_distance(trips: DataFrame) -> DataFrame:
+    """Mean distance of delivered trips, one decimal."""
+    d = delivered_orders(trips).where(F.col("distance_km").isNotNull())
+    t = d.agg(F.sum("distance_km").alias("s"), F.count(F.lit(1)).alias("n"))
+    return t.select(round_ratio("s", "n", 1, 1, 10).alias("avg_km"))

@@ -116,3 +116,19 @@ def delivery_order_report(spark, data_dir, out_dir: str | None = None):
     return publish(spark, "delivery_order_report",
                    A.delivery_order_report(_lines(spark, data_dir), _trips(spark, data_dir)),
                    out_dir=out_dir)
+
+
+def largest_delivered_order_as_written(spark, data_dir):
+    return A.largest_order_as_written(_lines(spark, data_dir))
+
+
+def pickup_minutes_per_runner_as_written(spark, data_dir):
+    return A.mean_delivery_minutes(_trips(spark, data_dir))
+
+
+def average_distance_per_customer_as_written(spark, data_dir):
+    return A.mean_delivery_distance(_trips(spark, data_dir))
+
+
+def standard_ingredients_as_written(spark, data_dir):
+    return A.common_ingredients(_lines(spark, data_dir))

@@ -307,3 +307,29 @@ def validate_txns(txns: DataFrame):
                        .otherwise(-F.col("txn_amount")).cast("bigint").alias("signed_amount"),
                        F.trunc("txn_date", "month").alias("txn_month"))
     return good, bad
+
+
+# --- the original analysis's own readings ----------------------------------
+
+def allocation_rows_per_region(stays: DataFrame) -> DataFrame:
+    """Stored allocation rows divided by the number of regions, whole number."""
+    t = stays.agg(F.count("node_id").alias("rows"), F.count_distinct("region_id").alias("regions"))
+    return t.select(F.col("rows").cast("bigint"), F.col("regions").cast("bigint"),
+                    round_ratio("rows", "regions", 0, 1).cast("bigint").alias("avg_nodes"))
+
+
+def average_activity(txns: DataFrame) -> DataFrame:
+    """Customer-days and amount of all transaction types per customer, whole numbers."""
+    t = txns.agg(F.count_distinct("customer_id", "txn_date").alias("days"),
+                 F.sum("txn_amount").alias("amount"), F.count_distinct("customer_id").alias("c"))
+    return t.select(round_ratio("days", "c", 0, 1).cast("bigint").alias("avg_txn_count"),
+                    round_ratio("amount", "c", 0, 1).cast("bigint").alias("avg_txn_sum"))
+
+
+def monthly_net_flow(txns: DataFrame) -> DataFrame:
+    """Net flow of each active month, equal same-day amounts of a customer counted once."""
+    signed = (F.when(F.col("txn_type") == "deposit", F.col("txn_amount"))
+              .when(F.col("txn_type").isin("purchase", "withdrawal"), -F.col("txn_amount")))
+    d = txns.select("customer_id", "txn_date", signed.alias("amt")).distinct()
+    return d.groupBy("customer_id", F.date_format("txn_date", "yyyy-MM").alias("txn_month")).agg(
+        F.sum("amt").cast("bigint").alias("closing_balance"))

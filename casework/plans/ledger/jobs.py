@@ -79,3 +79,15 @@ def ingest_node_stays(spark, data_dir, out_dir: str | None = None):
     """Validate node stays, replace the open-end sentinel; publish the stay table."""
     good, bad = A.validate_stays(_stays(spark, data_dir))
     return publish(spark, "ingest_node_stays", good, quarantine=bad, out_dir=out_dir)
+
+
+def region_node_stats_as_written(spark, data_dir):
+    return A.allocation_rows_per_region(_stays(spark, data_dir))
+
+
+def average_deposits_as_written(spark, data_dir):
+    return A.average_activity(_txns(spark, data_dir))
+
+
+def monthly_closing_balances_as_written(spark, data_dir):
+    return A.monthly_net_flow(_txns(spark, data_dir))

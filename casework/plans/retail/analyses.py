@@ -258,3 +258,17 @@ def validate_lines(lines: DataFrame, tree: DataFrame):
                        "start_txn_time", "gross", "discount_amount", "net",
                        F.to_date("start_txn_time").alias("txn_date"))
     return good, bad.drop("_code")
+
+
+# --- the original analysis's own readings ----------------------------------
+
+def average_discount_percent(lines: DataFrame) -> DataFrame:
+    """Mean discount percentage over lines, one decimal."""
+    t = lines.agg(F.sum("discount").alias("s"), F.count("discount").alias("n"))
+    return t.select(round_ratio("s", "n", 1, 1, 10).alias("avg_discount"))
+
+
+def member_line_split(lines: DataFrame) -> DataFrame:
+    """Share of basket lines by member flag, one decimal."""
+    per = lines.groupBy("member").agg(F.count("prod_id").cast("bigint").alias("lines"))
+    return share_of_total(per, "lines", "pct", 1, 4).select("member", "lines", "pct")

@@ -93,3 +93,11 @@ def ingest_basket_lines(spark, data_dir, out_dir: str | None = None):
     """Validate raw lines against the product tree; publish priced lines by txn_date."""
     good, bad = A.validate_lines(_lines(spark, data_dir), _tree(spark, data_dir))
     return publish(spark, "ingest_basket_lines", good, ["txn_date"], bad, out_dir=out_dir)
+
+
+def average_discount_as_written(spark, data_dir):
+    return A.average_discount_percent(_lines(spark, data_dir))
+
+
+def member_split_as_written(spark, data_dir):
+    return A.member_line_split(_lines(spark, data_dir))

@@ -63,3 +63,19 @@ def payment_schedule(spark, data_dir, year: int = 2020, out_dir: str | None = No
     """Publish the payments table for ``year``."""
     return publish(spark, f"payment_schedule/{year}", A.payment_schedule(_subs(spark, data_dir), year),
                    out_dir=out_dir)
+
+
+def monthly_trial_starts_as_written(spark, data_dir):
+    return A.monthly_plan_starts(_subs(spark, data_dir))
+
+
+def churn_rate_as_written(spark, data_dir):
+    return A.churn_rows_share(_subs(spark, data_dir))
+
+
+def plans_after_trial_as_written(spark, data_dir):
+    return A.trial_customers_who_paid(_subs(spark, data_dir))
+
+
+def downgrades_as_written(spark, data_dir):
+    return A.basic_after_pro(_subs(spark, data_dir))

@@ -63,3 +63,7 @@ def before_after_by_year(spark, data_dir, baseline: str = "2020-06-15"):
 
 def impact_by_dimension(spark, data_dir, baseline: str = "2020-06-15"):
     return A.impact_by_dimension(_clean(spark, data_dir), baseline)
+
+
+def average_transaction_size_as_written(spark, data_dir):
+    return A.average_yearly_sales_by_platform(_clean(spark, data_dir))
