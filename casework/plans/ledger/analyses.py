@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_ratio
 from casework.operators.quantiles import exact_percentiles
+from casework.operators.sequence import first_in_runs, with_neighbours
 from casework.operators.spine import month_range
 
 TYPES = ("deposit", "purchase", "withdrawal")
@@ -46,17 +47,16 @@ def reallocation_moves(stays: DataFrame) -> DataFrame:
     """One row per move: customer, region of the stay left, and days on it.
 
     Consecutive stays on the same node merge into one stay starting at the
-    first one's start; a merged stay followed by another is a move.
+    first one's start; a merged stay followed by another is a move. Ordering
+    uses ranks from a range-partitioned sort, so a customer with a very long
+    history is spread over many tasks.
     """
     d = stays.dropDuplicates()
-    w = Window.partitionBy("customer_id").orderBy("start_date", "node_id", "end_date")
-    starts = d.withColumn("_prev_node", F.lag("node_id").over(w)).where(
-        F.col("_prev_node").isNull() | (F.col("_prev_node") != F.col("node_id")))
-    w2 = Window.partitionBy("customer_id").orderBy("start_date", "node_id", "end_date")
-    moves = starts.withColumn("_next_start", F.lead("start_date").over(w2)).where(
-        F.col("_next_start").isNotNull())
-    return moves.select("customer_id", "region_id",
-                        F.datediff("_next_start", "start_date").alias("days"))
+    order = ["start_date", "node_id", "end_date", "region_id"]
+    starts = first_in_runs(d, ["customer_id"], order, "node_id")
+    moves = with_neighbours(starts, ["customer_id"], order, ["start_date"], prev=False)
+    return moves.where(F.col("next_start_date").isNotNull()).select(
+        "customer_id", "region_id", F.datediff("next_start_date", "start_date").alias("days"))
 
 
 def reallocation_days(stays: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_ratio
+from casework.operators.sequence import with_neighbours as ordered_neighbours
 from casework.operators.spine import month_range
 from casework.operators.strings import ordered_join
 from casework.operators.shares import share_of_total
@@ -47,11 +48,17 @@ def _ordered(subs: DataFrame) -> Window:
 
 
 def with_neighbours(subs: DataFrame) -> DataFrame:
-    w = _ordered(subs)
-    return (distinct_changes(subs)
-            .withColumn("prev_plan", F.lag("plan_id").over(w))
-            .withColumn("next_plan", F.lead("plan_id").over(w))
-            .withColumn("next_start", F.lead("start_date").over(w)))
+    """Distinct rows with the previous and next plan, and the next start date.
+
+    Neighbours come from ranks of a range-partitioned sort joined on
+    (customer, rank), so one customer with a very long history is not
+    processed in a single task.
+    """
+    n = ordered_neighbours(distinct_changes(subs), ["customer_id"], ["start_date", "plan_id"],
+                           ["plan_id", "start_date"])
+    return n.select("customer_id", "plan_id", "start_date",
+                    F.col("prev_plan_id").alias("prev_plan"), F.col("next_plan_id").alias("next_plan"),
+                    F.col("next_start_date").alias("next_start"))
 
 
 def customer_journeys(subs: DataFrame) -> DataFrame:
