@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_ratio
+from casework.operators.sequence import rank_within_keys
 from casework.operators.sequence import with_neighbours as ordered_neighbours
 from casework.operators.spine import month_range
 from casework.operators.strings import ordered_join
@@ -174,8 +175,8 @@ def subscriber_growth(subs: DataFrame) -> DataFrame:
     d = distinct_changes(subs)
     # The row in force on its start date: the highest plan id among same-day rows.
     eff = d.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
-    w = Window.partitionBy("customer_id").orderBy("start_date")
-    eff = eff.withColumn("next_start", F.lead("start_date").over(w))
+    eff = ordered_neighbours(eff, ["customer_id"], ["start_date"], ["start_date"], prev=False) \
+        .withColumnRenamed("next_start_date", "next_start").drop("_rank")
     bounds = d.agg(F.trunc(F.min("start_date"), "month").alias("m0"),
                    F.trunc(F.max("start_date"), "month").alias("m1"))
     months = bounds.select(F.explode(F.sequence("m0", "m1", F.expr("interval 1 month")))
@@ -213,6 +214,13 @@ def subscriber_growth(subs: DataFrame) -> DataFrame:
                       .alias("growth_pct"))
 
 
+def _first_billing_on_or_after(anchor: Column, day: Column) -> Column:
+    """First date ``add_months(anchor, i)`` (i >= 0) on or after ``day``."""
+    m = (F.year(day) - F.year(anchor)) * 12 + F.month(day) - F.month(anchor)
+    cand = F.add_months(anchor, m)
+    return F.when(cand >= day, cand).otherwise(F.add_months(anchor, m + 1))
+
+
 def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
     """One numbered row per payment dated in ``year``.
 
@@ -221,26 +229,27 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
     months. Pro monthly to annual takes effect on the first pro-monthly billing
     date on or after the change, replacing that payment. Upgrades out of basic
     pay at once, less the basic price unless they fall on a basic billing date.
+
+    A plan runs until the next row's effective start. (A delayed annual start
+    is the next pro billing date, so no billing date of the pro plan can fall
+    between a later row's start and it.) Previous and next rows come from
+    rank-based neighbours, so a long customer history is not one task.
     """
-    w = _ordered(subs)
-    n = (distinct_changes(subs)
-         .withColumn("prev_plan", F.lag("plan_id").over(w))
-         .withColumn("prev_start", F.lag("start_date").over(w)))
-    # Effective start: pro monthly -> annual waits for the next pro billing date.
-    m = (F.year("start_date") - F.year("prev_start")) * 12 + F.month("start_date") - F.month("prev_start")
-    cand = F.add_months("prev_start", m)
-    next_bill = F.when(cand >= F.col("start_date"), cand).otherwise(F.add_months("prev_start", m + 1))
-    n = n.withColumn("eff_start", F.when((F.col("plan_id") == ANNUAL) & (F.col("prev_plan") == PRO),
-                                         next_bill).otherwise(F.col("start_date")))
-    # A plan ends at the earliest effective start of any later row.
-    later = w.rowsBetween(1, Window.unboundedFollowing)
-    n = n.withColumn("end", F.min("eff_start").over(later))
+    n = ordered_neighbours(distinct_changes(subs), ["customer_id"], ["start_date", "plan_id"],
+                           ["plan_id", "start_date"])
+    prev_plan, prev_start = F.col("prev_plan_id"), F.col("prev_start_date")
+    next_plan, next_start = F.col("next_plan_id"), F.col("next_start_date")
+    eff_start = F.when((F.col("plan_id") == ANNUAL) & (prev_plan == PRO),
+                       _first_billing_on_or_after(prev_start, F.col("start_date"))
+                       ).otherwise(F.col("start_date"))
+    end = F.when((next_plan == ANNUAL) & (F.col("plan_id") == PRO),
+                 _first_billing_on_or_after(F.col("start_date"), next_start)).otherwise(next_start)
     # Credit on an upgrade from basic, unless it lands on a basic billing date.
-    mb = (F.year("start_date") - F.year("prev_start")) * 12 + F.month("start_date") - F.month("prev_start")
-    on_bill = (F.add_months("prev_start", mb) == F.col("start_date"))
-    credit = F.when((F.col("prev_plan") == BASIC) & F.col("plan_id").isin(PRO, ANNUAL) & ~on_bill,
+    on_bill = _first_billing_on_or_after(prev_start, F.col("start_date")) == F.col("start_date")
+    credit = F.when((prev_plan == BASIC) & F.col("plan_id").isin(PRO, ANNUAL) & ~on_bill,
                     F.lit("9.90").cast("decimal(5,2)")).otherwise(F.lit(0).cast("decimal(5,2)"))
-    n = n.withColumn("credit", credit)
+    n = n.select("customer_id", "plan_id", eff_start.alias("eff_start"), end.alias("end"),
+                 credit.alias("credit"))
     year_end = F.make_date(F.lit(year), F.lit(12), F.lit(31))
     year_start = F.make_date(F.lit(year), F.lit(1), F.lit(1))
     paid = n.where(F.col("plan_id").isin(BASIC, PRO, ANNUAL))
@@ -258,39 +267,6 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
               .otherwise(F.lit(0))).cast("decimal(5,2)")
     pays = pays.select("customer_id", "plan_id", plan_name(F.col("plan_id")).alias("plan_name"),
                        "payment_date", amount.alias("amount"))
-    order = Window.partitionBy("customer_id").orderBy("payment_date")
-    return pays.withColumn("payment_order", F.row_number().over(order).cast("int"))
-
-
-# --- the original analysis's own readings ----------------------------------
-
-def monthly_plan_starts(subs: DataFrame) -> DataFrame:
-    """All stored plan-start rows per calendar month, every plan."""
-    return subs.groupBy(F.trunc("start_date", "month").alias("month_start")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("starts"))
-
-
-def churn_rows_share(subs: DataFrame) -> DataFrame:
-    """Churn rows and their percentage of all stored rows."""
-    t = subs.agg(F.count_if(F.col("plan_id") == CHURN).alias("c"), F.count(F.lit(1)).alias("n"))
-    return t.select(F.col("c").cast("bigint").alias("churn_rows"), F.col("n").cast("bigint").alias("rows"),
-                    round_ratio("c", "n", 1, 100, 4).alias("churn_pct"))
-
-
-def trial_customers_who_paid(subs: DataFrame) -> DataFrame:
-    """Customers with any paid plan, as a percentage of customers with a trial."""
-    per = subs.groupBy("customer_id").agg(
-        F.max((F.col("plan_id") == TRIAL).cast("int")).alias("t"),
-        F.max(F.col("plan_id").isin(BASIC, PRO, ANNUAL).cast("int")).alias("p"))
-    t = per.agg(F.count_if(F.col("p") == 1).alias("paid"), F.count_if(F.col("t") == 1).alias("trial"))
-    return t.select(F.col("paid").cast("bigint").alias("paying_customers"),
-                    round_ratio("paid", "trial", 1, 100, 4).alias("paying_pct"))
-
-
-def basic_after_pro(subs: DataFrame) -> DataFrame:
-    """Customers whose basic start is on or after their pro-monthly start, any year."""
-    w = Window.partitionBy("customer_id").orderBy("plan_id", "start_date")
-    d = subs.where(F.col("plan_id").isin(BASIC, PRO)).withColumn(
-        "lead_date", F.lead("start_date").over(w))
-    hit = d.where(F.col("lead_date").isNotNull() & (F.col("start_date") >= F.col("lead_date")))
-    return hit.agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
+    numbered = rank_within_keys(pays, ["customer_id"], ["payment_date"], "_rank")
+    return numbered.select("customer_id", "plan_id", "plan_name", "payment_date", "amount",
+                           (F.col("_rank") + 1).cast("int").alias("payment_order"))
