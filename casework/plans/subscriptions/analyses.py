@@ -44,10 +44,6 @@ def distinct_changes(subs: DataFrame) -> DataFrame:
     return subs.dropDuplicates()
 
 
-def _ordered(subs: DataFrame) -> Window:
-    return Window.partitionBy("customer_id").orderBy("start_date", "plan_id")
-
-
 def with_neighbours(subs: DataFrame) -> DataFrame:
     """Distinct rows with the previous and next plan, and the next start date.
 
