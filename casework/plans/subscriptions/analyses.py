@@ -266,3 +266,42 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
     numbered = rank_within_keys(pays, ["customer_id"], ["payment_date"], "_rank")
     return numbered.select("customer_id", "plan_id", "plan_name", "payment_date", "amount",
                            (F.col("_rank") + 1).cast("int").alias("payment_order"))
+
+
+# --- the original analysis's own readings ----------------------------------
+
+def monthly_plan_starts(subs: DataFrame) -> DataFrame:
+    """All stored plan-start rows per calendar month, every plan."""
+    return subs.groupBy(F.trunc("start_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("starts"))
+
+
+def churn_rows_share(subs: DataFrame) -> DataFrame:
+    """Churn rows and their percentage of all stored rows."""
+    t = subs.agg(F.count_if(F.col("plan_id") == CHURN).alias("c"), F.count(F.lit(1)).alias("n"))
+    return t.select(F.col("c").cast("bigint").alias("churn_rows"), F.col("n").cast("bigint").alias("rows"),
+                    round_ratio("c", "n", 1, 100, 4).alias("churn_pct"))
+
+
+def trial_customers_who_paid(subs: DataFrame) -> DataFrame:
+    """Customers with any paid plan, as a percentage of customers with a trial."""
+    per = subs.groupBy("customer_id").agg(
+        F.max((F.col("plan_id") == TRIAL).cast("int")).alias("t"),
+        F.max(F.col("plan_id").isin(BASIC, PRO, ANNUAL).cast("int")).alias("p"))
+    t = per.agg(F.count_if(F.col("p") == 1).alias("paid"), F.count_if(F.col("t") == 1).alias("trial"))
+    return t.select(F.col("paid").cast("bigint").alias("paying_customers"),
+                    round_ratio("paid", "trial", 1, 100, 4).alias("paying_pct"))
+
+
+def basic_after_pro(subs: DataFrame) -> DataFrame:
+    """Customers whose basic start is on or after their pro-monthly start, any year.
+
+    The original ordered a customer's basic and pro rows by plan id and
+    compared each start with the next row's; repeated rows are kept, as there.
+    """
+    rows = subs.where(F.col("plan_id").isin(BASIC, PRO))
+    n = ordered_neighbours(rows, ["customer_id"], ["plan_id", "start_date"], ["start_date"],
+                           prev=False)
+    hit = n.where(F.col("next_start_date").isNotNull()
+                  & (F.col("start_date") >= F.col("next_start_date")))
+    return hit.agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
