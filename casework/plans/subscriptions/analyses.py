@@ -217,7 +217,7 @@ def _first_billing_on_or_after(anchor: Column, day: Column) -> Column:
     return F.when(cand >= day, cand).otherwise(F.add_months(anchor, m + 1))
 
 
-def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
+def payment_schedule(subs: DataFrame, year: int = 2020, method: str = "auto") -> DataFrame:
     """One numbered row per payment dated in ``year``.
 
     Monthly plans pay on ``add_months(start, i)``, counted from the plan's own
@@ -232,7 +232,7 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
     rank-based neighbours, so a long customer history is not one task.
     """
     n = ordered_neighbours(distinct_changes(subs), ["customer_id"], ["start_date", "plan_id"],
-                           ["plan_id", "start_date"])
+                           ["plan_id", "start_date"], method=method)
     prev_plan, prev_start = F.col("prev_plan_id"), F.col("prev_start_date")
     next_plan, next_start = F.col("next_plan_id"), F.col("next_start_date")
     eff_start = F.when((F.col("plan_id") == ANNUAL) & (prev_plan == PRO),
@@ -263,7 +263,7 @@ def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
               .otherwise(F.lit(0))).cast("decimal(5,2)")
     pays = pays.select("customer_id", "plan_id", plan_name(F.col("plan_id")).alias("plan_name"),
                        "payment_date", amount.alias("amount"))
-    numbered = rank_within_keys(pays, ["customer_id"], ["payment_date"], "_rank")
+    numbered = rank_within_keys(pays, ["customer_id"], ["payment_date"], "_rank", method=method)
     return numbered.select("customer_id", "plan_id", "plan_name", "payment_date", "amount",
                            (F.col("_rank") + 1).cast("int").alias("payment_order"))
 

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from casework.plans.subscriptions.analyses import payment_schedule
 
 D = dt.date.fromisoformat
@@ -52,9 +54,10 @@ def _frame(spark, rows):
                                  "customer_id bigint, plan_id int, start_date date")
 
 
-def test_known_payments(spark):
+@pytest.mark.parametrize("method", ["window", "ranks"])
+def test_known_payments(spark, method):
     got = sorted((r.customer_id, r.plan_id, r.payment_date, r.amount, r.payment_order)
-                 for r in payment_schedule(_frame(spark, CHANGES)).collect())
+                 for r in payment_schedule(_frame(spark, CHANGES), method=method).collect())
     exp = sorted((int(c), int(p), D(d), Decimal(a), int(o))
                  for c, p, d, a, o in (line.split() for line in EXPECTED.strip().splitlines()))
     assert got == exp
