@@ -368,9 +368,9 @@ def validate_events(events: DataFrame, pages: DataFrame):
     return good, bad.drop("_known")
 
 
-# --- the original analysis's own readings ----------------------------------
-# Where the original questions were answered by a different computation, these
-# reproduce that computation on the same inputs, under ``<name>_as_written``.
+# --- literal readings ---------------------------------------------------------
+# Some questions also have a narrower, literal reading; these compute it on the
+# same inputs and are published under ``<name>_as_written``.
 
 def monthly_visits_as_written(events: DataFrame) -> DataFrame:
     """Distinct visits divided by the number of calendar months with events."""

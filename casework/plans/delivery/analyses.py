@@ -6,9 +6,9 @@ durations carry units; cancellations use three spellings for "not cancelled".
 built-in expressions only.
 
 An order is delivered when its trip row is not cancelled. Identical order
-lines cannot be told apart from two real pizzas; counting queries that follow
-the original analysis count them once (``distinct_lines``), while delivery,
-revenue and ingredient totals count every line.
+lines cannot be told apart from two real pizzas; the order and customer counts
+treat them as one (``distinct_lines``), while delivery, revenue and ingredient
+totals count every line.
 
 Lookups (pizza names, recipes, topping names, prices) are small constant maps
 evaluated inside expressions, so they never need a join.
@@ -374,7 +374,7 @@ def validate_ratings(ratings: DataFrame, trips: DataFrame):
     return kept.select("order_id", F.col("rating").cast("int")), bad.drop("_d")
 
 
-# --- the original analysis's own readings ----------------------------------
+# --- literal readings (published as ``<name>_as_written``) ---------------------
 
 def largest_order_as_written(lines: DataFrame) -> DataFrame:
     """The order with the most distinct lines, delivered or not."""

@@ -309,7 +309,7 @@ def validate_txns(txns: DataFrame):
     return good, bad
 
 
-# --- the original analysis's own readings ----------------------------------
+# --- literal readings (published as ``<name>_as_written``) ---------------------
 
 def allocation_rows_per_region(stays: DataFrame) -> DataFrame:
     """Stored allocation rows divided by the number of regions, whole number."""

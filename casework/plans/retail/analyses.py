@@ -260,7 +260,7 @@ def validate_lines(lines: DataFrame, tree: DataFrame):
     return good, bad.drop("_code")
 
 
-# --- the original analysis's own readings ----------------------------------
+# --- literal readings (published as ``<name>_as_written``) ---------------------
 
 def average_discount_percent(lines: DataFrame) -> DataFrame:
     """Mean discount percentage over lines, one decimal."""

@@ -268,7 +268,7 @@ def payment_schedule(subs: DataFrame, year: int = 2020, method: str = "auto") ->
                            (F.col("_rank") + 1).cast("int").alias("payment_order"))
 
 
-# --- the original analysis's own readings ----------------------------------
+# --- literal readings (published as ``<name>_as_written``) ---------------------
 
 def monthly_plan_starts(subs: DataFrame) -> DataFrame:
     """All stored plan-start rows per calendar month, every plan."""
@@ -296,8 +296,8 @@ def trial_customers_who_paid(subs: DataFrame) -> DataFrame:
 def basic_after_pro(subs: DataFrame) -> DataFrame:
     """Customers whose basic start is on or after their pro-monthly start, any year.
 
-    The original ordered a customer's basic and pro rows by plan id and
-    compared each start with the next row's; repeated rows are kept, as there.
+    A customer's basic and pro rows are ordered by plan id and each start is
+    compared with the next row's; repeated rows are kept.
     """
     rows = subs.where(F.col("plan_id").isin(BASIC, PRO))
     n = ordered_neighbours(rows, ["customer_id"], ["plan_id", "start_date"], ["start_date"],

@@ -180,7 +180,7 @@ def impact_by_dimension(clean: DataFrame, baseline: str = "2020-06-15", weeks: i
 
 
 def average_yearly_sales_by_platform(clean: DataFrame) -> DataFrame:
-    """The original reading of transaction size: mean yearly sales per platform, whole number."""
+    """A literal reading of transaction size: mean yearly sales per platform, whole number."""
     per = clean.groupBy("calendar_year", "platform").agg(F.sum("sales").alias("s"))
     t = per.groupBy("platform").agg(F.sum("s").alias("s"), F.count(F.lit(1)).alias("n"))
     return t.select("platform", round_ratio("s", "n", 0, 1).cast("bigint").alias("avg_sales"))
