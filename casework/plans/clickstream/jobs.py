@@ -83,7 +83,7 @@ def _visit_table(spark, data_dir):
 
 def campaign_visit_table(spark, data_dir, out_dir: str | None = None):
     """Publish the visit-level campaign table."""
-    return publish(spark, "campaign_visit_table", _visit_table(spark, data_dir), out_dir=out_dir)
+    return publish(spark, "campaign_visit_table", _visit_table(spark, data_dir), out_dir=out_dir, source=data_dir)
 
 
 def impression_comparison(spark, data_dir):
@@ -102,7 +102,7 @@ def campaign_scorecard(spark, data_dir):
 def ingest_web_events(spark, data_dir, out_dir: str | None = None):
     """Validate raw events, drop replays, publish clean events by event_date."""
     good, bad = A.validate_events(*_t(spark, data_dir, "web_events", "site_pages"))
-    return publish(spark, "ingest_web_events", good, ["event_date"], bad, out_dir=out_dir)
+    return publish(spark, "ingest_web_events", good, ["event_date"], bad, out_dir=out_dir, source=data_dir)
 
 
 def monthly_visits_as_written(spark, data_dir):

@@ -102,20 +102,20 @@ def extend_menu(spark, data_dir):
 def clean_runner_trips(spark, data_dir, out_dir: str | None = None):
     """Publish the typed deliveries table."""
     return publish(spark, "clean_runner_trips", A.clean_trips(_trips(spark, data_dir)),
-                   out_dir=out_dir)
+                   out_dir=out_dir, source=data_dir)
 
 
 def clean_pizza_lines(spark, data_dir, out_dir: str | None = None):
     """Publish the deduplicated order lines with parsed topping lists."""
     return publish(spark, "clean_pizza_lines", A.clean_lines(_lines(spark, data_dir)),
-                   out_dir=out_dir)
+                   out_dir=out_dir, source=data_dir)
 
 
 def delivery_order_report(spark, data_dir, out_dir: str | None = None):
     """Publish one row per delivered order."""
     return publish(spark, "delivery_order_report",
                    A.delivery_order_report(_lines(spark, data_dir), _trips(spark, data_dir)),
-                   out_dir=out_dir)
+                   out_dir=out_dir, source=data_dir)
 
 
 def largest_delivered_order_as_written(spark, data_dir):

@@ -6,20 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.session import output_path
+from casework.session import output_path, source_key
 from casework.sources.sinks import write_table
 
 
 def publish(spark: SparkSession, job: str, table: DataFrame,
             partition_by: Sequence[str] = (), quarantine: DataFrame | None = None,
-            out_dir: str | None = None) -> DataFrame:
+            out_dir: str | None = None, source: str | None = None) -> DataFrame:
     """Write ``table`` (and its quarantine) under the job's output folder.
 
     The whole table is replaced on every run, so a rerun on the same input
     yields the same table. Returns the written table read back, columns in the
-    order of ``table``.
+    order of ``table``. Without ``out_dir`` the table goes under the shared
+    folder, keyed by job and by the input location ``source``.
     """
-    base = out_dir or output_path(spark, job)
+    base = out_dir or output_path(spark, job, *([source_key(source)] if source else []))
     write_table(table, f"{base}/table", partition_by)
     if quarantine is not None:
         write_table(quarantine, f"{base}/quarantine")

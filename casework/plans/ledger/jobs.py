@@ -66,19 +66,19 @@ def monthly_interest(spark, data_dir):
 def monthly_closing_balances(spark, data_dir, out_dir: str | None = None):
     """Publish the month-end balance table."""
     return publish(spark, "monthly_closing_balances", A.monthly_closing_balances(_txns(spark, data_dir)),
-                   out_dir=out_dir)
+                   out_dir=out_dir, source=data_dir)
 
 
 def ingest_ledger_txns(spark, data_dir, out_dir: str | None = None):
     """Validate transactions; publish the signed ledger partitioned by txn_month."""
     good, bad = A.validate_txns(_txns(spark, data_dir))
-    return publish(spark, "ingest_ledger_txns", good, ["txn_month"], bad, out_dir=out_dir)
+    return publish(spark, "ingest_ledger_txns", good, ["txn_month"], bad, out_dir=out_dir, source=data_dir)
 
 
 def ingest_node_stays(spark, data_dir, out_dir: str | None = None):
     """Validate node stays, replace the open-end sentinel; publish the stay table."""
     good, bad = A.validate_stays(_stays(spark, data_dir))
-    return publish(spark, "ingest_node_stays", good, quarantine=bad, out_dir=out_dir)
+    return publish(spark, "ingest_node_stays", good, quarantine=bad, out_dir=out_dir, source=data_dir)
 
 
 def region_node_stats_as_written(spark, data_dir):

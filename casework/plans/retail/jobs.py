@@ -80,19 +80,19 @@ def top_product_triples(spark, data_dir):
 def flatten_product_tree(spark, data_dir, out_dir: str | None = None):
     """Publish the product details table."""
     return publish(spark, "flatten_product_tree", A.flatten_product_tree(_tree(spark, data_dir)),
-                   out_dir=out_dir)
+                   out_dir=out_dir, source=data_dir)
 
 
 def retail_monthly_report(spark, data_dir, month: str = "2021-01", out_dir: str | None = None):
     """Publish one month's report table."""
     report = A.monthly_report(_lines(spark, data_dir), _tree(spark, data_dir), month)
-    return publish(spark, f"retail_monthly_report/{month}", report, out_dir=out_dir)
+    return publish(spark, f"retail_monthly_report/{month}", report, out_dir=out_dir, source=data_dir)
 
 
 def ingest_basket_lines(spark, data_dir, out_dir: str | None = None):
     """Validate raw lines against the product tree; publish priced lines by txn_date."""
     good, bad = A.validate_lines(_lines(spark, data_dir), _tree(spark, data_dir))
-    return publish(spark, "ingest_basket_lines", good, ["txn_date"], bad, out_dir=out_dir)
+    return publish(spark, "ingest_basket_lines", good, ["txn_date"], bad, out_dir=out_dir, source=data_dir)
 
 
 def average_discount_as_written(spark, data_dir):

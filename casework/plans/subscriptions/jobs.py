@@ -62,7 +62,7 @@ def subscriber_growth(spark, data_dir):
 def payment_schedule(spark, data_dir, year: int = 2020, out_dir: str | None = None):
     """Publish the payments table for ``year``."""
     return publish(spark, f"payment_schedule/{year}", A.payment_schedule(_subs(spark, data_dir), year),
-                   out_dir=out_dir)
+                   out_dir=out_dir, source=data_dir)
 
 
 def monthly_trial_starts_as_written(spark, data_dir):

@@ -14,7 +14,7 @@ def _clean(spark, data_dir):
 def clean_weekly_sales(spark, data_dir, out_dir: str | None = None):
     """Publish the clean weekly table and quarantine unparseable week dates."""
     clean, bad = A.clean_weekly_sales(read_table(spark, data_dir, "mart_weekly"))
-    return publish(spark, "clean_weekly_sales", clean, quarantine=bad, out_dir=out_dir)
+    return publish(spark, "clean_weekly_sales", clean, quarantine=bad, out_dir=out_dir, source=data_dir)
 
 
 def reporting_weekday(spark, data_dir):
