@@ -82,6 +82,7 @@ DESCRIPTIONS = {
     "downgrades": "Customers who went from pro monthly straight to basic monthly in a year.",
     "subscriber_growth": "Monthly paying customers, recurring revenue, new payers, churns and growth.",
     "payment_schedule": "Payments table for a year, with upgrade credits and churn stops.",
+    "customer_cohort_retention": "Share of each first-start month's customers still paying 1, 3 and 6 months later.",
     "current_plan_upsert": "Streaming merge of plan changes into a current-plan table per subscriber.",
     # ledger
     "region_node_stats": "Distinct nodes overall, and nodes and customers per region.",

@@ -305,3 +305,30 @@ def basic_after_pro(subs: DataFrame) -> DataFrame:
     hit = n.where(F.col("next_start_date").isNotNull()
                   & (F.col("start_date") >= F.col("next_start_date")))
     return hit.agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
+
+
+def cohort_retention(subs: DataFrame, horizons=(1, 3, 6)) -> DataFrame:
+    """Share of each first-start month's customers on a paid plan N months later.
+
+    A customer's plan on a day is the latest row on or before it (same date:
+    highest plan id). A horizon counts only customers for whom first start + N
+    months is on or before the last start date in the data, so recent cohorts
+    are not shown as churned.
+    """
+    d = distinct_changes(subs)
+    first = d.groupBy("customer_id").agg(F.min("start_date").alias("first_start"))
+    end = d.agg(F.max("start_date").alias("data_end"))
+    targets = first.crossJoin(F.broadcast(end)).select(
+        "customer_id", "first_start", "data_end",
+        F.explode(F.array(*[F.lit(n) for n in horizons])).alias("months_after"))
+    targets = targets.withColumn("target", F.add_months("first_start", F.col("months_after"))) \
+        .where(F.col("target") <= F.col("data_end"))
+    at = targets.join(d, "customer_id").where(F.col("start_date") <= F.col("target")).groupBy(
+        "customer_id", "first_start", "months_after").agg(
+        F.max(F.struct("start_date", "plan_id")).getField("plan_id").alias("plan_id"))
+    per = at.groupBy(F.trunc("first_start", "month").alias("cohort_month"), "months_after").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("plan_id").isin(BASIC, PRO, ANNUAL)).alias("paying"))
+    return per.select("cohort_month", F.col("months_after").cast("int"),
+                      F.col("customers").cast("bigint"), F.col("paying").cast("bigint"),
+                      round_ratio("paying", "customers", 2, 100, 5).alias("pct"))

@@ -79,3 +79,7 @@ def plans_after_trial_as_written(spark, data_dir):
 
 def downgrades_as_written(spark, data_dir):
     return A.basic_after_pro(_subs(spark, data_dir))
+
+
+def customer_cohort_retention(spark, data_dir):
+    return A.cohort_retention(_subs(spark, data_dir))
