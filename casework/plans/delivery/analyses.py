@@ -16,7 +16,7 @@ evaluated inside expressions, so they never need a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_ratio
@@ -395,3 +395,28 @@ def mean_delivery_distance(trips: DataFrame) -> DataFrame:
     d = delivered_orders(trips).where(F.col("distance_km").isNotNull())
     t = d.agg(F.sum("distance_km").alias("s"), F.count(F.lit(1)).alias("n"))
     return t.select(round_ratio("s", "n", 1, 1, 10).alias("avg_km"))
+
+
+def runner_leaderboard(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per runner and Monday week of the order: trips, deliveries, success, speed and rank.
+
+    Trips without order lines have no week and are left out. Rank is by
+    delivered orders, then success rate, then mean speed (all descending),
+    with equal values sharing a rank.
+    """
+    week = lines.groupBy("order_id").agg(
+        F.to_date(F.date_trunc("week", F.min("order_time"))).alias("week_start"))
+    t = clean_trips(trips).join(week, "order_id")
+    speed = F.when(F.col("delivered") & (F.col("duration_min") > 0),
+                   F.col("distance_km") * 60 / F.col("duration_min"))
+    per = t.groupBy("week_start", "runner_id").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if("delivered").alias("delivered"),
+        F.sum(F.when(speed.isNotNull(), F.col("distance_km"))).alias("km"),
+        F.sum(F.when(speed.isNotNull(), F.col("duration_min"))).alias("mins"))
+    per = per.select("week_start", "runner_id", F.col("trips").cast("bigint"),
+                     F.col("delivered").cast("bigint"),
+                     round_ratio("delivered", "trips", 1, 100, 4).alias("success_pct"),
+                     round_ratio(F.col("km") * 60, "mins", 2, 1, 10).alias("avg_speed_kmh"))
+    w = Window.partitionBy("week_start").orderBy(
+        F.col("delivered").desc(), F.col("success_pct").desc(), F.col("avg_speed_kmh").desc_nulls_last())
+    return per.withColumn("week_rank", F.rank().over(w).cast("int"))

@@ -132,3 +132,7 @@ def average_distance_per_customer_as_written(spark, data_dir):
 
 def standard_ingredients_as_written(spark, data_dir):
     return A.common_ingredients(_lines(spark, data_dir))
+
+
+def runner_leaderboard(spark, data_dir):
+    return A.runner_leaderboard(_lines(spark, data_dir), _trips(spark, data_dir))
