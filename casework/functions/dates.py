@@ -38,3 +38,27 @@ def parse_short_dmy(c: Column | str) -> Column:
 def week_block(c: Column | str) -> Column:
     """Week number counting 7-day blocks from 1 January: days 1-7 are week 1."""
     return (F.floor((F.dayofyear(_col(c)) - 1) / 7) + 1).cast("int")
+
+
+def parse_datetime_ntz(c: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` text into timestamp_ntz, NULL when it does not parse.
+
+    Built from the text's fields, so the result never depends on the session
+    time zone (no daylight-saving shifts).
+    """
+    pattern = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\s*$"
+    parts = [F.regexp_extract(_col(c), pattern, i).try_cast("int") for i in range(1, 7)]
+    ok = _col(c).rlike(pattern)
+    return F.when(ok, F.try_make_timestamp_ntz(*parts))
+
+
+def hour_start_ntz(c: Column | str) -> Column:
+    """Start of the hour of a timestamp_ntz, computed from its fields."""
+    t = _col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def monday_of(c: Column | str) -> Column:
+    """The Monday on or before a date or timestamp's calendar day."""
+    d = F.to_date(_col(c))
+    return F.date_sub(d, (F.dayofweek(d) + 5) % 7)

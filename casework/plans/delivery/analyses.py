@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casework.functions.dates import monday_of, parse_datetime_ntz
 from casework.functions.numeric import round_ratio
 from casework.functions.text import clean_label, first_decimal, first_whole_number, id_list
 from casework.operators.ranking import best_per_group
@@ -62,9 +63,7 @@ def recipe(pizza_id: Column) -> Column:
 
 def clean_trips(trips: DataFrame) -> DataFrame:
     """Typed pickup time, kilometres, minutes, cancellation and delivered flag."""
-    pickup = F.when(~F.lower(F.trim("pickup_time")).eqNullSafe("null"),
-                    F.try_to_timestamp(F.trim("pickup_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
-                    ).cast("timestamp_ntz")
+    pickup = parse_datetime_ntz("pickup_time")
     cancellation = clean_label("cancellation")
     return trips.select(
         "order_id", "runner_id", pickup.alias("pickup_time"),
@@ -405,7 +404,7 @@ def runner_leaderboard(lines: DataFrame, trips: DataFrame) -> DataFrame:
     with equal values sharing a rank.
     """
     week = lines.groupBy("order_id").agg(
-        F.to_date(F.date_trunc("week", F.min("order_time"))).alias("week_start"))
+        monday_of(F.min("order_time")).alias("week_start"))
     t = clean_trips(trips).join(week, "order_id")
     speed = F.when(F.col("delivered") & (F.col("duration_min") > 0),
                    F.col("distance_km") * 60 / F.col("duration_min"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.functions.dates import hour_start_ntz
 from casework.session import output_path, shared_dir, source_key
 from casework.sources.tables import SCHEMAS
 
@@ -26,7 +27,7 @@ COLUMNS = ["page_id", "hour_start", "views", "cart_adds", "purchases"]
 def page_activity(events: DataFrame) -> DataFrame:
     """The aggregation itself; works on a batch or a streaming frame of distinct events."""
     return events.groupBy(
-        "page_id", F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("hour_start")
+        "page_id", hour_start_ntz("event_time").alias("hour_start")
     ).agg(F.count_if(F.col("event_type") == 1).cast("bigint").alias("views"),
           F.count_if(F.col("event_type") == 2).cast("bigint").alias("cart_adds"),
           F.count_if(F.col("event_type") == 3).cast("bigint").alias("purchases")).where(

@@ -72,3 +72,14 @@ def test_round_ratio_is_exact_half_away_from_zero(spark, n, d, scale):
 def test_round_ratio_zero_divisor_is_null(spark):
     assert spark.createDataFrame([(3, 0)], "n int, d int").select(
         round_ratio("n", "d", 2, 100).alias("x")).collect()[0].x is None
+
+
+def test_datetime_text_parses_without_time_zone(spark):
+    from casework.functions.dates import hour_start_ntz, monday_of, parse_datetime_ntz
+    assert _one(spark, parse_datetime_ntz("s"), "2020-03-08 02:30:00") == dt.datetime(2020, 3, 8, 2, 30)
+    assert _one(spark, parse_datetime_ntz("s"), "2020-02-30 10:00:00") is None
+    assert _one(spark, parse_datetime_ntz("s"), "null") is None
+    ts = F.to_timestamp_ntz(F.col("s"))
+    assert _one(spark, hour_start_ntz(ts), "2020-01-01 10:59:59") == dt.datetime(2020, 1, 1, 10)
+    assert _one(spark, monday_of(ts), "2020-01-05 10:00:00") == dt.date(2019, 12, 30)
+    assert _one(spark, monday_of(ts), "2020-01-06 00:00:00") == dt.date(2020, 1, 6)
