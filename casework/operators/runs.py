@@ -1,10 +1,10 @@
-"""Consecutive runs ("gaps and islands") and transitions between ordered rows."""
+"""Consecutive runs ("gaps and islands") of integer values."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,16 +21,3 @@ def consecutive_runs(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
             .agg(F.min(value).alias("first"), F.max(value).alias("last"))
             .withColumn("length", (F.col("last") - F.col("first") + 1).cast("int"))
             .drop("_island"))
-
-
-def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                    cols: Sequence[str], prev: bool = True, nxt: bool = True) -> DataFrame:
-    """Add ``prev_<c>`` and/or ``next_<c>`` for each column in the ordered group."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df
-    for c in cols:
-        if prev:
-            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-        if nxt:
-            out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    return out

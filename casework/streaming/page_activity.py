@@ -21,6 +21,10 @@ from casework.functions.dates import hour_start_ntz
 from casework.session import output_path, shared_dir, source_key
 from casework.sources.tables import SCHEMAS
 
+# Part of the output folder name: bump it whenever the streaming state schema
+# changes, so a new definition never resumes an old checkpoint.
+STATE_VERSION = 1
+
 COLUMNS = ["page_id", "hour_start", "views", "cart_adds", "purchases"]
 
 
@@ -64,7 +68,7 @@ def start_page_activity(spark: SparkSession, source: str, table: str, checkpoint
 
 def stream_page_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the stream over the stored event files to completion; return the table."""
-    base = out_dir or output_path(spark, "stream_page_activity", source_key(data_dir))
+    base = out_dir or output_path(spark, f"stream_page_activity-v{STATE_VERSION}", source_key(data_dir))
     shared_dir(spark)
     source = f"{data_dir.rstrip('/')}/web_events.parque[t]"
     query = start_page_activity(spark, source, f"{base}/table", f"{base}/checkpoint")

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from casework.session import output_path, shared_dir, source_key
 from casework.sources.tables import SCHEMAS
 
+# Part of the output folder name: bump it whenever the streaming state schema
+# changes, so a new definition never resumes an old checkpoint.
+STATE_VERSION = 1
+
 COLUMNS = ["customer_id", "current_plan_id", "current_start", "first_start", "changes"]
 TABLE_SCHEMA = ("customer_id bigint, current_plan_id int, current_start date, first_start date, "
                 "changes bigint, bucket int")
@@ -72,7 +76,7 @@ def read_current_plans(spark: SparkSession, table: str) -> DataFrame:
 
 def current_plan_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every stored plan-change file into the table; return the table."""
-    base = out_dir or output_path(spark, "current_plan_upsert", source_key(data_dir))
+    base = out_dir or output_path(spark, f"current_plan_upsert-v{STATE_VERSION}", source_key(data_dir))
     source = f"{data_dir.rstrip('/')}/plan_changes.parque[t]"
     query = start_plan_upsert(spark, source, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
