@@ -7,9 +7,11 @@ state for every distinct event; ``max_lateness`` bounds that state with an
 event-time watermark (``dropDuplicatesWithinWatermark``) when a deployment can
 accept a lateness limit.
 
-The aggregate is emitted in complete mode, one row per (page, hour) group, and
-each batch overwrites the result table, so a replayed batch rewrites the same
-rows.
+The aggregate runs in update mode: each micro-batch emits only the (page, hour)
+groups it changed, with their running totals, and those are merged into a table
+partitioned by day, rewriting only the days the batch touched (dynamic
+partition overwrite). Merged rows are checkpointed before the write, so a
+replayed batch rewrites the same rows and no file is read while overwritten.
 """
 
 from __future__ import annotations
@@ -23,9 +25,11 @@ from casework.sources.tables import SCHEMAS
 
 # Part of the output folder name: bump it whenever the streaming state schema
 # changes, so a new definition never resumes an old checkpoint.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 COLUMNS = ["page_id", "hour_start", "views", "cart_adds", "purchases"]
+TABLE_SCHEMA = ("page_id int, hour_start timestamp_ntz, views bigint, cart_adds bigint, "
+                "purchases bigint, day date")
 
 
 def page_activity(events: DataFrame) -> DataFrame:
@@ -56,10 +60,21 @@ def start_page_activity(spark: SparkSession, source: str, table: str, checkpoint
         distinct = events.dropDuplicates()
     result = page_activity(distinct)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*COLUMNS).write.mode("overwrite").parquet(table)
-
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
+    spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("day").parquet(table)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        updates = batch.select(*COLUMNS).withColumn("day", F.to_date("hour_start"))
+        existing = spark.read.schema(TABLE_SCHEMA).parquet(table)
+        days = updates.select("day").distinct()
+        changed = updates.select(F.col("page_id").alias("_page"), F.col("hour_start").alias("_hour"))
+        keep = (existing.join(F.broadcast(days), "day", "left_semi")
+                .join(changed, F.col("page_id").eqNullSafe(F.col("_page"))
+                      & (F.col("hour_start") == F.col("_hour")), "left_anti"))
+        merged = keep.unionByName(updates.select(*keep.columns)).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(table))
+
+    writer = (result.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -71,6 +86,11 @@ def stream_page_activity(spark: SparkSession, data_dir: str, out_dir: str | None
     base = out_dir or output_path(spark, f"stream_page_activity-v{STATE_VERSION}", source_key(data_dir))
     shared_dir(spark)
     source = f"{data_dir.rstrip('/')}/web_events.parque[t]"
+    shared_dir(spark)
     query = start_page_activity(spark, source, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*COLUMNS)
+    return read_page_activity(spark, f"{base}/table")
+
+
+def read_page_activity(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*COLUMNS)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from casework.streaming.page_activity import page_activity, start_page_activity
+from casework.streaming.page_activity import page_activity, read_page_activity, start_page_activity
 from casework.streaming.plan_upsert import current_plans, read_current_plans, start_plan_upsert
 
 EVENTS_DDL = ("visit_id string, cookie_id string, page_id int, event_type int, "
@@ -30,7 +30,7 @@ def test_page_activity_restart_and_late_replays(spark, tmp_path):
     spark.createDataFrame(second + late + first[:1], EVENTS_DDL).coalesce(1).write.parquet(
         str(land / "b"))
     start_page_activity(spark, str(land / "*"), table, ck).awaitTermination()
-    got = _sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    got = _sorted(tuple(r) for r in read_page_activity(spark, table).collect())
     everything = spark.createDataFrame(first + second + late + first[:1], EVENTS_DDL)
     want = _sorted(tuple(r) for r in page_activity(everything.dropDuplicates()).collect())
     assert got == want
