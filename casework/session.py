@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -68,5 +69,4 @@ def source_key(path: str) -> str:
     Streaming jobs keep their checkpoint beside their output; keying both by
     the input keeps state from one input from being resumed on another.
     """
-    import hashlib
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
