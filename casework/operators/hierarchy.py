@@ -4,8 +4,10 @@ Starting from the chosen leaf nodes, each step joins the current frontier to
 the node table to move one level up, recording the nearest ancestor of every
 requested level. Steps repeat until no frontier row has a parent left, so the
 result does not assume a fixed depth. Each step is one distributed join; the
-only driver work is an emptiness check per level. A ``max_depth`` guard stops
-cycles in malformed trees.
+only driver work is an emptiness check per level. Every ``checkpoint_every``
+levels the frontier and the findings are checkpointed, so a deep tree does not
+build an ever longer lineage. A ``max_depth`` guard stops cycles in malformed
+trees.
 """
 
 from __future__ import annotations
@@ -15,10 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casework.session import shared_dir
+
 
 def nearest_ancestors(nodes: DataFrame, leaves: Column, id_col: str, parent_col: str,
                       level_col: str, label_col: str, levels: Sequence[str],
-                      max_depth: int = 64) -> DataFrame:
+                      max_depth: int = 64, checkpoint_every: int = 8) -> DataFrame:
     """For each leaf node, the id and label of its nearest ancestor at each level.
 
     Returns ``leaf_id`` plus ``<level>_id`` and ``<level>_label`` per level
@@ -30,7 +34,12 @@ def nearest_ancestors(nodes: DataFrame, leaves: Column, id_col: str, parent_col:
                                           F.col(parent_col).alias("_next"),
                                           F.lit(1).alias("_depth"))
     found: DataFrame | None = None
-    for _ in range(max_depth):
+    for depth in range(1, max_depth + 1):
+        if depth % checkpoint_every == 0:
+            shared_dir(nodes.sparkSession)
+            frontier = frontier.checkpoint(eager=True)
+            if found is not None:
+                found = found.checkpoint(eager=True)
         if frontier.where(F.col("_next").isNotNull()).isEmpty():
             break
         step = frontier.where(F.col("_next").isNotNull()).join(
