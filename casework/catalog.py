@@ -55,6 +55,7 @@ DESCRIPTIONS = {
     "average_distance_per_customer": "Mean delivery distance per customer.",
     "delivery_time_range": "Longest and shortest delivery duration and their difference.",
     "delivery_speed": "Kilometres per minute of each delivered trip.",
+    "order_fulfilment_sla": "Per runner and week: share of orders picked up within 15 and delivered within 30 minutes.",
     "runner_leaderboard": "Per runner and week: trips, deliveries, success rate, mean speed and rank.",
     "runner_success_rate": "Share of each runner's trips that were delivered.",
     "top_topping_changes": "The most common extra and the most common exclusion.",

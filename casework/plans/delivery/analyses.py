@@ -419,3 +419,26 @@ def runner_leaderboard(lines: DataFrame, trips: DataFrame) -> DataFrame:
     w = Window.partitionBy("week_start").orderBy(
         F.col("delivered").desc(), F.col("success_pct").desc(), F.col("avg_speed_kmh").desc_nulls_last())
     return per.withColumn("week_rank", F.rank().over(w).cast("int"))
+
+
+def fulfilment_sla(lines: DataFrame, trips: DataFrame, pickup_minutes: int = 15,
+                   delivery_minutes: int = 30) -> DataFrame:
+    """Per Monday week and runner: share of delivered orders meeting two service levels.
+
+    Orders are delivered orders with lines and a pickup time. Pickup on time:
+    pickup within ``pickup_minutes`` of the order. Delivered on time: pickup
+    wait plus trip duration within ``delivery_minutes``; only orders with a
+    known duration enter that share.
+    """
+    d = _delivered_with_order(lines, trips).where(F.col("pickup_time").isNotNull())
+    wait_s = F.timestamp_diff("SECOND", F.col("order_time"), F.col("pickup_time"))
+    total_s = wait_s + F.col("duration_min") * 60
+    per = d.groupBy(monday_of("order_time").alias("week_start"), "runner_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(wait_s <= pickup_minutes * 60).alias("pickup_ok"),
+        F.count(F.col("duration_min")).alias("timed"),
+        F.count_if(total_s <= delivery_minutes * 60).alias("delivery_ok"))
+    return per.select("week_start", "runner_id", F.col("orders").cast("bigint"),
+                      round_ratio("pickup_ok", "orders", 1, 100, 4).alias("pickup_sla_pct"),
+                      F.col("timed").cast("bigint").alias("timed_orders"),
+                      round_ratio("delivery_ok", "timed", 1, 100, 4).alias("delivery_sla_pct"))

@@ -136,3 +136,7 @@ def standard_ingredients_as_written(spark, data_dir):
 
 def runner_leaderboard(spark, data_dir):
     return A.runner_leaderboard(_lines(spark, data_dir), _trips(spark, data_dir))
+
+
+def order_fulfilment_sla(spark, data_dir):
+    return A.fulfilment_sla(_lines(spark, data_dir), _trips(spark, data_dir))
