@@ -1,5 +1,7 @@
 """Item combinations within a group (market-basket triples).
 
+``top_triple`` first prunes items that cannot belong to the answer (see there).
+
 Each basket's distinct items are collected into a sorted array, and triples
 are generated in stages with ``posexplode`` so that no basket ever materialises
 more than its own n(n-1)(n-2)/6 triples. Counting triples is an ordinary
@@ -31,3 +33,26 @@ def count_triples(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """Number of baskets containing each triple of distinct items."""
     return basket_triples(lines, basket, item).groupBy("i1", "i2", "i3").agg(
         F.count(F.lit(1)).alias("baskets"))
+
+
+def top_triple(lines: DataFrame, basket: str, item: str, seed_items: int = 12) -> DataFrame:
+    """The triple in the most baskets (ties to the smallest i1, i2, i3), exactly.
+
+    A triple can be in at most as many baskets as each of its items, so items
+    bought in fewer baskets than some known triple count L cannot be in the
+    answer. L is found by counting triples among the ``seed_items`` most
+    frequent items only (a handful of small jobs); then every basket is reduced
+    to its items with frequency >= L before triples are generated. The top
+    triple and all triples tied with it survive the pruning, so the result is
+    the same as full enumeration, while large baskets of rare items no longer
+    expand combinatorially.
+    """
+    items = lines.where(F.col(item).isNotNull()).select(basket, item).distinct()
+    freq = items.groupBy(item).agg(F.count(F.lit(1)).alias("_f"))
+    seed = freq.orderBy(F.col("_f").desc(), F.col(item)).limit(seed_items).select(item)
+    seeded = items.join(F.broadcast(seed), item, "left_semi")
+    bound = count_triples(seeded, basket, item).agg(F.max("baskets")).first()[0] or 1
+    frequent = freq.where(F.col("_f") >= bound).select(item)
+    pruned = items.join(frequent, item, "left_semi")
+    counts = count_triples(pruned, basket, item)
+    return counts.orderBy(F.col("baskets").desc(), "i1", "i2", "i3").limit(1)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_half_up, round_ratio
-from casework.operators.combos import count_triples
+from casework.operators.combos import top_triple
 from casework.operators.hierarchy import nearest_ancestors
 from casework.operators.joins import broadcast_if_small
 from casework.operators.quantiles import exact_percentiles
@@ -189,8 +189,7 @@ def product_penetration(lines: DataFrame) -> DataFrame:
 
 def top_product_triples(lines: DataFrame) -> DataFrame:
     """The triple of distinct products found together in the most transactions."""
-    counts = count_triples(lines, "txn_id", "prod_id")
-    best = counts.orderBy(F.col("baskets").desc(), "i1", "i2", "i3").limit(1)
+    best = top_triple(lines, "txn_id", "prod_id")
     return best.select(F.col("i1").alias("product_1"), F.col("i2").alias("product_2"),
                        F.col("i3").alias("product_3"),
                        F.col("baskets").cast("bigint").alias("transactions"))
