@@ -332,3 +332,19 @@ def monthly_net_flow(txns: DataFrame) -> DataFrame:
     d = txns.select("customer_id", "txn_date", signed.alias("amt")).distinct()
     return d.groupBy("customer_id", F.date_format("txn_date", "yyyy-MM").alias("txn_month")).agg(
         F.sum("amt").cast("bigint").alias("closing_balance"))
+
+
+def negative_balance_days(txns: DataFrame) -> DataFrame:
+    """Per customer and month: days with a balance, and days whose day-end balance is negative.
+
+    Days run from the customer's first transaction to the end of the ledger's
+    last month; computed from balance intervals, not a day-by-day series.
+    """
+    pairs = _interval_months(balance_intervals(txns))
+    days = _overlap(F.col("start"), F.col("end"), F.col("m"), F.last_day("m"))
+    per = pairs.groupBy("customer_id", "m").agg(
+        F.sum(days).alias("days"),
+        F.sum(F.when(F.col("balance") < 0, days).otherwise(0)).alias("negative_days"))
+    return per.where(F.col("days") > 0).select(
+        "customer_id", F.col("m").alias("month_start"), F.col("days").cast("int"),
+        F.col("negative_days").cast("int"))

@@ -91,3 +91,7 @@ def average_deposits_as_written(spark, data_dir):
 
 def monthly_closing_balances_as_written(spark, data_dir):
     return A.monthly_net_flow(_txns(spark, data_dir))
+
+
+def negative_balance_days(spark, data_dir):
+    return A.negative_balance_days(_txns(spark, data_dir))
