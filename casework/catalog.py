@@ -100,6 +100,7 @@ DESCRIPTIONS = {
     "balance_stats": "Minimum, mean and maximum running balance per customer.",
     "data_allocation_by_month": "Monthly storage need under previous-month, 30-day-average and peak rules.",
     "monthly_interest": "Monthly simple and daily-compounded interest on positive balances.",
+    "node_load_by_month": "Customers on each region's nodes at every month end.",
     "negative_balance_days": "Per customer and month: days with a balance and days ending negative.",
     "ingest_ledger_txns": "Validated, signed ledger by month, with a quarantine.",
     "ingest_node_stays": "Validated stays with open ends marked, with a quarantine.",

@@ -348,3 +348,26 @@ def negative_balance_days(txns: DataFrame) -> DataFrame:
     return per.where(F.col("days") > 0).select(
         "customer_id", F.col("m").alias("month_start"), F.col("days").cast("int"),
         F.col("negative_days").cast("int"))
+
+
+def node_load_by_month(stays: DataFrame) -> DataFrame:
+    """Customers on each region's nodes at every month end.
+
+    A stay covers a month end when start_date <= month end <= end_date; open
+    stays (the sentinel end) run to the last month in which any stay starts or
+    closes. Each stay expands only into the month ends it covers.
+    """
+    d = stays.dropDuplicates()
+    sentinel = F.to_date(F.lit(OPEN_END))
+    end = F.when(F.col("end_date") != sentinel, F.col("end_date"))
+    horizon = d.agg(F.last_day(F.greatest(F.max("start_date"), F.max(end))).alias("_h"))
+    spans = d.crossJoin(F.broadcast(horizon)).select(
+        "region_id", "node_id", "customer_id", "start_date",
+        F.least(F.coalesce(end, F.col("_h")), F.col("_h")).alias("_until"))
+    months = F.explode(F.coalesce(month_range(F.col("start_date"), F.col("_until")),
+                                  F.array().cast("array<date>")))
+    covered = spans.select("region_id", "node_id", "customer_id", "start_date", "_until",
+                           months.alias("_m")).withColumn("month_end", F.last_day("_m")).where(
+        (F.col("month_end") >= F.col("start_date")) & (F.col("month_end") <= F.col("_until")))
+    return covered.groupBy("region_id", "node_id", "month_end").agg(
+        F.count_distinct("customer_id").cast("bigint").alias("customers"))

@@ -95,3 +95,7 @@ def monthly_closing_balances_as_written(spark, data_dir):
 
 def negative_balance_days(spark, data_dir):
     return A.negative_balance_days(_txns(spark, data_dir))
+
+
+def node_load_by_month(spark, data_dir):
+    return A.node_load_by_month(_stays(spark, data_dir))
