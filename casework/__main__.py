@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir", help="folder holding <table>.parquet files")
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    run.add_argument("--out", help="also write the result as Parquet to this path")
+    run.add_argument("--out", help="also write the result as Parquet to this new path")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(list_jobs()):
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     df = job(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     df.show(args.show, truncate=False)
     return 0
 

@@ -1,8 +1,8 @@
 """Writers for job outputs.
 
-Jobs write whole tables with ``overwrite`` so that a rerun on the same input
-gives the same table. Partitioned outputs use dynamic partition overwrite
-(set in the session), so a rerun replaces only the partitions it produces.
+Jobs write each run into a folder of its own (``errorifexists``), so no
+existing file is ever replaced or removed; a rerun on the same input writes a
+table with the same rows into a new folder.
 """
 
 from __future__ import annotations
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
-    # A full rebuild replaces every partition, even under the session's
-    # dynamic partition-overwrite setting, so no stale partition survives.
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
+                mode: str = "errorifexists") -> None:
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -8,10 +8,11 @@ event-time watermark (``dropDuplicatesWithinWatermark``) when a deployment can
 accept a lateness limit.
 
 The aggregate runs in update mode: each micro-batch emits only the (page, hour)
-groups it changed, with their running totals, and those are merged into a table
-partitioned by day, rewriting only the days the batch touched (dynamic
-partition overwrite). Merged rows are checkpointed before the write, so a
-replayed batch rewrites the same rows and no file is read while overwritten.
+groups it changed, with their running totals, and appends them with the batch
+id to a change log partitioned by day. The table is the latest row of every
+group (highest batch id). Nothing is ever overwritten or removed; a replayed
+batch appends the same rows under the same batch id, which the reader
+collapses, so restarts neither lose nor repeat counts.
 """
 
 from __future__ import annotations
@@ -25,11 +26,11 @@ from casework.sources.tables import SCHEMAS
 
 # Part of the output folder name: bump it whenever the streaming state schema
 # changes, so a new definition never resumes an old checkpoint.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 COLUMNS = ["page_id", "hour_start", "views", "cart_adds", "purchases"]
 TABLE_SCHEMA = ("page_id int, hour_start timestamp_ntz, views bigint, cart_adds bigint, "
-                "purchases bigint, day date")
+                "purchases bigint, batch_id bigint, day date")
 
 
 def page_activity(events: DataFrame) -> DataFrame:
@@ -62,19 +63,12 @@ def start_page_activity(spark: SparkSession, source: str, table: str, checkpoint
 
     spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("day").parquet(table)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(*COLUMNS).withColumn("day", F.to_date("hour_start"))
-        existing = spark.read.schema(TABLE_SCHEMA).parquet(table)
-        days = updates.select("day").distinct()
-        changed = updates.select(F.col("page_id").alias("_page"), F.col("hour_start").alias("_hour"))
-        keep = (existing.join(F.broadcast(days), "day", "left_semi")
-                .join(changed, F.col("page_id").eqNullSafe(F.col("_page"))
-                      & (F.col("hour_start") == F.col("_hour")), "left_anti"))
-        merged = keep.unionByName(updates.select(*keep.columns)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(table))
-
-    writer = (result.writeStream.outputMode("update").foreachBatch(merge)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .withColumn("day", F.to_date("hour_start"))
+         .write.mode("append").partitionBy("day").parquet(table))
+
+    writer = (result.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -93,4 +87,8 @@ def stream_page_activity(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def read_page_activity(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*COLUMNS)
+    """The current table: the latest logged row of every (page, hour) group."""
+    log = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    counts = F.struct("views", "cart_adds", "purchases")
+    latest = log.groupBy("page_id", "hour_start").agg(F.max_by(counts, "batch_id").alias("_c"))
+    return latest.select("page_id", "hour_start", "_c.views", "_c.cart_adds", "_c.purchases")

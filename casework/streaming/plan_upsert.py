@@ -4,10 +4,11 @@ Streaming state does the idempotency: ``dropDuplicates`` on
 (customer_id, plan_id, start_date) ignores repeated rows and re-sent batches,
 and a per-customer streaming aggregate keeps the latest plan, the first start
 and the number of distinct changes. In update mode each micro-batch emits only
-the customers that changed; they are merged into a table partitioned by a hash
-bucket of customer_id, rewriting only the affected buckets (dynamic partition
-overwrite). The merged rows are checkpointed before the write so the job never
-overwrites files it is still reading.
+the customers that changed; they are appended with the batch id to a change
+log partitioned by a hash bucket of customer_id. The table keyed by customer is
+the latest logged row per customer (highest batch id), so a lookup of one
+customer reads one bucket. Nothing is overwritten or removed; a replayed batch
+appends identical rows under the same batch id.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from casework.sources.tables import SCHEMAS
 
 # Part of the output folder name: bump it whenever the streaming state schema
 # changes, so a new definition never resumes an old checkpoint.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 COLUMNS = ["customer_id", "current_plan_id", "current_start", "first_start", "changes"]
 TABLE_SCHEMA = ("customer_id bigint, current_plan_id int, current_start date, first_start date, "
-                "changes bigint, bucket int")
+                "changes bigint, batch_id bigint, bucket int")
 
 
 def current_plans(changes: DataFrame) -> DataFrame:
@@ -38,19 +39,12 @@ def current_plans(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("changes"))
 
 
-def _merge_into(table: str, buckets: int):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = batch.select(*COLUMNS).withColumn(
-            "bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)).cast("int"))
-        existing = spark.read.schema(TABLE_SCHEMA).parquet(table)
-        touched = updates.select("bucket").distinct()
-        keep = (existing.join(F.broadcast(touched), "bucket", "left_semi")
-                .join(updates.select("customer_id"), "customer_id", "left_anti"))
-        merged = keep.unionByName(updates.select(*keep.columns)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
-    return merge
+def _append_to(table: str, buckets: int):
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)).cast("int"))
+         .write.mode("append").partitionBy("bucket").parquet(table))
+    return append
 
 
 def start_plan_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -63,7 +57,7 @@ def start_plan_upsert(spark: SparkSession, source: str, table: str, checkpoint:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     result = current_plans(reader.parquet(source))
-    writer = (result.writeStream.outputMode("update").foreachBatch(_merge_into(table, buckets))
+    writer = (result.writeStream.outputMode("update").foreachBatch(_append_to(table, buckets))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -71,7 +65,11 @@ def start_plan_upsert(spark: SparkSession, source: str, table: str, checkpoint:
 
 
 def read_current_plans(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*COLUMNS)
+    """The current table: the latest logged row of every customer."""
+    log = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    row = F.struct(*COLUMNS[1:])
+    latest = log.groupBy("customer_id").agg(F.max_by(row, "batch_id").alias("_r"))
+    return latest.select("customer_id", *[F.col(f"_r.{c}").alias(c) for c in COLUMNS[1:]])
 
 
 def current_plan_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

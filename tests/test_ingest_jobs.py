@@ -1,5 +1,6 @@
 """Table-building jobs on the small table copy with nulls and repeated rows."""
 
+import glob
 import os
 
 import duckdb
@@ -17,6 +18,11 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
+def _runs(out):
+    """Run folders of a job's output, oldest first."""
+    return sorted(glob.glob(os.path.join(out, "run-*")))
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -30,8 +36,10 @@ def test_web_events_ingest(spark, odd, tmp_path):
     first_rows = _rows(click.ingest_web_events(spark, odd, out_dir=out))
     first = click.ingest_web_events(spark, odd, out_dir=out)
     assert _rows(first) == first_rows
+    assert len(_runs(out)) == 2
+    run = _runs(out)[-1]
     good = first.count()
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = spark.read.parquet(f"{run}/quarantine")
     raw = spark.read.parquet(os.path.join(odd, "web_events.parquet"))
     assert good == raw.dropDuplicates().count() - bad.dropDuplicates(
         [c for c in raw.columns]).count()
@@ -39,15 +47,14 @@ def test_web_events_ingest(spark, odd, tmp_path):
     assert set(r.quarantine_reason for r in bad.collect()) <= {
         "missing_page_id", "unknown_page_id", "bad_event_type", "bad_sequence_number",
         "missing_event_time"}
-    assert os.path.isdir(f"{out}/table") and any(
-        p.startswith("event_date=") for p in os.listdir(f"{out}/table"))
+    assert any(p.startswith("event_date=") for p in os.listdir(f"{run}/table"))
 
 
 def test_ledger_ingest_keeps_every_good_row(spark, odd, tmp_path):
     out = str(tmp_path / "ledger")
     table = ledger.ingest_ledger_txns(spark, odd, out_dir=out)
     raw = spark.read.parquet(os.path.join(odd, "ledger_txns.parquet"))
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = spark.read.parquet(f"{_runs(out)[-1]}/quarantine")
     assert table.count() + bad.count() == raw.count()
     assert table.where(F.col("signed_amount") != F.when(
         F.col("txn_type") == "deposit", F.col("txn_amount")).otherwise(-F.col("txn_amount"))).count() == 0
@@ -57,7 +64,7 @@ def test_basket_ingest(spark, odd, tmp_path):
     out = str(tmp_path / "basket")
     table = retail.ingest_basket_lines(spark, odd, out_dir=out)
     raw = spark.read.parquet(os.path.join(odd, "basket_lines.parquet"))
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = spark.read.parquet(f"{_runs(out)[-1]}/quarantine")
     assert table.count() + bad.count() == raw.count()
     assert "unknown_product" in {r.quarantine_reason for r in bad.collect()}
     assert table.where(F.col("net") != F.col("gross") - F.col("discount_amount")).count() == 0
@@ -75,7 +82,7 @@ def test_weekly_clean_and_quarantine(spark, odd, tmp_path):
     out = str(tmp_path / "weekly")
     table = weekly.clean_weekly_sales(spark, odd, out_dir=out)
     raw_n = _count(os.path.join(odd, "mart_weekly.parquet"))
-    bad_n = spark.read.parquet(f"{out}/quarantine").count()
+    bad_n = spark.read.parquet(f"{_runs(out)[-1]}/quarantine").count()
     assert table.count() + bad_n == raw_n
     assert table.where("segment IS NULL").count() == 0
 
