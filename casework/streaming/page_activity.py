@@ -64,8 +64,9 @@ def start_page_activity(spark: SparkSession, source: str, table: str, checkpoint
     spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("day").parquet(table)
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        # Cluster by day so each batch adds one file per touched day partition.
         (batch.select(*COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("day", F.to_date("hour_start"))
+         .withColumn("day", F.to_date("hour_start")).repartition("day")
          .write.mode("append").partitionBy("day").parquet(table))
 
     writer = (result.writeStream.outputMode("update").foreachBatch(append)
