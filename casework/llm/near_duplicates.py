@@ -9,10 +9,11 @@
    finished once every slot holds a rank below the next one to be drawn.
 3. Signatures are cut into bands; documents with an equal band share a bucket.
 4. Each bucket's first member is compared with the others on the full sets, and
-   confirmed links join groups. Buckets that still hold several groups go on with
-   further members, eight times as many in every pass, until no two members of
-   different groups are left uncompared. A bucket of near copies so takes one
-   comparison a document instead of one a pair.
+   confirmed links join groups. A bucket of near copies so takes one comparison a
+   document instead of one a pair.
+5. Members of buckets that still hold several groups may be linked to each other. Sets
+   that similar must meet among their rarest shingles, where a passage that many
+   documents share does not count; the pairs that do are compared too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.components import merge_components
@@ -139,6 +140,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _rare_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of different groups that can reach the similarity.
+
+    ``open_sets`` has node, root and shingles. Sets of n shingles that are similar
+    enough share c = n * percent / 100 of them, so by any common order they share one of
+    the first n - c + 1. Shingles that stay within one group come first in the order, as
+    they match nothing, then the others from rare to frequent.
+    """
+    entries = open_sets.select("node", "root", F.size("shingles").alias("n"),
+                               F.explode("shingles").alias("shingle"))
+    crossing = entries.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("shingle", "count")
+    ordered = entries.join(crossing, "shingle").groupBy("node", "root", "n").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("crossing"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 \
+        - (F.col("n") - F.size("crossing"))
+    rare = ordered.where(first > 0).select(
+        "node", "root", "n", F.explode(F.slice("crossing", F.lit(1), first.cast("int")))
+        .alias("entry")).select("node", "root", "n", F.col("entry.shingle").alias("shingle"))
+    other = rare.select(F.col("node").alias("b"), F.col("root").alias("root_b"),
+                        F.col("n").alias("n_b"), "shingle")
+    return rare.join(other, "shingle").where(
+        (F.col("node") < F.col("b")) & (F.col("root") != F.col("root_b"))
+        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))) \
+        .select(F.col("node").alias("a"), "b").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) by near-duplicate links.
 
@@ -177,24 +206,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     pairs = entries.where("node <> first").select(
         F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    done, ahead = 1, 8
-    while True:
-        groups = merge_components(groups, stored(_confirmed(pairs, sets, percent), "confirmed"))
-        current = entries.select("bucket", "node").join(groups, "node")
-        mixed = current.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                              F.count("*").alias("members")) \
-            .where((F.col("low") != F.col("high")) & (F.col("members") > done + 1)).select("bucket")
-        ranked = stored(current.join(mixed, "bucket").withColumn("rank", F.row_number().over(
-            Window.partitionBy("bucket").orderBy("node"))), "open")
-        if ranked.isEmpty():
-            break
-        leaders = ranked.where((F.col("rank") > done) & (F.col("rank") <= done + ahead)).select(
-            "bucket", F.col("node").alias("a"), F.col("root").alias("root_a"),
-            F.col("rank").alias("rank_a"))
-        pairs = stored(leaders.join(ranked, "bucket").where(
-            (F.col("rank") > F.col("rank_a")) & (F.col("root") != F.col("root_a")))
-            .select("a", F.col("node").alias("b")).distinct(), "pairs")
-        done, ahead = done + ahead, ahead * 8
+    groups = merge_components(groups, stored(_confirmed(pairs, sets, percent), "confirmed"))
+    current = entries.select("bucket", "node").join(groups, "node")
+    mixed = current.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+        .where("low <> high").select("bucket")
+    still_open = current.join(mixed, "bucket").select("node", "root").distinct()
+    pairs = _rare_pairs(sets.join(still_open, "node"), percent)
+    groups = merge_components(groups, stored(_confirmed(pairs, sets, percent), "confirmed"))
 
     found = groups.select(F.col("node").alias("doc_id"), F.col("root").alias("component_id"))
     return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
