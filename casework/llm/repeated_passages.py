@@ -166,8 +166,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "doc_id", "version", F.col("first").alias("start"),
         (F.col("first") + F.col("more") + LENGTH).alias("end")).unionByName(
         later.select("doc_id", "version", "start", (F.col("start") + LENGTH).alias("end")))
-    return found.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+    return stored(found.groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:

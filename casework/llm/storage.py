@@ -8,12 +8,22 @@ from casework.plans.jobrun import new_run_id
 from casework.session import output_path
 
 
+# Shuffle files of a finished step are of no use once its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` into a new folder under the shared folder and read it back.
 
     Later steps then start from the files: a lost executor costs the tasks it
     ran, not the steps before, and every reader sees the same rows.
     """
-    path = output_path(df.sparkSession, "llm", f"{label}-{new_run_id()}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = output_path(spark, "llm", f"{label}-{new_run_id()}")
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
