@@ -43,26 +43,31 @@ def ring_nodes(shards: int, virtual_nodes: int = VIRTUAL_NODES,
 
 def fill_ring(cell_rows: dict[int, int], nodes: list[tuple[int, int]],
               shards: int) -> list[tuple[int, int, int, int, int]]:
-    """Place the rows of every cell, in ring order, on shards with room.
+    """Place the rows of every cell on shards with room.
 
-    Returns (cell, first, end, shard, slot): rows ``first`` to ``end - 1`` of the
-    cell go to the shard, the first of them at position ``slot``.
+    Each shard first takes rows of its own cells until it is full; what is left then
+    continues clockwise. Returns (cell, first, end, shard, slot): rows ``first`` to
+    ``end - 1`` of the cell go to the shard, the first of them at position ``slot``.
     """
     total = sum(cell_rows.values())
     room = [total // shards + (s < total % shards) for s in range(shards)]
     used = [0] * shards
     places = []
-    for cell in sorted(cell_rows):
-        first, end = 0, cell_rows[cell]
-        at = bisect_left(nodes, (cell, -1))
-        while first < end:
-            shard = nodes[at % len(nodes)][1]
-            taken = min(end - first, room[shard] - used[shard])
-            if taken:
-                places.append((cell, first, first + taken, shard, used[shard]))
-                used[shard] += taken
-                first += taken
-            at += 1
+
+    def place(cell: int, first: int, node: int) -> int:
+        shard = nodes[node % len(nodes)][1]
+        end = min(cell_rows[cell], first + room[shard] - used[shard])
+        if end > first:
+            places.append((cell, first, end, shard, used[shard]))
+            used[shard] += end - first
+        return end
+
+    home = {cell: bisect_left(nodes, (cell, -1)) for cell in sorted(cell_rows)}
+    left = [(cell, place(cell, 0, node), node) for cell, node in home.items()]
+    for cell, first, node in left:
+        while first < cell_rows[cell]:
+            node += 1
+            first = place(cell, first, node)
     return places
 
 
