@@ -50,6 +50,7 @@ DESCRIPTIONS = {
     "changed_pizzas": "Per customer, delivered pizzas with changes, without, and with both kinds.",
     "order_volume_by_time": "Pizzas by hour of day and by weekday.",
     "runner_signups_by_week": "Runners registering in each 7-day period from an anchor date.",
+    "runner_signups_by_week_as_written": "Runners registering in each Monday week from 2021 on.",
     "pickup_minutes_per_runner": "Mean minutes from order to pickup per runner.",
     "prep_time_by_size": "Mean preparation minutes per order size, and their correlation.",
     "average_distance_per_customer": "Mean delivery distance per customer.",
@@ -105,6 +106,7 @@ DESCRIPTIONS = {
     "ingest_ledger_txns": "Validated, signed ledger by month, with a quarantine.",
     "ingest_node_stays": "Validated stays with open ends marked, with a quarantine.",
     # weekly
+    "clean_weekly_sales_as_written": "Typed weekly sales with ISO weeks and whole-number averages.",
     "clean_weekly_sales": "Typed weekly sales with calendar fields and segment labels, with a quarantine.",
     "reporting_weekday": "Weekdays on which the week dates fall.",
     "missing_weeks": "Runs of week numbers 1-52 with no sales rows, per year.",

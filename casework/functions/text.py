@@ -42,9 +42,9 @@ def first_whole_number(c: Column | str) -> Column:
 def id_list(c: Column | str) -> Column:
     """A comma list of ids as ``array<int>`` in written order, repeats kept.
 
-    Items are trimmed and kept only when they are whole numbers; a missing
+    Items are trimmed and kept only when they are whole numbers of int range; a missing
     value in any spelling gives an empty array, never NULL.
     """
     items = F.transform(F.split(F.coalesce(_col(c), F.lit("")), ","), lambda x: F.trim(x))
     kept = F.filter(items, lambda x: x.rlike(r"^\d+$"))
-    return F.transform(kept, lambda x: x.cast("int"))
+    return F.filter(F.transform(kept, lambda x: x.try_cast("int")), lambda x: x.isNotNull())

@@ -22,10 +22,10 @@ def basket_triples(lines: DataFrame, basket: str, item: str) -> DataFrame:
             .where(F.size("_items") >= 3))
     a = sets.select(basket, "_items", F.posexplode("_items").alias("_p1", "i1"))
     b = a.select(basket, "_items", "_p1", "i1",
-                 F.posexplode(F.slice("_items", F.col("_p1") + 2, 1 << 20)).alias("_q2", "i2"))
+                 F.posexplode(F.slice("_items", F.col("_p1") + 2, F.size("_items"))).alias("_q2", "i2"))
     b = b.withColumn("_p2", F.col("_p1") + 1 + F.col("_q2"))
     c = b.select(basket, "i1", "i2",
-                 F.explode(F.slice("_items", F.col("_p2") + 2, 1 << 20)).alias("i3"))
+                 F.explode(F.slice("_items", F.col("_p2") + 2, F.size("_items"))).alias("i3"))
     return c
 
 

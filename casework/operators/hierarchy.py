@@ -6,8 +6,8 @@ requested level. Steps repeat until no frontier row has a parent left, so the
 result does not assume a fixed depth. Each step is one distributed join; the
 only driver work is an emptiness check per level. Every ``checkpoint_every``
 levels the frontier and the findings are checkpointed, so a deep tree does not
-build an ever longer lineage. A ``max_depth`` guard stops cycles in malformed
-trees.
+build an ever longer lineage. A chain longer than the number of nodes holds a
+cycle, which is an error.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from casework.session import shared_dir
 
 def nearest_ancestors(nodes: DataFrame, leaves: Column, id_col: str, parent_col: str,
                       level_col: str, label_col: str, levels: Sequence[str],
-                      max_depth: int = 64, checkpoint_every: int = 8) -> DataFrame:
+                      checkpoint_every: int = 8) -> DataFrame:
     """For each leaf node, the id and label of its nearest ancestor at each level.
 
     Returns ``leaf_id`` plus ``<level>_id`` and ``<level>_label`` per level
@@ -34,7 +34,9 @@ def nearest_ancestors(nodes: DataFrame, leaves: Column, id_col: str, parent_col:
                                           F.col(parent_col).alias("_next"),
                                           F.lit(1).alias("_depth"))
     found: DataFrame | None = None
-    for depth in range(1, max_depth + 1):
+    depth, longest = 0, nodes.count()
+    while True:
+        depth += 1
         if depth % checkpoint_every == 0:
             shared_dir(nodes.sparkSession)
             frontier = frontier.checkpoint(eager=True)
@@ -42,6 +44,8 @@ def nearest_ancestors(nodes: DataFrame, leaves: Column, id_col: str, parent_col:
                 found = found.checkpoint(eager=True)
         if frontier.where(F.col("_next").isNotNull()).isEmpty():
             break
+        if depth > longest:
+            raise ValueError(f"the hierarchy in {id_col} and {parent_col} holds a cycle")
         step = frontier.where(F.col("_next").isNotNull()).join(
             parents, F.col("_next") == F.col("_pid"), "inner")
         hits = step.where(F.col("_plevel").isin(list(levels))).select(

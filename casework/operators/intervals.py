@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.joins import broadcast_if_small
 from casework.operators.ranking import best_per_group
 
 
@@ -39,4 +38,4 @@ def resolve_calendar(expanded: DataFrame, keys: Sequence[str], priority: Sequenc
 
     The result is hinted for broadcast when it is within ``max_rows``.
     """
-    return broadcast_if_small(best_per_group(expanded, keys, priority, payload), max_rows)
+    return (best_per_group(expanded, keys, priority, payload))

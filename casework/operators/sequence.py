@@ -12,15 +12,13 @@ The ranked frame is checkpointed to the session's checkpoint folder so that
 both uses of it (counting and joining) read one materialised layout; this also
 cuts the lineage. ``order`` must make rows unique within a key (deduplicate
 first when rows can repeat).
-
-Both entry points are adaptive: one aggregation finds the largest key, and
-when every key is within ``max_window_rows`` ordinary windows are used
-(cheapest when no key is hot); beyond that bound the rank path takes over.
+Keys may be NULL: rows without a key form a group of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,34 +26,13 @@ from pyspark.sql import functions as F
 from casework.session import shared_dir
 
 
-# Largest key (in rows) that may still be ordered by a window in one task.
-MAX_WINDOW_ROWS = 2_000_000
-
-
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest key group (partially aggregated before the shuffle)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def _use_windows(df: DataFrame, keys: Sequence[str], method: str, max_window_rows: int) -> bool:
-    if method == "window":
-        return True
-    if method == "ranks":
-        return False
-    return largest_key_rows(df, keys) <= max_window_rows
+def _same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     rank_col: str = "_rank", partitions: int | None = None,
-                     method: str = "auto", max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """Add ``rank_col``: the 0-based position of each row within its key by ``order``.
-
-    ``method`` is ``auto``, ``window`` or ``ranks``.
-    """
-    if _use_windows(df, keys, method, max_window_rows):
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w) - 1)
+                     rank_col: str = "_rank", partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col``: the 0-based position of each row within its key by ``order``."""
     spark = df.sparkSession
     shared_dir(spark)
     keys, order = list(keys), list(order)
@@ -68,42 +45,28 @@ def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                                                F.min("_idx").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    out = ranked.join(stats, ["_pid", *keys])
+    out = ranked.join(stats, (ranked["_pid"] == stats["_pid"]) & _same_key(ranked, stats, keys)) \
+        .select(ranked["*"], "_off", "_first")
     return out.withColumn(rank_col, (F.col("_off") + F.col("_idx") - F.col("_first"))).drop(
         "_pid", "_idx", "_first", "_off")
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                    cols: Sequence[str], prev: bool = True, nxt: bool = True,
-                    method: str = "auto", max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+                    cols: Sequence[str], prev: bool = True, nxt: bool = True) -> DataFrame:
     """Add ``prev_<c>`` and/or ``next_<c>`` for each of ``cols`` (NULL at the ends)."""
-    keys = list(keys)
-    if _use_windows(df, keys, method, max_window_rows):
-        w = Window.partitionBy(*keys).orderBy(*order)
-        out = df.withColumn("_rank", F.row_number().over(w) - 1)
-        for c in cols:
-            if prev:
-                out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-            if nxt:
-                out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-        return out
-    ranked = rank_within_keys(df, keys, order, method="ranks")
-    out = ranked
-    side = ranked.select(*keys, "_rank", *[F.col(c).alias(f"_n_{c}") for c in cols])
-    if prev:
-        p = side.select(*keys, (F.col("_rank") + 1).alias("_rank"),
-                        *[F.col(f"_n_{c}").alias(f"prev_{c}") for c in cols])
-        out = out.join(p, [*keys, "_rank"], "left")
-    if nxt:
-        n = side.select(*keys, (F.col("_rank") - 1).alias("_rank"),
-                        *[F.col(f"_n_{c}").alias(f"next_{c}") for c in cols])
-        out = out.join(n, [*keys, "_rank"], "left")
+    out = rank_within_keys(df, keys, order)
+    side = out.select(*keys, "_rank", *cols)
+    for name, step, wanted in (("prev", 1, prev), ("next", -1, nxt)):
+        if wanted:
+            other = side.select(*keys, (F.col("_rank") + step).alias("_rank"),
+                                *[F.col(c).alias(f"{name}_{c}") for c in cols])
+            out = out.join(other, (out["_rank"] == other["_rank"]) & _same_key(out, other, keys),
+                           "left").select(out["*"], *[f"{name}_{c}" for c in cols])
     return out
 
 
-def first_in_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                  method: str = "auto") -> DataFrame:
+def first_in_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` differs from the previous row's in key order (run starts)."""
-    n = with_neighbours(df, keys, order, [value], prev=True, nxt=False, method=method)
+    n = with_neighbours(df, keys, order, [value], prev=True, nxt=False)
     change: Column = F.col(f"prev_{value}").isNull() | (F.col(f"prev_{value}") != F.col(value))
     return n.where(change).drop(f"prev_{value}", "_rank")

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_ratio
 from casework.operators.intervals import expand_days, expand_int_range, resolve_calendar
-from casework.operators.joins import broadcast_if_small
 from casework.operators.ranking import best_per_group, top_n
 from casework.operators.strings import ordered_join
 from casework.sources.sinks import split_quarantine
@@ -34,8 +33,6 @@ VIEW, CART_ADD, PURCHASE, IMPRESSION, CLICK = 1, 2, 3, 4, 5
 EVENT_NAMES = {1: "Page View", 2: "Add to Cart", 3: "Purchase", 4: "Ad Impression",
                5: "Ad Click"}
 
-MAX_PAGES_BROADCAST = 100_000
-
 
 def distinct_events(events: DataFrame, types: list[int] | None = None) -> DataFrame:
     """Events with exact replays removed, optionally restricted to some types."""
@@ -46,10 +43,9 @@ def distinct_events(events: DataFrame, types: list[int] | None = None) -> DataFr
 
 def product_pages(pages: DataFrame) -> DataFrame:
     """Pages showing a product, broadcast when small."""
-    return broadcast_if_small(
-        pages.where(F.col("product_id").isNotNull()).select(
+    return (pages.where(F.col("product_id").isNotNull()).select(
             "page_id", "product_id", F.col("page_name").alias("product_name"),
-            "product_category"), MAX_PAGES_BROADCAST)
+            "product_category"))
 
 
 def purchase_visits(events: DataFrame) -> DataFrame:
@@ -91,8 +87,8 @@ def purchase_visit_rate(events: DataFrame) -> DataFrame:
 
 
 def checkout_dropoff(events: DataFrame, pages: DataFrame, page_name: str = "Checkout") -> DataFrame:
-    checkout = broadcast_if_small(pages.where(F.col("page_name") == page_name)
-                                  .select(F.col("page_id").alias("_checkout")), MAX_PAGES_BROADCAST)
+    checkout = (pages.where(F.col("page_name") == page_name)
+                                  .select(F.col("page_id").alias("_checkout")))
     flagged = events.join(checkout, F.col("page_id") == F.col("_checkout"), "left")
     per_visit = flagged.groupBy("visit_id").agg(
         F.max(((F.col("event_type") == VIEW) & F.col("_checkout").isNotNull()).cast("int"))
@@ -110,13 +106,13 @@ def top_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:
     views = (distinct_events(events.where(F.col("page_id").isNotNull()), [VIEW])
              .groupBy("page_id").agg(F.count(F.lit(1)).cast("bigint").alias("views")))
     best = top_n(views, [F.col("views").desc(), F.col("page_id").asc()], k, "page_rank")
-    names = broadcast_if_small(pages.select("page_id", "page_name"), MAX_PAGES_BROADCAST)
+    names = (pages.select("page_id", "page_name"))
     return best.join(names, "page_id", "left").select("page_rank", "page_id", "page_name", "views")
 
 
 def category_engagement(events: DataFrame, pages: DataFrame) -> DataFrame:
-    cats = broadcast_if_small(pages.where(F.col("product_category").isNotNull())
-                              .select("page_id", "product_category"), MAX_PAGES_BROADCAST)
+    cats = (pages.where(F.col("product_category").isNotNull())
+                              .select("page_id", "product_category"))
     per_page = distinct_events(events).groupBy("page_id").agg(
         F.count_if(F.col("event_type") == VIEW).alias("v"),
         F.count_if(F.col("event_type") == CART_ADD).alias("c"))
@@ -241,8 +237,8 @@ def campaign_days(campaigns: DataFrame) -> DataFrame:
 def campaign_product_days(campaigns: DataFrame) -> DataFrame:
     """One row per (day, product_id) with the winning campaign covering both."""
     rng = F.regexp_replace(F.col("products"), r"\s", "")
-    lo = F.split(rng, "-").getItem(0).try_cast("int")
-    hi = F.split(rng, "-").getItem(1).try_cast("int")
+    lo = F.get(F.split(rng, "-"), F.lit(0)).try_cast("int")
+    hi = F.get(F.split(rng, "-"), F.lit(1)).try_cast("int")
     with_products = expand_int_range(campaigns, lo, hi, "product_id")
     days = expand_days(with_products, "start_date", "end_date", "day")
     return resolve_calendar(days, ["day", "product_id"],
@@ -274,7 +270,7 @@ def visit_table(events: DataFrame, visitors: DataFrame, pages: DataFrame,
         F.max((F.col("event_type") == PURCHASE).cast("int")).alias("purchase"),
         F.count_if(F.col("event_type") == IMPRESSION).alias("impressions"),
         F.count_if(F.col("event_type") == CLICK).alias("clicks"))
-    names = broadcast_if_small(pages.select("page_id", "page_name"), MAX_PAGES_BROADCAST)
+    names = (pages.select("page_id", "page_name"))
     carts = (ev.where((F.col("event_type") == CART_ADD) & F.col("page_id").isNotNull())
              .join(names, "page_id")
              .groupBy("visit_id").agg(
@@ -353,8 +349,7 @@ def campaign_visits(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def validate_events(events: DataFrame, pages: DataFrame):
     """Split raw events into (distinct good events with event_date, quarantine)."""
-    known = broadcast_if_small(pages.select(F.col("page_id").alias("_known")).distinct(),
-                               MAX_PAGES_BROADCAST)
+    known = (pages.select(F.col("page_id").alias("_known")).distinct())
     tagged = events.join(known, F.col("page_id") == F.col("_known"), "left")
     rules = [
         ("missing_page_id", F.col("page_id").isNull()),
@@ -400,7 +395,7 @@ def top_pages_as_written(events: DataFrame, k: int = 3) -> DataFrame:
 
 def category_engagement_as_written(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Distinct visits with a view and with a cart add per category (NULL for other pages)."""
-    cats = broadcast_if_small(pages.select("page_id", "product_category"), MAX_PAGES_BROADCAST)
+    cats = (pages.select("page_id", "product_category"))
     ev = events.where(F.col("event_type").isin(VIEW, CART_ADD)).join(cats, "page_id", "left")
     pairs = ev.select("product_category", "event_type", "visit_id").distinct()
     return pairs.groupBy("product_category").agg(

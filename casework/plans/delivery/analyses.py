@@ -153,17 +153,24 @@ def signups_by_period(runners: DataFrame, anchor: str = "2021-01-01", days: int
     """Runners registering in each ``days``-long period counted from ``anchor``.
 
     ``runners`` has ``runner_id`` and ``registration_date``. Period 1 starts on
-    the anchor; earlier dates fall in periods 0, -1, ...
+    the anchor; earlier registrations do not count.
     """
     a = F.to_date(F.lit(anchor))
     period = (F.floor(F.datediff(F.col("registration_date"), a) / days) + 1).cast("int")
-    per = runners.where(F.col("registration_date").isNotNull()).select(
+    per = runners.where(F.col("registration_date") >= a).select(
         "runner_id", period.alias("period")).distinct()
     out = per.groupBy("period").agg(F.count(F.lit(1)).cast("bigint").alias("runners"))
     return out.select("period", F.date_add(a, (F.col("period") - 1) * days).alias("period_start"),
                       "runners")
 
 
+def signups_by_monday_week(runners: DataFrame, since: str = "2021-01-01") -> DataFrame:
+    """Runners registering in each week from Monday to Sunday, from ``since`` on."""
+    week = F.trunc("registration_date", "week").alias("registration_week")
+    return runners.where(F.col("registration_date") >= F.to_date(F.lit(since))).groupBy(week).agg(
+        F.countDistinct("runner_id").alias("runner_count"))
+
+
 # --- times, distances, speeds ---------------------------------------------
 
 def _delivered_with_order(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -368,9 +375,14 @@ def validate_ratings(ratings: DataFrame, trips: DataFrame):
         ("rating_out_of_range", F.col("rating").isNull() | ~F.col("rating").between(1, 5)),
     ])
     good = good.drop("_d")
-    kept = good.groupBy("order_id").agg(F.min("rating").alias("rating"),
-                                        F.count(F.lit(1)).alias("_n"))
-    return kept.select("order_id", F.col("rating").cast("int")), bad.drop("_d")
+    kept = good.groupBy("order_id").agg(F.min("rating").alias("rating"))
+    # Every further row of an order is a second rating, equal ones too.
+    order = Window.partitionBy("order_id").orderBy("rating", *[
+        c for c in good.columns if c not in ("order_id", "rating")])
+    second = good.withColumn("_n", F.row_number().over(order)).where("_n > 1").drop("_n") \
+        .withColumn("quarantine_reason", F.lit("second_rating"))
+    return (kept.select("order_id", F.col("rating").cast("int")),
+            bad.drop("_d").unionByName(second))
 
 
 # --- literal readings (published as ``<name>_as_written``) ---------------------

@@ -140,3 +140,21 @@ def runner_leaderboard(spark, data_dir):
 
 def order_fulfilment_sla(spark, data_dir):
     return A.fulfilment_sla(_lines(spark, data_dir), _trips(spark, data_dir))
+
+
+def runner_signups_by_week(spark, data_dir):
+    """Runners registering in each 7-day period from 2021-01-01."""
+    return A.signups_by_period(read_table(spark, data_dir, "runners"), "2021-01-01", 7)
+
+
+def runner_signups_by_week_as_written(spark, data_dir):
+    """Runners registering in each week from Monday to Sunday, from 2021-01-01 on."""
+    return A.signups_by_monday_week(read_table(spark, data_dir, "runners"), "2021-01-01")
+
+
+def delivery_ratings(spark, data_dir, out_dir: str | None = None):
+    """One valid customer rating for each delivered order; publishes the table."""
+    good, bad = A.validate_ratings(read_table(spark, data_dir, "ratings"),
+                                   read_table(spark, data_dir, "runner_trips"))
+    return publish(spark, "delivery_ratings", good, quarantine=bad, out_dir=out_dir,
+                   source=data_dir)

@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from casework.functions.numeric import round_half_up, round_ratio
 from casework.operators.combos import top_triple
 from casework.operators.hierarchy import nearest_ancestors
-from casework.operators.joins import broadcast_if_small
 from casework.operators.quantiles import exact_percentiles
 from casework.operators.ranking import best_per_group, top_n
 from casework.operators.shares import share_of_group, share_of_total
 from casework.sources.sinks import split_quarantine
 
 # Bound on product-detail rows that may be broadcast.
-MAX_PRODUCTS_BROADCAST = 1_000_000
 
 
 def priced_lines(lines: DataFrame) -> DataFrame:
@@ -61,8 +59,7 @@ def product_lookup(tree: DataFrame) -> DataFrame:
     one = best_per_group(details, ["product_id"], [F.col("style_id")],
                          ["product_name", "segment_id", "segment_name", "category_id",
                           "category_name"])
-    return broadcast_if_small(one.withColumnRenamed("product_id", "prod_id"),
-                              MAX_PRODUCTS_BROADCAST)
+    return (one.withColumnRenamed("product_id", "prod_id"))
 
 
 def headline_metrics(lines: DataFrame) -> DataFrame:
@@ -234,9 +231,8 @@ def monthly_report(lines: DataFrame, tree: DataFrame, month: str = "2021-01") ->
 
 def validate_lines(lines: DataFrame, tree: DataFrame):
     """Split raw lines into (priced good lines, quarantined lines with a reason)."""
-    codes = broadcast_if_small(
-        tree.where(F.col("product_id").isNotNull()).select(
-            F.col("product_id").alias("_code")).distinct(), MAX_PRODUCTS_BROADCAST)
+    codes = (tree.where(F.col("product_id").isNotNull()).select(
+            F.col("product_id").alias("_code")).distinct())
     tagged = lines.join(codes, F.col("prod_id") == F.col("_code"), "left")
     rules = [
         ("missing_txn_id", F.col("txn_id").isNull()),

@@ -59,6 +59,25 @@ def clean_weekly_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+def clean_weekly_sales_as_written(raw: DataFrame) -> DataFrame:
+    """The feed with ISO weeks, no age band for segment 4 and whole-number averages.
+
+    Segment text counts as it stands: only the exact text ``null`` becomes ``unknown``.
+    """
+    day = parse_short_dmy("week_date")
+    bands = {digit: band for digit, band in AGE_BANDS.items() if digit != "4"}
+    return raw.withColumn("_wd", day).where(F.col("_wd").isNotNull()).select(
+        F.col("_wd").alias("week_date"), F.weekofyear("_wd").alias("week_number"),
+        F.month("_wd").alias("month_number"), F.year("_wd").alias("calendar_year"),
+        "region", "platform",
+        F.when(F.col("segment") == "null", "unknown").otherwise(F.col("segment")).alias("segment"),
+        "customer_type", "transactions", "sales",
+        _lookup(bands, F.substring("segment", -1, 1)).alias("age_band"),
+        _lookup(DEMOGRAPHICS, F.substring("segment", 1, 1)).alias("demographic"),
+        F.when(F.col("transactions") != 0, F.expr("sales div transactions"))
+        .cast("decimal(18,2)").alias("avg_transaction"))
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     return clean_weekly_sales(raw)[0]
 

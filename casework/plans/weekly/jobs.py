@@ -67,3 +67,8 @@ def impact_by_dimension(spark, data_dir, baseline: str = "2020-06-15"):
 
 def average_transaction_size_as_written(spark, data_dir):
     return A.average_yearly_sales_by_platform(_clean(spark, data_dir))
+
+
+def clean_weekly_sales_as_written(spark, data_dir):
+    """The clean weekly feed with ISO weeks and whole-number average transactions."""
+    return A.clean_weekly_sales_as_written(read_table(spark, data_dir, "mart_weekly"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -44,14 +43,13 @@ def build_session(master: str | None = None, app_name: str = "casework",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none
-    (a local run or a test) is a fresh private folder created and registered.
+    This is the session's ``spark.checkpoint.dir``, which must be set.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="casework-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster "
+                         "share; jobs write their tables and checkpoints there")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

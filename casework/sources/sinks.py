@@ -17,7 +17,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "errorifexists") -> None:
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # One task a partition value, more for values with many rows.
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -39,6 +39,8 @@ SCHEMAS: dict[str, str] = {
                    "extras string, order_time timestamp_ntz",
     "runner_trips": "order_id bigint, runner_id bigint, pickup_time string, distance string, "
                     "duration string, cancellation string",
+    "runners": "runner_id bigint, registration_date date",
+    "ratings": "order_id bigint, rating int, rating_time timestamp_ntz",
     # Shared order tables (restaurant sales are read from these)
     "customer": "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, "
                 "c_mktsegment string",

@@ -54,7 +54,8 @@ def start_page_activity(spark: SparkSession, source: str, table: str, checkpoint
     reader = spark.readStream.schema(SCHEMAS["web_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source)
+    # Only views, cart adds and purchases are counted; others need no state.
+    events = reader.parquet(source).where(F.col("event_type").isin(1, 2, 3))
     if max_lateness:
         distinct = events.withWatermark("event_time", max_lateness).dropDuplicatesWithinWatermark()
     else:

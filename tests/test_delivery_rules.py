@@ -78,9 +78,12 @@ def test_ratings_validation_and_signups(spark):
     good, bad = A.validate_ratings(ratings, tr)
     assert [tuple(r) for r in good.collect()] == [(1, 2)]
     assert sorted(r.quarantine_reason for r in bad.collect()) == [
-        "not_delivered", "not_delivered", "rating_out_of_range"]
+        "not_delivered", "not_delivered", "rating_out_of_range", "second_rating"]
     runners = spark.createDataFrame([(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 8)),
-                                     (3, dt.date(2021, 1, 14))],
+                                     (3, dt.date(2021, 1, 14)), (4, dt.date(2020, 12, 31)),
+                                     (5, None)],
                                     "runner_id bigint, registration_date date")
     got = {r.period: (r.period_start, r.runners) for r in A.signups_by_period(runners).collect()}
     assert got == {1: (dt.date(2021, 1, 1), 1), 2: (dt.date(2021, 1, 8), 2)}
+    weeks = {tuple(r) for r in A.signups_by_monday_week(runners).collect()}
+    assert weeks == {(dt.date(2020, 12, 28), 1), (dt.date(2021, 1, 4), 1), (dt.date(2021, 1, 11), 1)}

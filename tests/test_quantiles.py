@@ -34,3 +34,13 @@ def test_without_keys(spark):
     df = spark.createDataFrame([(float(x),) for x in [3, 1, 4, 1, 5, 9, 2, 6]], "v double")
     r = exact_percentiles(df, "v", [0.25, 0.5, 0.75]).collect()[0]
     assert np.allclose(r.p, np.percentile([3, 1, 4, 1, 5, 9, 2, 6], [25, 50, 75]))
+
+
+def test_without_exchange_reuse_and_with_a_null_group(spark):
+    df = spark.range(120_000).selectExpr("if(id % 3 = 0, null, id % 3) as g", "id as v")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r.g: r.p for r in exact_percentiles(df, "v", [0.5], ["g"], 8).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == {g: [float(np.median(np.arange(g or 0, 120_000, 3)))] for g in (None, 1, 2)}
