@@ -84,6 +84,17 @@ def find_anchors(text: np.ndarray) -> tuple[np.ndarray, ...]:
     return grams[anchor[first]], scramble(context + scramble(place + np.uint64(1))), first, last
 
 
+def _later_in_batch(context: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which contexts also stand at an earlier place of the same batch."""
+    order = np.lexsort((place, context))
+    context, place = context[order], place[order]
+    group = np.append(True, context[1:] != context[:-1])
+    earliest = place[np.maximum.accumulate(np.where(group, np.arange(len(group)), 0))]
+    later = np.empty(len(order), bool)
+    later[order] = place != earliest
+    return later
+
+
 def _keyed(docs: DataFrame, *others: Column) -> DataFrame:
     """doc_id, version and text as bytes; versions tell texts of one doc_id apart."""
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -91,11 +102,23 @@ def _keyed(docs: DataFrame, *others: Column) -> DataFrame:
 
 
 def _anchor_table(rows: DataFrame) -> DataFrame:
+    """Every anchor with its context and place.
+
+    ``later`` marks those that the same batch shows to be repeats as a whole. Only the
+    others have to be compared with the rest of the corpus, so a passage that stands in
+    every document, or all over one, costs a few rows a batch.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
                 part = batch.slice(start, BATCH_DOCUMENTS)
                 found, row = [], []
+                owners = list(zip(part.column("doc_id").to_pylist(),
+                                  part.column("version").to_pylist(), strict=True))
+                # NULL comes first, as it does in Spark's order.
+                ranks = {owner: rank for rank, owner in enumerate(sorted(
+                    set(owners), key=lambda x: (x[0] is not None, x[0] or 0, x[1])))}
+                rank = np.array([ranks[owner] for owner in owners], np.int64)
                 for at, text in enumerate(part.column("text")):
                     whole = np.frombuffer(text.as_buffer(), np.uint8)
                     # Very long texts go in pieces that share no string and miss none.
@@ -106,14 +129,16 @@ def _anchor_table(rows: DataFrame) -> DataFrame:
                         row.append(np.full(len(gram), at))
                 if found:
                     gram, context, first, last = map(np.concatenate, zip(*found, strict=True))
-                    owner = part.select(["doc_id", "version"]).take(pa.array(np.concatenate(row)))
+                    at = np.concatenate(row)
+                    owner = part.select(["doc_id", "version"]).take(pa.array(at))
                     yield pa.RecordBatch.from_arrays([
                         pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)),
-                        *owner.columns, pa.array(first), pa.array((last - first).astype(np.int8))],
-                        ["anchor", "context", "doc_id", "version", "first", "more"])
+                        *owner.columns, pa.array(first), pa.array((last - first).astype(np.int8)),
+                        pa.array(_later_in_batch(context, rank[at] << 40 | first))],
+                        ["anchor", "context", "doc_id", "version", "first", "more", "later"])
 
     return rows.mapInArrow(find, "anchor long, context long, doc_id long, version int, "
-                                 "first long, more byte")
+                                 "first long, more byte, later boolean")
 
 
 def _edge_strings(rows: DataFrame, edges: DataFrame) -> DataFrame:
@@ -139,7 +164,9 @@ def _edge_strings(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    named = spans.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"})
+    """Join the spans to their texts. Only spans are hashed; texts need no sort."""
+    named = spans.withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"}) \
+        .hint("shuffle_hash")
     return rows.join(named, rows["doc_id"].eqNullSafe(named["_doc_id"])
                      & (rows["version"] == named["_version"]), how)
 
@@ -151,11 +178,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     rows = _keyed(docs)
     place = F.struct("doc_id", "version", "first")
-    by_anchor, by_context = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
+    # Known repeats take no part in the comparison and spread over all tasks.
+    key = F.when(F.col("later"), F.xxhash64(place)).otherwise(F.col("anchor"))
+    by_anchor = Window.partitionBy("key", "later")
+    by_context = Window.partitionBy("key", "later", "context")
     shared = stored(
-        _anchor_table(rows)
+        _anchor_table(rows).withColumn("key", key).drop("anchor")
         .withColumn("varied", F.min("context").over(by_anchor) != F.max("context").over(by_anchor))
-        .withColumn("repeats", F.min(place).over(by_context) != place)
+        .withColumn("repeats", F.col("later") | (F.min(place).over(by_context) != place))
         .where("varied or repeats")
         .select("doc_id", "version", "first", "more", "repeats").distinct(), "anchors")
     strings = _edge_strings(rows, shared.where("not repeats"))
