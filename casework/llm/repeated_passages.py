@@ -6,7 +6,7 @@ shuffle several times the corpus, so positions are sampled by content:
 
 1. Every string has an anchor, the ``GRAM`` bytes in it with the lowest hash. Equal
    strings have equal anchors at equal places. Neighbouring strings mostly share theirs,
-   so a document has one anchor for about forty strings. An anchor's context is the
+   so a document has one anchor for about thirty strings. An anchor's context is the
    text of all its strings together.
 2. Anchors are sorted by their hash and context. An anchor that occurs once belongs to
    no repeated string. Of equal contexts all but the earliest are repeats as a whole.
@@ -28,7 +28,7 @@ from casework.llm.shingles import scramble
 from casework.llm.storage import stored
 
 LENGTH = 100
-GRAM = 32
+GRAM = 48
 BATCH_DOCUMENTS = 1000
 PIECE = 1 << 22
 
