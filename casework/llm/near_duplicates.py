@@ -143,10 +143,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _rare_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of different groups that can reach the similarity.
 
-    ``open_sets`` has node, root and shingles. Sets of n shingles that are similar
-    enough share c = n * percent / 100 of them, so by any common order they share one of
-    the first n - c + 1. Shingles that stay within one group come first in the order, as
-    they match nothing, then the others from rare to frequent.
+    ``open_sets`` has node, root and shingles. Shingles are put in one order: first those
+    that stay within one group, as they match nothing, then the others from rare to
+    frequent. At the first shingle that two sets share, ``room`` counts the shingles from
+    there on, and no more can be shared. Sets of m <= n shingles that are similar enough
+    share percent / (100 + percent) * (m + n), so only a few first shingles of each leave
+    room for that, and fewer in the smaller set than in the larger one.
     """
     entries = open_sets.select("node", "root", F.size("shingles").alias("n"),
                                F.explode("shingles").alias("shingle"))
@@ -155,16 +157,17 @@ def _rare_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
         .where("low <> high").select("shingle", "count")
     ordered = entries.join(crossing, "shingle").groupBy("node", "root", "n").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("crossing"))
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 \
-        - (F.col("n") - F.size("crossing"))
-    rare = ordered.where(first > 0).select(
-        "node", "root", "n", F.explode(F.slice("crossing", F.lit(1), first.cast("int")))
-        .alias("entry")).select("node", "root", "n", F.col("entry.shingle").alias("shingle"))
-    other = rare.select(F.col("node").alias("b"), F.col("root").alias("root_b"),
-                        F.col("n").alias("n_b"), "shingle")
-    return rare.join(other, "shingle").where(
-        (F.col("node") < F.col("b")) & (F.col("root") != F.col("root_b"))
-        & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))) \
+    larger = ordered.select("node", "root", "n", F.size("crossing").alias("size"),
+                            F.posexplode("crossing").alias("at", "entry")) \
+        .select("node", "root", "n", (F.col("size") - F.col("at")).alias("room"),
+                F.col("entry.shingle").alias("shingle")) \
+        .where(100 * F.col("room") >= percent * F.col("n"))
+    smaller = larger.where((100 + percent) * F.col("room") >= 2 * percent * F.col("n")) \
+        .select(F.col("node").alias("b"), F.col("root").alias("root_b"),
+                F.col("n").alias("n_b"), F.col("room").alias("room_b"), "shingle")
+    return larger.join(smaller, "shingle").where(
+        (F.struct("n_b", "b") < F.struct("n", "node")) & (F.col("root") != F.col("root_b"))
+        & ((100 + percent) * F.least("room", "room_b") >= percent * (F.col("n") + F.col("n_b")))) \
         .select(F.col("node").alias("a"), "b").distinct()
 
 
