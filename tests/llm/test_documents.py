@@ -70,6 +70,22 @@ def _sets(docs, words):
     return found
 
 
+def test_pairs_of_a_large_group_and_strays_miss_no_link(spark):
+    # Made-up shingle sets: edits of one set in one group, and edits that stand alone.
+    random = np.random.default_rng(7)
+    base = np.arange(100)
+    rows = []
+    for node in range(240):
+        kept = random.permutation(base)[:random.integers(75, 101)]
+        own = 1000 + node % 60 * 100 + np.arange(random.integers(0, 20))
+        rows.append((node, 0 if node < 120 else node, [*map(int, kept), *map(int, own)]))
+    open_sets = spark.createDataFrame(rows, "node long, root long, shingles array<long>")
+    found = {frozenset(r) for r in near_duplicates._rare_pairs(open_sets, 80).collect()}
+    links = {frozenset((a, b)) for a, root_a, x in rows for b, root_b, y in rows
+             if root_a < root_b and 100 * len({*x} & {*y}) >= 80 * len({*x} | {*y})}
+    assert links and links <= found
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark, odd_documents):
     base = [f"t{i * i % 101}" for i in range(200)]
     # Chains of edits: neighbours are similar, the ends are not.
