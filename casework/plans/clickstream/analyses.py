@@ -199,13 +199,12 @@ def funnel_conversion_rates(events: DataFrame, pages: DataFrame) -> DataFrame:
     pairs = ev.groupBy("visit_id", "product_id").agg(
         F.max((F.col("event_type") == VIEW).cast("int")).alias("viewed"),
         F.max((F.col("event_type") == CART_ADD).cast("int")).alias("carted"))
-    carted = pairs.where((F.col("viewed") == 1) & (F.col("carted") == 1))
-    bought = purchase_visits(events).withColumn("_b", F.lit(1))
-    carted_counts = carted.join(bought, "visit_id", "left").agg(
-        F.count(F.lit(1)).alias("carted_pairs"),
-        F.count(F.col("_b")).alias("purchased_pairs"))
-    viewed_counts = pairs.agg(F.count_if(F.col("viewed") == 1).alias("viewed_pairs"))
-    t = viewed_counts.crossJoin(carted_counts)
+    bought = purchase_visits(events).withColumn("_b", F.lit(True))
+    viewed = pairs.where(F.col("viewed") == 1).join(bought, "visit_id", "left")
+    t = viewed.agg(
+        F.count(F.lit(1)).alias("viewed_pairs"),
+        F.count_if(F.col("carted") == 1).alias("carted_pairs"),
+        F.count_if((F.col("carted") == 1) & F.col("_b")).alias("purchased_pairs"))
     return t.select(
         F.col("viewed_pairs").cast("bigint"), F.col("carted_pairs").cast("bigint"),
         F.col("purchased_pairs").cast("bigint"),

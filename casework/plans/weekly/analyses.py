@@ -164,13 +164,11 @@ def before_after(clean: DataFrame, baseline: str = "2020-06-15", weeks=(4, 12))
 def before_after_by_year(clean: DataFrame, baseline: str = "2020-06-15", weeks=(4, 12)) -> DataFrame:
     k = week_block(F.to_date(F.lit(baseline)))
     wn = F.col("week_number")
-    years = clean.select("calendar_year").distinct()
     aggs = []
     for n in weeks:
         aggs += [F.sum(F.when((wn >= k - n) & (wn <= k - 1), F.col("sales"))).alias(f"b{n}"),
                  F.sum(F.when((wn >= k) & (wn <= k + n - 1), F.col("sales"))).alias(f"a{n}")]
     per = clean.groupBy("calendar_year").agg(*aggs)
-    per = years.join(per, "calendar_year", "left")
     parts = [per.select("calendar_year", F.lit(n).cast("int").alias("weeks"),
                         *_change_cols(F.coalesce(F.col(f"b{n}"), F.lit(0)),
                                       F.coalesce(F.col(f"a{n}"), F.lit(0))))
