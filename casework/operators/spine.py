@@ -1,14 +1,8 @@
-"""Calendar spines: one row per entity and month, or per entity and day.
-
-A spine turns sparse activity into a dense series (idle months included) so
-that carried-forward balances and trailing windows can be computed with window
-functions. Each entity's span is generated with ``sequence`` on the executors;
-the global end point is a one-row aggregate joined by broadcast.
-"""
+"""Runs of calendar months, idle ones included."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -17,19 +11,3 @@ def month_range(start: Column, end: Column) -> Column:
     s = F.trunc(start, "month")
     e = F.trunc(end, "month")
     return F.when(e >= s, F.sequence(s, e, F.expr("interval 1 month")))
-
-
-def day_range(start: Column, end: Column) -> Column:
-    """Array of dates from start to end inclusive (NULL when end < start)."""
-    return F.when(end >= start, F.sequence(start, end, F.expr("interval 1 day")))
-
-
-def entity_spine(first: DataFrame, key: str, start: str, end: Column, unit: str,
-                 out: str) -> DataFrame:
-    """Explode each entity's [start, end] into months or days.
-
-    ``first`` holds one row per entity with its ``start`` date; ``end`` is an
-    expression valid on those rows (often a broadcast global maximum).
-    """
-    rng = month_range(F.col(start), end) if unit == "month" else day_range(F.col(start), end)
-    return first.select(key, F.explode(F.coalesce(rng, F.array().cast("array<date>"))).alias(out))

@@ -22,10 +22,3 @@ def ordered_join(order: Sequence[Column], value: Column, sep: str) -> Column:
     items = F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct(*fields))))
     joined = F.array_join(F.transform(items, lambda x: x["_v"]), sep)
     return F.when(F.size(items) > 0, joined)
-
-
-def ordered_values(order: Sequence[Column], value: Column) -> Column:
-    """Aggregate expression: the array of ``value``s sorted by ``order``."""
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)] + [value.alias("_v")]
-    items = F.sort_array(F.collect_list(F.struct(*fields)))
-    return F.transform(items, lambda x: x["_v"])

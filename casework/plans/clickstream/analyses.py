@@ -220,11 +220,6 @@ def approx_daily_cookies(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # --- campaigns -------------------------------------------------------------
 
-def _campaign_priority() -> list[Column]:
-    # Overlapping campaigns: the latest start wins, then the smallest id.
-    return [F.col("start_date").desc(), F.col("campaign_id")]
-
-
 def campaign_days(campaigns: DataFrame) -> DataFrame:
     """One row per calendar day with its winning campaign (bounded, broadcast)."""
     days = expand_days(campaigns, "start_date", "end_date", "day")
