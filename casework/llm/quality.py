@@ -3,9 +3,9 @@
 Two histograms describe a document: its characters by class, and its words by the
 common words of its language. Each is compared with the language's reference by
 Jensen-Shannon distance (0 equal, 1 disjoint). The references are the medians of
-all documents of the language, so copies of one odd document do not bend them until
-they make up half of it. Short documents have noisy histograms; a minimum length
-guards each comparison.
+the language's distinct texts: copies of an odd document count once, however many
+there are. Short documents have noisy histograms; a minimum length guards each
+comparison.
 
 Everything runs as built-in expressions over the arrays of one row; the only
 shuffles are the aggregates behind the references.
@@ -94,7 +94,7 @@ def document_features(docs: DataFrame) -> DataFrame:
         "doc_id", text.alias("text"),
         F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(OTHER)
         .alias("profile"),
-        text_words(text).alias("words"))
+        F.xxhash64(text).alias("text_hash"), text_words(text).alias("words"))
     # A line holds a word when some character of it is no white space.
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
 
@@ -106,7 +106,7 @@ def document_features(docs: DataFrame) -> DataFrame:
     listed = {word for words in COMMON_WORDS.values() for word in words}
     common_only = F.filter("words", lambda w: w.isin(*sorted(listed)))
     counted = rows.withColumn("lines", lines).withColumn("common", common_only).select(
-        "doc_id", "profile", "words",
+        "doc_id", "profile", "text_hash", "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length("text").cast("long").alias("n_chars"),
@@ -141,8 +141,9 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def language_references(shares: DataFrame, n_classes: int, n_common: int) -> DataFrame:
     """The median histograms of each profile, scaled to add up to 1.
 
-    ``shares`` has profile, class_shares and common_shares. Returns at most one row
-    for each listed language and one for the rest.
+    ``shares`` has profile, text_hash, class_shares and common_shares; rows of equal
+    texts count once. Returns at most one row for each listed language and one for the
+    rest.
     """
     def medians(name: str, n: int) -> Column:
         return F.array(*[F.percentile_approx(F.col(name)[i], 0.5, 1000) for i in range(n)])
@@ -151,7 +152,8 @@ def language_references(shares: DataFrame, n_classes: int, n_common: int) -> Dat
         total = F.aggregate(name, F.lit(0.0), lambda a, x: a + x)
         return F.transform(name, lambda x: x / F.greatest(total, F.lit(1e-9)))
 
-    found = shares.groupBy("profile").agg(
+    texts = shares.select("profile", "text_hash", "class_shares", "common_shares").distinct()
+    found = texts.groupBy("profile").agg(
         medians("class_shares", n_classes).alias("classes"),
         medians("common_shares", n_common).alias("common"))
     return found.select("profile", scaled("classes").alias("class_reference"),
@@ -165,14 +167,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     base_failed, kept, and the two distances (NULL below their minimum lengths).
     ``base_failed`` documents have under 20 words or more than 30% of them in
     repeated 8-word windows; they are not kept. Others are kept unless a distance
-    exceeds its limit. References are made from the documents that pass the base
+    exceeds its limit. References are made from the distinct texts that pass the base
     rules; a language with none judges by those rules alone.
 
     Repeated rows are judged each by itself; other columns are ignored; an empty
     table gives an empty result.
     """
     features = stored(document_features(docs).select(
-        "doc_id", "profile", "n_chars", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "doc_id", "profile", "text_hash", "n_chars", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed",
         _shares(F.concat("class_counts",
                          F.array((F.col("n_chars") - F.col("word_chars")).cast("double"))),

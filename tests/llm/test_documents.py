@@ -61,6 +61,18 @@ def test_symbols_among_prose_diverge(spark):
     assert [r.doc_id for r in quality.judge_quality(docs).where("not kept").collect()] == [20]
 
 
+def test_copies_do_not_bend_the_language_reference(spark):
+    # Made-up texts: sentences with common words, and many copies of a list without any.
+    word = "the river of stones and hills to a house in that valley is old".split()
+    prose = [" ".join(word[(i * 7 + j * j + j // 14) % len(word)] + ("" if j % 3 else chr(97 + i))
+                      for j in range(150)) for i in range(20)]
+    listing = " ".join(f"item{chr(97 + j % 26)}{chr(97 + j // 26)}" for j in range(150))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, *[listing] * 30])],
+                                 "doc_id long, text string, lang string")
+    kept = [r.doc_id for r in quality.judge_quality(docs).where("kept").collect()]
+    assert sorted(kept) == list(range(20))
+
+
 def _sets(docs, words):
     found = {}
     for r in docs.collect():
