@@ -1,8 +1,8 @@
 """Near-duplicate documents by SuperMinHash signatures, banding and verification.
 
-1. Every document becomes the set of its word shingles. Documents with equal sets
-   form one class from the start and are represented by their smallest doc_id, so
-   thousands of copies cost as much as one document.
+1. Every document becomes the set of its word shingles. Equal sets are one node from
+   the start, so thousands of copies cost as much as one document. Nodes are numbered in
+   the order of their smallest doc_ids; a doc_id with several texts has several nodes.
 2. SuperMinHash draws for every shingle a random permutation of the signature's
    slots together with increasing ranks. The ranks of a shingle differ between
    slots, which makes signatures less noisy than independent minima, and a set is
@@ -88,7 +88,10 @@ def _blocks(sets: list[np.ndarray]) -> Iterator[slice]:
 
 def document_signatures(docs: DataFrame, words: int, bands: int = BANDS,
                         band_rows: int = BAND_ROWS) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its bands."""
+    """doc_id, n_shingles, a 128-bit fingerprint of the shingle set, and its bands.
+
+    ``version`` tells the texts of one doc_id apart.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text").to_pylist(), words))
@@ -104,29 +107,31 @@ def document_signatures(docs: DataFrame, words: int, bands: int = BANDS,
                 for i, row in zip(full[block], key.view(np.int64).tolist(), strict=True):
                     keys[i] = row
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
+                batch.column("doc_id"), batch.column("version"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "fingerprint", "bands"])
+                ["doc_id", "version", "n_shingles", "fingerprint", "bands"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(
-        sign, "doc_id long, n_shingles long, fingerprint binary, bands array<long>")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"),
+                       F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(sign, "doc_id long, version long, n_shingles long, "
+                                 "fingerprint binary, bands array<long>")
 
 
 def _shingle_table(docs: DataFrame, words: int) -> DataFrame:
-    """node and the shingles of its text."""
+    """doc_id, and the fingerprint and shingles of its text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in
-                    shingle_sets(batch.column("text").to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), pa.array(sets, pa.list_(pa.int64()))],
-                ["node", "shingles"])
+            sets = list(shingle_sets(batch.column("text").to_pylist(), words))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"),
+                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "fingerprint", "shingles"])
 
-    return docs.select("node", F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(cut, "node long, shingles array<long>")
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")) \
+        .mapInArrow(cut, "doc_id long, fingerprint binary, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,41 +176,29 @@ def _rare_pairs(open_sets: DataFrame, percent: int) -> DataFrame:
         .select(F.col("node").alias("a"), "b").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group the documents of ``docs`` (doc_id, text) by near-duplicate links.
-
-    Two documents are linked when their sets of ``words``-word shingles have a
-    Jaccard similarity of ``percent``/100 or more. Returns doc_id, n_shingles,
-    component_id (the smallest doc_id reachable over links, itself included) and
-    kept (doc_id = component_id), one row for each input row.
+def _linked_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, ...]:
+    """The signatures of ``docs``, the nodes of their sets, and the nodes' groups.
 
-    NULL and wordless texts have an empty set and no links. Rows that repeat a
-    doc_id count as one node if their texts have equal sets; with different sets,
-    the doc_id joins the groups of all its texts. A NULL doc_id gets its row, with a
-    NULL component, and links nothing. Other columns are ignored.
+    Nodes have node, fingerprint and first_id, the smallest doc_id with that set. Groups
+    have node and root, the group's smallest node, whose first_id is the smallest too.
     """
     signed = stored(document_signatures(docs, words), "signatures")
-    known = signed.where("doc_id is not null")
-    nonempty = known.where("n_shingles > 0")
-    classes = stored(nonempty.groupBy("fingerprint").agg(
-        F.min("doc_id").alias("root"), F.min_by("bands", "doc_id").alias("bands")), "classes")
-    members = nonempty.join(classes.select("fingerprint", "root"), "fingerprint")
-    # Equal sets are one class; a doc_id with several texts links their classes.
-    groups = stored(known.select("doc_id").distinct().join(
-        members.groupBy("doc_id").agg(F.min("root").alias("root")), "doc_id", "left")
-        .select(F.col("doc_id").alias("node"), F.coalesce("root", "doc_id").alias("root")),
-        "groups")
-    groups = merge_components(groups, members.select(
-        F.col("doc_id").alias("a"), F.col("root").alias("b")).where("a <> b"))
-
-    entries = classes.select(F.col("root").alias("node"), F.explode("bands").alias("bucket"))
+    nodes = stored(
+        signed.where("doc_id is not null and n_shingles > 0").groupBy("fingerprint").agg(
+            F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"))
+        .orderBy("first_id", "fingerprint")
+        .withColumn("node", F.monotonically_increasing_id()), "nodes")
+    groups = nodes.select("node", F.col("node").alias("root"))
+
+    entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     entries = stored(entries.join(shared.where("first <> last"), "bucket")
                      .select("bucket", "node", "first"), "buckets")
-    needed = entries.select("node").distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(needed, "node", "left_semi")
-    sets = stored(_shingle_table(texts, words).groupBy("node").agg(
-        F.max_by("shingles", F.size("shingles")).alias("shingles")), "sets")
+    needed = nodes.join(entries.select("node").distinct(), "node", "left_semi").select(
+        F.col("first_id").alias("doc_id"), "fingerprint", "node")
+    texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
+    sets = stored(_shingle_table(texts, words).join(needed, ["doc_id", "fingerprint"])
+                  .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
     pairs = entries.where("node <> first").select(
         F.col("first").alias("a"), F.col("node").alias("b")).distinct()
@@ -216,11 +209,36 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     still_open = current.join(mixed, "bucket").select("node", "root").distinct()
     pairs = _rare_pairs(sets.join(still_open, "node"), percent)
     groups = merge_components(groups, stored(_confirmed(pairs, sets, percent), "confirmed"))
+    return signed, nodes.drop("bands"), groups
 
-    found = groups.select(F.col("node").alias("doc_id"), F.col("root").alias("component_id"))
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group the documents of ``docs`` (doc_id, text) by near-duplicate links.
+
+    Two documents are linked when their sets of ``words``-word shingles have a
+    Jaccard similarity of ``percent``/100 or more. Returns doc_id, n_shingles,
+    component_id (the smallest doc_id reachable over links, itself included) and
+    kept (doc_id = component_id), one row for each input row.
+
+    NULL and wordless texts have an empty set and no links. A doc_id with several
+    texts joins the groups of all of them. A NULL doc_id gets its row, with a
+    NULL component, and links nothing. Other columns are ignored.
+    """
+    signed, nodes, groups = _linked_sets(docs, words, percent)
+    members = stored(signed.where("doc_id is not null and n_shingles > 0")
+                     .join(nodes.select("fingerprint", "node"), "fingerprint")
+                     .select("doc_id", "node").distinct(), "members")
+    first = members.groupBy("doc_id").agg(F.min("node").alias("first"))
+    groups = merge_components(groups, members.join(first, "doc_id").where("node <> first")
+                              .select(F.col("first").alias("a"), F.col("node").alias("b")))
+
+    components = groups.join(nodes.select(F.col("node").alias("root"), "first_id"), "root") \
+        .select(F.col("node").alias("first"), F.col("first_id").alias("component_id"))
+    found = first.join(components, "first").select("doc_id", "component_id")
+    component = F.coalesce("component_id", "doc_id")
     return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
-        "doc_id", "n_shingles", "component_id",
-        F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -118,6 +118,19 @@ def test_near_duplicate_groups_equal_all_pairs(spark, odd_documents):
         d: (len(sets[d]), root[d]) for d in sets}
 
 
+@pytest.fixture(scope="module")
+def shared_ids(spark):
+    """Made-up documents: doc_id 1 has two unlike texts, and each has a near copy."""
+    long, short = ([f"{c}{i}" for i in range(n)] for c, n in (("a", 200), ("b", 100)))
+    rows = [(1, long), (1, short), (2, [*long, "end"]), (3, [*short, "end"]), (1, long)]
+    return spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+
+
+def test_every_text_of_a_doc_id_links_its_near_copies(shared_ids):
+    rows = near_duplicates.near_duplicate_groups(shared_ids).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(1, 1)] * 3 + [(2, 1), (3, 1)]
+
+
 def test_signatures_estimate_similarity():
     random = np.random.default_rng(3)
     a = random.integers(0, 2**63, 600).astype(np.uint64)
