@@ -244,11 +244,22 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of every near-duplicate group, with all columns of ``docs``.
 
-    The group's smallest doc_id stays, with one row where it was repeated. Rows
-    without a doc_id stay.
+    Texts are judged, not doc_ids: of linked texts, one with the group's smallest doc_id
+    stays, in one row, and unlike texts under one doc_id all stay. Of the wordless texts
+    of a doc_id one stays. Rows without a doc_id stay.
     """
-    kept = near_duplicate_groups(docs, words, percent).where("kept and doc_id is not null") \
-        .select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.where(F.col("doc_id").isNotNull())
-    return named.join(kept, named["doc_id"] == kept["kept_id"], "left_semi") \
-        .dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    signed, nodes, groups = _linked_sets(docs, words, percent)
+    first = nodes.join(groups.where("node = root"), "node", "left_semi") \
+        .select(F.col("first_id").alias("doc_id"), "fingerprint")
+    known = signed.where("doc_id is not null").select(
+        "doc_id", "version", "n_shingles", "fingerprint")
+    # Texts that differ in case or white space only have equal sets.
+    kept = known.join(first, ["doc_id", "fingerprint"], "left_semi") \
+        .unionByName(known.where("n_shingles = 0")).groupBy("doc_id", "fingerprint") \
+        .agg(F.min("version").alias("version")) \
+        .select(F.col("doc_id").alias("_kept_id"), F.col("version").alias("_kept_version"))
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn("_version", F.xxhash64("text"))
+    return named.join(kept, (named["doc_id"] == kept["_kept_id"])
+                      & (named["_version"] == kept["_kept_version"]), "left_semi") \
+        .dropDuplicates(["doc_id", "_version"]).drop("_version") \
+        .unionByName(docs.where(F.col("doc_id").isNull()))

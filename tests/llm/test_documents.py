@@ -131,6 +131,11 @@ def test_every_text_of_a_doc_id_links_its_near_copies(shared_ids):
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(1, 1)] * 3 + [(2, 1), (3, 1)]
 
 
+def test_unlike_texts_of_a_doc_id_all_stay(shared_ids):
+    rows = near_duplicates.drop_near_duplicates(shared_ids).collect()
+    assert sorted((r.doc_id, r.text[:2]) for r in rows) == [(1, "a0"), (1, "b0")]
+
+
 def test_signatures_estimate_similarity():
     random = np.random.default_rng(3)
     a = random.integers(0, 2**63, 600).astype(np.uint64)
