@@ -23,11 +23,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.llm.repeats import spread_copies
 from casework.llm.storage import stored
+from casework.operators.sequence import rank_within_keys
 
 BLOCK_DOCUMENTS = 4000
 LANDING_DOCUMENTS = 12
@@ -158,6 +159,27 @@ def _draw_copies(rows: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, decided)
 
 
+def _word_count(text: Column) -> Column:
+    words = F.size(F.array_remove(F.split(text, "[ \\t\\n\\x0B\\f\\r]+"), ""))
+    return F.when(text.isNull(), 0).otherwise(words).cast("long")
+
+
+def _decide(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, source, size, copy and others) with source_size, target and copies.
+
+    ``copy`` numbers the rows of equal doc_id, source and size from 0.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    whole = F.floor(rate + _NEAR)
+    planned = rows.join(
+        targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))) \
+        .select(*rows.columns, "source_size", "target", whole.alias("whole"),
+                F.greatest(rate - whole, F.lit(0.0)).alias("chance"),
+                F.xxhash64("doc_id", "size", "copy").alias("place"))
+    return _draw_copies(planned).withColumn(
+        "copies", (F.col("whole") + F.col("chance")).cast("long"))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Decide how often each row of ``docs`` (doc_id, text, source) enters the mix.
 
@@ -169,34 +191,30 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3)) -> DataFram
     is decided for itself, repeated ones too. The result depends on the rows alone, not
     on their order. Other columns are ignored; an empty table gives an empty mix.
     """
-    words = F.size(F.array_remove(F.split("text", "[ \\t\\n\\x0B\\f\\r]+"), ""))
-    sizes = docs.select("doc_id", "source", F.when(F.col("text").isNull(), 0)
-                        .otherwise(words).cast("long").alias("size"))
+    sizes = docs.select("doc_id", "source", _word_count(F.col("text")).alias("size"))
     groups = stored(sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("copies")),
                     "sizes")
     targets = source_targets(groups.select("source", (F.col("size") * F.col("copies"))
                                            .alias("size")), weights)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    whole = F.floor(rate + _NEAR)
-    planned = spread_copies(groups).join(
-        targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))) \
-        .select("doc_id", "source", "size", "source_size", "target", whole.alias("whole"),
-                F.greatest(rate - whole, F.lit(0.0)).alias("chance"),
-                F.xxhash64("doc_id", "size", "copy").alias("place"))
-    copies = (F.col("whole") + F.col("chance")).cast("long")
-    return _draw_copies(planned).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"))
+    return _decide(spread_copies(groups), targets).select(
+        "doc_id", "source", "size", "source_size", "target", "copies",
+        (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def apply_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with all their columns.
 
-    Rows with equal doc_id and source share a decision.
+    Every row has the decision that ``mix_sources`` makes for it, also where rows share
+    a doc_id or have none.
     """
-    mixed = mix_sources(docs.select("doc_id", "text", "source"), weights)
-    taken = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")) \
-        .agg(F.max("copies").alias("copies")).where("copies > 0")
-    found = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])
-                      & docs["source"].eqNullSafe(taken["_source"]))
-    return spread_copies(found).select(*docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), row), "rows")
+    sizes = keyed.select("key", "row.doc_id", "row.source",
+                         _word_count(F.col("row.text")).alias("size"),
+                         F.xxhash64("row.text").alias("version"))
+    # Ordered by text first, so that the mix does not depend on the order of the rows.
+    numbered = stored(rank_within_keys(sizes, ["doc_id", "source", "size"], ["version", "key"],
+                                       "copy").drop("version"), "sizes")
+    taken = _decide(numbered, source_targets(numbered.select("source", "size"), weights)) \
+        .where("copies > 0").select("key", "copies")
+    return spread_copies(keyed.join(taken, "key")).select("row.*")

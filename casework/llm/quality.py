@@ -83,18 +83,19 @@ def _repeat_words(rows: DataFrame) -> DataFrame:
         .drop("hashes", "windows", "ordered", "starts")
 
 
-def document_features(docs: DataFrame) -> DataFrame:
+def document_features(docs: DataFrame, *carried: str) -> DataFrame:
     """Counts of each document's words, lines and repeats, and its two histograms.
 
     A NULL text has no words. Languages without a list of common words, and NULL,
-    share the profile ``other``, whose words are all uncommon.
+    share the profile ``other``, whose words are all uncommon. Columns named in
+    ``carried`` stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", text.alias("text"),
         F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang")).otherwise(OTHER)
         .alias("profile"),
-        F.xxhash64(text).alias("text_hash"), text_words(text).alias("words"))
+        F.xxhash64(text).alias("text_hash"), text_words(text).alias("words"), *carried)
     # A line holds a word when some character of it is no white space.
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
 
@@ -106,7 +107,7 @@ def document_features(docs: DataFrame) -> DataFrame:
     listed = {word for words in COMMON_WORDS.values() for word in words}
     common_only = F.filter("words", lambda w: w.isin(*sorted(listed)))
     counted = rows.withColumn("lines", lines).withColumn("common", common_only).select(
-        "doc_id", "profile", "text_hash", "words",
+        "doc_id", "profile", "text_hash", "words", *carried,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length("text").cast("long").alias("n_chars"),
@@ -160,7 +161,7 @@ def language_references(shares: DataFrame, n_classes: int, n_common: int) -> Dat
                         scaled("common").alias("common_reference"))
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, *carried: str) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text, lang).
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -170,12 +171,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     exceeds its limit. References are made from the distinct texts that pass the base
     rules; a language with none judges by those rules alone.
 
-    Repeated rows are judged each by itself; other columns are ignored; an empty
-    table gives an empty result.
+    Repeated rows are judged each by itself; of other columns, those named in
+    ``carried`` follow; an empty table gives an empty result.
     """
-    features = stored(document_features(docs).select(
+    features = stored(document_features(docs, *carried).select(
         "doc_id", "profile", "text_hash", "n_chars", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        "n_repeat_words", "base_failed",
+        "n_repeat_words", "base_failed", *carried,
         _shares(F.concat("class_counts",
                          F.array((F.col("n_chars") - F.col("word_chars")).cast("double"))),
                 F.col("n_chars").cast("double")).alias("class_shares"),
@@ -196,13 +197,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     return compared.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & ~divergent).alias("kept"),
-        "class_distance", "common_distance")
+        "class_distance", "common_distance", *carried)
 
 
 def keep_prose(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document passes every quality rule.
+    """The rows of ``docs`` whose text passes every quality rule.
 
-    Rows that share a doc_id stay or go together: one that passes keeps them.
+    Each row is judged by itself, also where rows share a doc_id or have none.
     """
-    kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return judge_quality(docs.select("doc_id", "text", "lang", row), "row") \
+        .where("kept").select("row.*")

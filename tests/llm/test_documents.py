@@ -177,6 +177,22 @@ def test_mix_decides_every_odd_row(odd_documents):
     assert all(r.taken == r.copies * r["size"] and 0 <= r.copies <= 3 for r in rows)
 
 
+def test_rows_without_doc_id_are_mixed_one_by_one(spark):
+    docs = spark.range(900).select(
+        F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
+        F.repeat(F.lit("w "), (F.xxhash64("id") % 50 + 60).cast("int")).alias("text"))
+    want = mixing.mix_sources(docs).groupBy("source").agg(F.sum("taken")).collect()
+    words = F.sum(F.length("text") / 2).cast("long")
+    assert sorted(mixing.apply_mix(docs).groupBy("source").agg(words).collect()) == sorted(want)
+
+
+def test_rows_without_doc_id_are_judged_one_by_one(spark):
+    prose = " ".join(f"the w{chr(97 + i)} of" for i in range(20))
+    docs = spark.createDataFrame([(None, prose, "en"), (None, "too short", "en")],
+                                 "doc_id long, text string, lang string")
+    assert [r.text for r in quality.keep_prose(docs).collect()] == [prose]
+
+
 @pytest.mark.parametrize("apply", [
     sharding.shard_documents, quality.judge_quality, near_duplicates.near_duplicate_groups,
     near_duplicates.drop_near_duplicates, mixing.mix_sources, mixing.apply_mix,
