@@ -51,6 +51,20 @@ def rank_within_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         "_pid", "_idx", "_first", "_off")
 
 
+def tied_ranks(df: DataFrame, keys: Sequence[str], order: Sequence[str], unique: Sequence[str],
+               rank_col: str) -> DataFrame:
+    """Add ``rank_col``: 1 plus the rows of the key that come before; equals share a rank.
+
+    ``unique`` tells rows with equal ``order`` apart, so that many of them spread too.
+    """
+    placed = rank_within_keys(df, keys, [*order, *unique])
+    tied = [*keys, *order]
+    first = placed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in tied]).agg(
+        (F.min("_rank") + 1).alias(rank_col))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in tied])
+    return placed.join(first, same).select(*df.columns, rank_col)
+
+
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     cols: Sequence[str], prev: bool = True, nxt: bool = True) -> DataFrame:
     """Add ``prev_<c>`` and/or ``next_<c>`` for each of ``cols`` (NULL at the ends)."""

@@ -23,6 +23,7 @@ from casework.functions.dates import monday_of, parse_datetime_ntz
 from casework.functions.numeric import round_ratio
 from casework.functions.text import clean_label, first_decimal, first_whole_number, id_list
 from casework.operators.ranking import best_per_group
+from casework.operators.sequence import tied_ranks
 from casework.sources.sinks import split_quarantine
 
 # Pizza names by pizza_id.
@@ -428,9 +429,14 @@ def runner_leaderboard(lines: DataFrame, trips: DataFrame) -> DataFrame:
                      F.col("delivered").cast("bigint"),
                      round_ratio("delivered", "trips", 1, 100, 4).alias("success_pct"),
                      round_ratio(F.col("km") * 60, "mins", 2, 1, 10).alias("avg_speed_kmh"))
-    w = Window.partitionBy("week_start").orderBy(
-        F.col("delivered").desc(), F.col("success_pct").desc(), F.col("avg_speed_kmh").desc_nulls_last())
-    return per.withColumn("week_rank", F.rank().over(w).cast("int"))
+    # Ascending order of these puts the best first and unknown speeds last.
+    scored = per.select("*", (-F.col("delivered")).alias("_delivered"),
+                        (-F.col("success_pct")).alias("_success"),
+                        F.col("avg_speed_kmh").isNull().alias("_unknown"),
+                        (-F.col("avg_speed_kmh")).alias("_speed"))
+    ranked = tied_ranks(scored, ["week_start"], ["_delivered", "_success", "_unknown", "_speed"],
+                        ["runner_id"], "week_rank")
+    return ranked.select(*per.columns, F.col("week_rank").cast("int"))
 
 
 def fulfilment_sla(lines: DataFrame, trips: DataFrame, pickup_minutes: int = 15,

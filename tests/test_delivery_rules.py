@@ -87,3 +87,17 @@ def test_ratings_validation_and_signups(spark):
     assert got == {1: (dt.date(2021, 1, 1), 1), 2: (dt.date(2021, 1, 8), 2)}
     weeks = {tuple(r) for r in A.signups_by_monday_week(runners).collect()}
     assert weeks == {(dt.date(2020, 12, 28), 1), (dt.date(2021, 1, 4), 1), (dt.date(2021, 1, 11), 1)}
+
+
+def test_leaderboard_shares_ranks_without_a_window_over_the_week(spark):
+    orders = lines(spark, [(i, 10, 1, None, None, T) for i in range(6)])
+    runs = trips(spark, [
+        (0, 1, "2020-01-01 18:10:00", "10km", "20", None),
+        (1, 2, "2020-01-01 18:10:00", "10km", "20", None),
+        (2, 3, "2020-01-01 18:10:00", "10km", None, None),
+        (3, 4, "2020-01-01 18:10:00", "5km", "20", None),
+        (4, 5, "2020-01-01 18:10:00", "5km", "20", None),
+        (5, 5, "2020-01-01 18:10:00", "5km", "20", None)])
+    board = A.runner_leaderboard(orders, runs)
+    assert {r.runner_id: r.week_rank for r in board.collect()} == {5: 1, 1: 2, 2: 2, 4: 4, 3: 5}
+    assert " rank(" not in board._jdf.queryExecution().toString()

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from casework.operators.sequence import first_in_runs, with_neighbours
+from casework.operators.sequence import first_in_runs, tied_ranks, with_neighbours
 
 
 def test_matches_window_functions_with_a_hot_key(spark):
@@ -21,3 +21,11 @@ def test_run_starts(spark):
                                "k int, d int, node int")
     starts = sorted((r.k, r.d) for r in first_in_runs(df, ["k"], ["d"], "node").collect())
     assert starts == [(1, 1), (1, 3), (1, 4), (2, 1)]
+
+
+def test_tied_ranks_equal_a_window_without_one_over_the_key(spark):
+    rows = [(1, i, i * i % 7 or None) for i in range(300)] + [(None, i, i // 2) for i in range(9)]
+    df = spark.createDataFrame(rows, "k int, id int, score int")
+    got = tied_ranks(df, ["k"], ["score"], ["id"], "r")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("k").orderBy("score")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
