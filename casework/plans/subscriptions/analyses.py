@@ -4,9 +4,8 @@ Each row starts a plan (0 trial, 1 basic monthly, 2 pro monthly, 3 pro annual,
 4 churn) that holds until the customer's next row. Rows are deduplicated, and
 a customer's rows are ordered by start date, then plan id.
 
-Per-customer order (previous/next plan) is a window partitioned by customer.
-A customer's change log is short, so those windows are small; totals over
-customers are ordinary aggregations. Month series are generated per customer
+Per-customer order (previous/next plan) comes from ranks of a range-partitioned
+sort (``operators.sequence``); totals over customers are ordinary aggregations. Month series are generated per customer
 interval with ``sequence`` rather than by joining to a calendar.
 """
 
@@ -217,7 +216,7 @@ def _first_billing_on_or_after(anchor: Column, day: Column) -> Column:
     return F.when(cand >= day, cand).otherwise(F.add_months(anchor, m + 1))
 
 
-def payment_schedule(subs: DataFrame, year: int = 2020, method: str = "auto") -> DataFrame:
+def payment_schedule(subs: DataFrame, year: int = 2020) -> DataFrame:
     """One numbered row per payment dated in ``year``.
 
     Monthly plans pay on ``add_months(start, i)``, counted from the plan's own
@@ -232,7 +231,7 @@ def payment_schedule(subs: DataFrame, year: int = 2020, method: str = "auto") ->
     rank-based neighbours, so a long customer history is not one task.
     """
     n = ordered_neighbours(distinct_changes(subs), ["customer_id"], ["start_date", "plan_id"],
-                           ["plan_id", "start_date"], method=method)
+                           ["plan_id", "start_date"])
     prev_plan, prev_start = F.col("prev_plan_id"), F.col("prev_start_date")
     next_plan, next_start = F.col("next_plan_id"), F.col("next_start_date")
     eff_start = F.when((F.col("plan_id") == ANNUAL) & (prev_plan == PRO),
@@ -263,7 +262,7 @@ def payment_schedule(subs: DataFrame, year: int = 2020, method: str = "auto") ->
               .otherwise(F.lit(0))).cast("decimal(5,2)")
     pays = pays.select("customer_id", "plan_id", plan_name(F.col("plan_id")).alias("plan_name"),
                        "payment_date", amount.alias("amount"))
-    numbered = rank_within_keys(pays, ["customer_id"], ["payment_date"], "_rank", method=method)
+    numbered = rank_within_keys(pays, ["customer_id"], ["payment_date"])
     return numbered.select("customer_id", "plan_id", "plan_name", "payment_date", "amount",
                            (F.col("_rank") + 1).cast("int").alias("payment_order"))
 
