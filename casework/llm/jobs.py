@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm import (
     byte_pairs,
+    collocations,
+    license_scan,
     mixing,
     near_duplicates,
     neighbours,
@@ -37,6 +39,10 @@ SITE_RULES = (
 )
 DOCUMENT_END = 2
 
+# Notices that are reported apart from the others, and their licences.
+MAIN_NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2",
+                "cc by nc": "cc-by-nc"}
+
 
 def vocabulary_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -101,3 +107,25 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when passages that occur earlier are cut."""
     return repeated_passages.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, and how far the strictest restricts reuse."""
+    found = license_scan.find_notices(read_table(spark, data_dir, "documents"),
+                                      {**license_scan.PHRASES, **MAIN_NOTICES})
+    main = F.filter("notices", lambda n: n["phrase"].isin(*MAIN_NOTICES))
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.flatten(
+            F.transform(notices, lambda n: n["labels"])))), ",")
+
+    return found.withColumn("main", main).select(
+        "doc_id", "n_words", F.size("main").cast("long").alias("n_base"),
+        F.array_min("main.word").alias("first_word"), F.array_max("main.word").alias("last_word"),
+        labels(F.col("main")).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.restriction"), F.lit(0.0)).alias("score"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
