@@ -15,6 +15,7 @@ from casework.plans.reference import DOMAINS
 STREAMING = {
     "stream_page_activity": ("casework.streaming.page_activity", "stream_page_activity"),
     "current_plan_upsert": ("casework.streaming.plan_upsert", "current_plan_upsert"),
+    "stream_account_balances": ("casework.streaming.account_balances", "stream_account_balances"),
 }
 
 DESCRIPTIONS = {
@@ -139,6 +140,16 @@ DESCRIPTIONS = {
     "retail_monthly_report": "One month's report as a long table of labelled metrics.",
     "flatten_product_tree": "Product details flattened from the category-segment-style tree.",
     "ingest_basket_lines": "Validated, priced basket lines by date, with a quarantine.",
+    "cart_recovery_list": "Products that known users left in a cart and have not bought since.",
+    "visitor_reach_by_period": "Approximate distinct cookies per day, week and month from stored daily summaries.",
+    "peak_delivery_load": "Per hour: deliveries and runners under way, and the most at one moment.",
+    "node_balance_exposure": "Customers and balances on each region's nodes at every month end.",
+    "stream_account_balances": "Streaming balance, transactions and latest date per customer.",
+    "ingest_plan_periods": "Validated history of plans held, one dated period each, with a quarantine.",
+    "weekly_sales_outliers": "Weeks whose sales lie over two standard deviations from the eight weeks before.",
+    "basket_pair_affinity": "Support, confidence and lift of products bought together.",
+    "sales_by_product_tree": "Units and net revenue of every product tree node with all below it.",
+    "publish_daily_product_sales": "Daily sales per product as a versioned table.",
 }
 
 

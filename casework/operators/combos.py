@@ -56,3 +56,31 @@ def top_triple(lines: DataFrame, basket: str, item: str, seed_items: int = 12) -
     pruned = items.join(frequent, item, "left_semi")
     counts = count_triples(pruned, basket, item)
     return counts.orderBy(F.col("baskets").desc(), "i1", "i2", "i3").limit(1)
+
+
+PAIR_BLOCK = 256
+
+
+def count_pairs(items: DataFrame, basket: str, item: str, block: int = PAIR_BLOCK) -> DataFrame:
+    """Number of baskets with each pair of items: ``i1 < i2`` and ``baskets``.
+
+    ``items`` holds each basket's distinct items. A basket of more than ``block`` items is
+    dealt into blocks by a hash of the item, and every two blocks meet in a group of their
+    own; so no task has to hold a large basket or to make all of its pairs.
+    """
+    sizes = items.groupBy(F.col(basket).alias("_b")).agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > block)
+    blocks = F.coalesce(F.ceil(F.col("_n") / block), F.lit(1)).cast("int")
+    dealt = items.join(sizes, F.col(basket) == F.col("_b"), "left").select(
+        basket, item, blocks.alias("_k"),
+        F.pmod(F.xxhash64(item), blocks).cast("int").alias("_own"))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
+    met = dealt.groupBy(basket, F.least("_own", "_other").alias("_low"),
+                        F.greatest("_own", "_other").alias("_high")).agg(
+        F.collect_list(F.when(F.col("_own") <= F.col("_other"), F.col(item))).alias("_left"),
+        F.collect_list(F.when(F.col("_own") >= F.col("_other"), F.col(item))).alias("_right"))
+    pairs = met.select("_low", "_high", "_right", F.explode("_left").alias("_a")).select(
+        "_low", "_high", "_a", F.explode("_right").alias("_b")) \
+        .where((F.col("_low") < F.col("_high")) | (F.col("_a") < F.col("_b")))
+    return pairs.groupBy(F.least("_a", "_b").alias("i1"), F.greatest("_a", "_b").alias("i2")).agg(
+        F.count(F.lit(1)).alias("baskets"))

@@ -69,3 +69,28 @@ def nearest_ancestors(nodes: DataFrame, leaves: Column, id_col: str, parent_col:
         cols.append(F.col(f"`{lv}`.anc_id").alias(f"{lv.lower()}_id"))
         cols.append(F.col(f"`{lv}`.anc_label").alias(f"{lv.lower()}_label"))
     return out.select(*cols)
+
+
+def ancestors(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """Every node with itself and all nodes above it: ``node`` and ``ancestor``.
+
+    Each step doubles the reach: a node's ancestors are those known so far, and those of
+    the node that its pointer has come to; then the pointer jumps to where that node's
+    pointer stands. A tree of depth d so takes about log2(d) joins. A parent that is no
+    node ends the way. In a circle every node is an ancestor of every other, once.
+    """
+    shared_dir(nodes.sparkSession)
+    known = nodes.select(F.col(id_col).alias("node"))
+    above = known.withColumnRenamed("node", "to")
+    pointers = nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("to")) \
+        .join(above, "to").select("node", "to").checkpoint()
+    reached = known.select("node", F.col("node").alias("ancestor"))
+    reach, longest = 1, nodes.count()
+    while reach <= longest and not pointers.isEmpty():
+        further = pointers.join(reached.withColumnRenamed("node", "to"), "to").select(
+            "node", "ancestor")
+        reached = reached.union(further).distinct().checkpoint()
+        pointers = pointers.join(pointers.select(F.col("node").alias("to"), F.col("to").alias("next")),
+                                 "to").select("node", F.col("next").alias("to")).checkpoint()
+        reach *= 2
+    return reached

@@ -13,7 +13,7 @@ holds about a tenth of all rows in long, view-only visits. Hence:
   map-side partial aggregation, never windows over a whole visit;
 * joins against the visit-level purchase flag use only cart-add events, which
   the crawler does not produce;
-* pages and campaigns are small fixed dimensions, broadcast after a size check.
+* pages and campaigns are small fixed dimensions; joins to them are left to the planner.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casework.functions.dates import monday_of
 from casework.functions.numeric import round_ratio
 from casework.operators.intervals import expand_days, expand_int_range, resolve_calendar
 from casework.operators.ranking import best_per_group, top_n
@@ -42,7 +43,7 @@ def distinct_events(events: DataFrame, types: list[int] | None = None) -> DataFr
 
 
 def product_pages(pages: DataFrame) -> DataFrame:
-    """Pages showing a product, broadcast when small."""
+    """Pages showing a product."""
     return (pages.where(F.col("product_id").isNotNull()).select(
             "page_id", "product_id", F.col("page_name").alias("product_name"),
             "product_category"))
@@ -424,3 +425,43 @@ def best_view_to_purchase_as_written(events: DataFrame, pages: DataFrame) -> Dat
     return best.select("product_id", F.col("view_visits").cast("bigint"),
                        F.col("purchase_visits").cast("bigint"),
                        round_ratio("purchase_visits", "view_visits", 2, 100, 7).alias("pct"))
+
+
+def cart_recovery(events: DataFrame, visitors: DataFrame, pages: DataFrame) -> DataFrame:
+    """Products that known users left in a cart and have not bought from one since.
+
+    The last bought cart add of every user and product is an aggregate, joined back to the
+    adds that were left; no task has to order a user's events.
+    """
+    users = visitors.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
+    products = pages.where(F.col("product_id").isNotNull())
+    names = products.groupBy("product_id").agg(F.min_by("page_name", "page_id").alias("product_name"))
+    adds = _cart_adds_with_purchase(events).join(products.select("page_id", "product_id"), "page_id") \
+        .join(users, "cookie_id").select("user_id", "product_id", "event_time", "purchased")
+    bought = adds.where("purchased").groupBy("user_id", "product_id").agg(
+        F.max("event_time").alias("bought_at"))
+    left = adds.where(~F.col("purchased")).join(bought, ["user_id", "product_id"], "left") \
+        .where(F.col("bought_at").isNull() | (F.col("event_time") > F.col("bought_at")))
+    return left.groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("times_left"), F.max("event_time").alias("last_left_at")) \
+        .join(names, "product_id").select("user_id", "product_id", "product_name", "times_left",
+                                          "last_left_at")
+
+
+def daily_cookie_sketches(events: DataFrame, precision: int = 14) -> DataFrame:
+    """One mergeable sketch of the distinct cookies of every day.
+
+    ``precision`` is the binary logarithm of the sketch's size; at 14 an estimate is off by
+    about 0.8 percent.
+    """
+    return events.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.hll_sketch_agg("cookie_id", F.lit(precision)).alias("cookies"))
+
+
+def reach_by_period(sketches: DataFrame) -> DataFrame:
+    """Distinct cookies per day, week and month, from the daily sketches alone."""
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+                        for name, start in (("day", F.col("day")), ("week", monday_of("day")),
+                                            ("month", F.trunc("day", "month")))])
+    return sketches.select("cookies", F.inline(periods)).groupBy("period", "period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("cookies")).cast("double").alias("cookies"))

@@ -131,3 +131,15 @@ def most_abandoned_product_as_written(spark, data_dir):
 
 def best_view_to_purchase_as_written(spark, data_dir):
     return A.best_view_to_purchase_as_written(*_t(spark, data_dir, "web_events", "site_pages"))
+
+
+def cart_recovery_list(spark, data_dir):
+    return A.cart_recovery(*_t(spark, data_dir, "web_events", "web_visitors", "site_pages"))
+
+
+def visitor_reach_by_period(spark, data_dir, out_dir: str | None = None):
+    """Store one summary of the cookies per day; return days, weeks and months from them."""
+    days = publish(spark, "daily_cookie_sketches",
+                   A.daily_cookie_sketches(*_t(spark, data_dir, "web_events")),
+                   out_dir=out_dir, source=data_dir)
+    return A.reach_by_period(days)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.functions.dates import monday_of, parse_datetime_ntz
+from casework.functions.dates import hour_start_ntz, monday_of, parse_datetime_ntz
 from casework.functions.numeric import round_ratio
 from casework.functions.text import clean_label, first_decimal, first_whole_number, id_list
 from casework.operators.ranking import best_per_group
@@ -460,3 +460,32 @@ def fulfilment_sla(lines: DataFrame, trips: DataFrame, pickup_minutes: int = 15,
                       round_ratio("pickup_ok", "orders", 1, 100, 4).alias("pickup_sla_pct"),
                       F.col("timed").cast("bigint").alias("timed_orders"),
                       round_ratio("delivery_ok", "timed", 1, 100, 4).alias("delivery_sla_pct"))
+
+
+def peak_load(trips: DataFrame) -> DataFrame:
+    """Per clock hour: deliveries and runners under way, and the most at one moment.
+
+    A delivery runs from its pickup until its duration has passed, the end excluded, and
+    counts in every hour it touches. Within an hour, starts and ends are summed per second
+    before their running total is taken, so an hour is never more than 3,601 rows however
+    many deliveries it has. Deliveries from the hour before start with the hour.
+    """
+    end = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration_min"))
+    runs = delivered_orders(trips).where(
+        F.col("pickup_time").isNotNull() & (F.col("duration_min") > 0)).select(
+        "runner_id", "pickup_time", end.alias("end"))
+    last_moment = F.col("end") - F.expr("INTERVAL 1 SECOND")
+    hours = runs.withColumn("hour_start", F.explode(F.sequence(
+        hour_start_ntz("pickup_time"), hour_start_ntz(last_moment), F.expr("INTERVAL 1 HOUR"))))
+    totals = hours.groupBy("hour_start").agg(F.count(F.lit(1)).alias("deliveries"),
+                                             F.count_distinct("runner_id").alias("runners"))
+    next_hour = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
+    changes = F.array(
+        F.struct(F.greatest("pickup_time", "hour_start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least("end", next_hour).alias("at"), F.lit(-1).alias("change")))
+    moments = hours.select("hour_start", F.inline(changes)).groupBy("hour_start", "at").agg(
+        F.sum("change").alias("change"))
+    so_far = Window.partitionBy("hour_start").orderBy("at")
+    peaks = moments.withColumn("under_way", F.sum("change").over(so_far)).groupBy(
+        "hour_start").agg(F.max("under_way").alias("peak"))
+    return totals.join(peaks, "hour_start").select("hour_start", "deliveries", "runners", "peak")

@@ -158,3 +158,7 @@ def delivery_ratings(spark, data_dir, out_dir: str | None = None):
                                    read_table(spark, data_dir, "runner_trips"))
     return publish(spark, "delivery_ratings", good, quarantine=bad, out_dir=out_dir,
                    source=data_dir)
+
+
+def peak_delivery_load(spark, data_dir):
+    return A.peak_load(_trips(spark, data_dir))

@@ -371,3 +371,30 @@ def node_load_by_month(stays: DataFrame) -> DataFrame:
         (F.col("month_end") >= F.col("start_date")) & (F.col("month_end") <= F.col("_until")))
     return covered.groupBy("region_id", "node_id", "month_end").agg(
         F.count_distinct("customer_id").cast("bigint").alias("customers"))
+
+
+def node_exposure(txns: DataFrame, stays: DataFrame) -> DataFrame:
+    """Money on each node at every month end: customers, their balances, and the positive ones.
+
+    A customer is on the node of the latest stay that covers the month end, then the
+    smallest region and node. Stays are written out as the month ends they cover, up to the
+    ledger's last, so they meet the balances by an equal customer and month end. Customers
+    without a stay are in a group whose region and node are NULL.
+    """
+    balances = monthly_closing_balances(txns)
+    last = F.least(F.trunc("end_date", "month"), F.trunc("ledger_end", "month"))
+    months = month_range(F.greatest(F.trunc("start_date", "month"), F.col("ledger_first_month")), last)
+    covered = stays.crossJoin(F.broadcast(ledger_end(txns))).select(
+        "customer_id", "region_id", "node_id", "start_date", "end_date",
+        F.explode(F.coalesce(months, F.array().cast("array<date>"))).alias("m")) \
+        .withColumn("month_end", F.last_day("m")) \
+        .where(F.col("month_end").between(F.col("start_date"), F.col("end_date")))
+    age = F.datediff(F.lit(OPEN_END).cast("date"), "start_date")
+    node = covered.groupBy("customer_id", "month_end").agg(
+        F.min(F.struct(age.alias("age"), "region_id", "node_id")).alias("stay"))
+    balance = F.col("closing_balance")
+    return balances.join(node, ["customer_id", "month_end"], "left").groupBy(
+        "month_end", F.col("stay.region_id").alias("region_id"),
+        F.col("stay.node_id").alias("node_id")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(balance).alias("balance"),
+        F.sum(F.greatest(balance, F.lit(0))).alias("held"))

@@ -99,3 +99,7 @@ def negative_balance_days(spark, data_dir):
 
 def node_load_by_month(spark, data_dir):
     return A.node_load_by_month(_stays(spark, data_dir))
+
+
+def node_balance_exposure(spark, data_dir):
+    return A.node_exposure(_txns(spark, data_dir), _stays(spark, data_dir))

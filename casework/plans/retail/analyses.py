@@ -6,7 +6,7 @@ Line amounts are exact decimals: ``gross = qty * price``,
 told from a second scan of the same product.
 
 Product attributes come from a parent-child tree (Category > Segment > Style);
-the flattened tree is a small dimension, broadcast after a size check. Basket
+the flattened tree is a small dimension. Basket
 facts are aggregated before any join to the dimension wherever the grouping
 allows it, so the join sees one row per product rather than one per line.
 """
@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.numeric import round_half_up, round_ratio
-from casework.operators.combos import top_triple
-from casework.operators.hierarchy import nearest_ancestors
+from casework.operators.combos import count_pairs, top_triple
+from casework.operators.hierarchy import ancestors, nearest_ancestors
 from casework.operators.quantiles import exact_percentiles
 from casework.operators.ranking import best_per_group, top_n
 from casework.operators.shares import share_of_group, share_of_total
 from casework.sources.sinks import split_quarantine
 
-# Bound on product-detail rows that may be broadcast.
-
 
 def priced_lines(lines: DataFrame) -> DataFrame:
     """Add exact ``gross``, ``discount_amount`` and ``net`` to basket lines."""
@@ -54,7 +52,7 @@ def flatten_product_tree(tree: DataFrame) -> DataFrame:
 
 
 def product_lookup(tree: DataFrame) -> DataFrame:
-    """Product details keyed by product code (one row per code), broadcast if small."""
+    """Product details keyed by product code, one row per code."""
     details = flatten_product_tree(tree).where(F.col("product_id").isNotNull())
     one = best_per_group(details, ["product_id"], [F.col("style_id")],
                          ["product_name", "segment_id", "segment_name", "category_id",
@@ -267,3 +265,47 @@ def member_line_split(lines: DataFrame) -> DataFrame:
     """Share of basket lines by member flag, one decimal."""
     per = lines.groupBy("member").agg(F.count("prod_id").cast("bigint").alias("lines"))
     return share_of_total(per, "lines", "pct", 1, 4).select("member", "lines", "pct")
+
+
+def pair_affinity(lines: DataFrame) -> DataFrame:
+    """Support, confidence in both directions and lift of products that share a basket."""
+    items = lines.select("txn_id", "prod_id").distinct()
+    pairs = count_pairs(items, "txn_id", "prod_id")
+    alone = items.groupBy("prod_id").agg(F.count(F.lit(1)).alias("n"))
+    baskets = items.agg(F.count_distinct("txn_id").alias("all"))
+    both = pairs.join(alone.select(F.col("prod_id").alias("i1"), F.col("n").alias("n1")), "i1") \
+        .join(alone.select(F.col("prod_id").alias("i2"), F.col("n").alias("n2")), "i2") \
+        .crossJoin(F.broadcast(baskets))
+    together = F.col("baskets")
+    return both.select(
+        F.col("i1").alias("product_1"), F.col("i2").alias("product_2"),
+        together.alias("transactions"), (together / F.col("all")).alias("support"),
+        (together / F.col("n1")).alias("confidence_1_to_2"),
+        (together / F.col("n2")).alias("confidence_2_to_1"),
+        ((together / F.col("n1")) / (F.col("n2") / F.col("all"))).alias("lift"))
+
+
+def tree_sales(lines: DataFrame, tree: DataFrame) -> DataFrame:
+    """Units and net revenue of every tree node, with everything below it.
+
+    Lines are summed per product first; a product's sums then go to its node and to all of
+    the node's ancestors.
+    """
+    nodes = tree.where(F.col("product_id").isNotNull()).groupBy(
+        F.col("product_id").alias("prod_id")).agg(F.min("id").alias("node"))
+    sold = priced_lines(lines).groupBy("prod_id").agg(F.sum("qty").alias("units"),
+                                                      F.sum("net").alias("net"))
+    below = sold.join(nodes, "prod_id").join(ancestors(tree, "id", "parent_id"), "node").groupBy(
+        F.col("ancestor").alias("id")).agg(F.sum("units").alias("units"), F.sum("net").alias("net"))
+    return tree.join(below, "id", "left").select(
+        "id", "parent_id", "level_name", "level_text",
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(round_half_up("net", 2, 22), F.lit(0).cast("decimal(22,2)"))
+        .alias("net_revenue"))
+
+
+def daily_product_sales(lines: DataFrame) -> DataFrame:
+    """Transactions, units, gross and net per day and product, over validated lines."""
+    return lines.groupBy("txn_date", "prod_id").agg(
+        F.count_distinct("txn_id").alias("transactions"), F.sum("qty").alias("units"),
+        F.sum("gross").alias("gross"), F.sum("net").alias("net"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.plans.jobrun import publish
 from casework.plans.retail import analyses as A
+from casework.plans.versions import publish_version, read_current
+from casework.session import output_path, source_key
 from casework.sources.tables import read_table
 
 
@@ -101,3 +103,20 @@ def average_discount_as_written(spark, data_dir):
 
 def member_split_as_written(spark, data_dir):
     return A.member_line_split(_lines(spark, data_dir))
+
+
+def basket_pair_affinity(spark, data_dir):
+    return A.pair_affinity(_lines(spark, data_dir))
+
+
+def sales_by_product_tree(spark, data_dir):
+    return A.tree_sales(_lines(spark, data_dir), _tree(spark, data_dir))
+
+
+def publish_daily_product_sales(spark, data_dir, out_dir: str | None = None):
+    """Publish daily sales per product as a new version; return what readers then get."""
+    good, _ = A.validate_lines(_lines(spark, data_dir), _tree(spark, data_dir))
+    table = A.daily_product_sales(good)
+    base = out_dir or output_path(spark, "daily_product_sales", source_key(data_dir))
+    publish_version(table, base)
+    return read_current(spark, base).select(*table.columns)

@@ -20,6 +20,7 @@ from casework.operators.sequence import with_neighbours as ordered_neighbours
 from casework.operators.spine import month_range
 from casework.operators.strings import ordered_join
 from casework.operators.shares import share_of_total
+from casework.sources.sinks import split_quarantine
 
 TRIAL, BASIC, PRO, ANNUAL, CHURN = 0, 1, 2, 3, 4
 # Plan names by plan_id.
@@ -331,3 +332,28 @@ def cohort_retention(subs: DataFrame, horizons=(1, 3, 6)) -> DataFrame:
     return per.select("cohort_month", F.col("months_after").cast("int"),
                       F.col("customers").cast("bigint"), F.col("paying").cast("bigint"),
                       round_ratio("paying", "customers", 2, 100, 5).alias("pct"))
+
+
+# --- plan history ----------------------------------------------------------------
+
+def validate_changes(subs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good plan changes, quarantined rows with a reason)."""
+    return split_quarantine(subs, [
+        ("missing_customer_id", F.col("customer_id").isNull()),
+        ("missing_plan_id", F.col("plan_id").isNull()),
+        ("missing_start_date", F.col("start_date").isNull()),
+        ("unknown_plan", ~F.col("plan_id").isin(*PLAN_NAMES)),
+    ])
+
+
+def plan_periods(changes: DataFrame) -> DataFrame:
+    """One dated period per plan held, without overlaps or gaps.
+
+    Of several plans that start on one day the highest plan_id counts. A period lasts until
+    the day before the next one; the latest is open and marked as current.
+    """
+    starts = changes.groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+    n = ordered_neighbours(starts, ["customer_id"], ["start_date"], ["start_date"], prev=False)
+    return n.select("customer_id", "plan_id", F.col("start_date").alias("valid_from"),
+                    F.date_sub("next_start_date", 1).alias("valid_to"),
+                    F.col("next_start_date").isNull().alias("is_current"))

@@ -83,3 +83,10 @@ def downgrades_as_written(spark, data_dir):
 
 def customer_cohort_retention(spark, data_dir):
     return A.cohort_retention(_subs(spark, data_dir))
+
+
+def ingest_plan_periods(spark, data_dir, out_dir: str | None = None):
+    """Validate plan changes; publish the history of plans held, with a quarantine."""
+    good, bad = A.validate_changes(_subs(spark, data_dir))
+    return publish(spark, "ingest_plan_periods", A.plan_periods(good), quarantine=bad,
+                   out_dir=out_dir, source=data_dir)

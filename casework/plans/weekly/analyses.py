@@ -201,3 +201,31 @@ def average_yearly_sales_by_platform(clean: DataFrame) -> DataFrame:
     per = clean.groupBy("calendar_year", "platform").agg(F.sum("sales").alias("s"))
     t = per.groupBy("platform").agg(F.sum("s").alias("s"), F.count(F.lit(1)).alias("n"))
     return t.select("platform", round_ratio("s", "n", 0, 1).cast("bigint").alias("avg_sales"))
+
+
+def sales_outliers(clean: DataFrame, days: int = 56, deviations: int = 2) -> DataFrame:
+    """Weeks whose sales lie more than ``deviations`` standard deviations from the mean before.
+
+    The baseline of a region and platform's week is its weeks of the ``days`` days before;
+    absent weeks are no part of it, and with fewer than two a week is not judged. Means and
+    deviations are compared through whole-number sums, so a week exactly on the limit is
+    never reported by a rounding error.
+    """
+    weeks = clean.groupBy("region", "platform", "week_date").agg(F.sum("sales").alias("sales"))
+    before = Window.partitionBy("region", "platform").orderBy(
+        F.datediff("week_date", F.lit("1970-01-01").cast("date"))).rangeBetween(-days, -1)
+    s = F.col("sales").cast("decimal(18,0)")
+    judged = weeks.select("*", F.count(F.lit(1)).over(before).cast("int").alias("baseline_weeks"),
+                          F.sum(s).over(before).cast("decimal(18,0)").alias("_sum"),
+                          F.sum(s * s).over(before).cast("decimal(36,0)").alias("_squares")) \
+        .where(F.col("baseline_weeks") > 1)
+    n = F.col("baseline_weeks").cast("decimal(5,0)")
+    # n times the distance from the mean, and n squared times the summed squares around it.
+    distance = (n * s - F.col("_sum")).cast("decimal(18,0)")
+    spread = (n * F.col("_squares") - F.col("_sum") * F.col("_sum")).cast("decimal(38,0)")
+    far = distance * distance * (n - 1) > F.lit(deviations ** 2).cast("decimal(5,0)") * n * spread
+    return judged.where(far).select(
+        "region", "platform", "week_date", "sales", "baseline_weeks",
+        (F.col("_sum").cast("double") / F.col("baseline_weeks")).alias("baseline_mean"),
+        F.sqrt(spread.cast("double") / (F.col("baseline_weeks") * (F.col("baseline_weeks") - 1)))
+        .alias("baseline_stddev"))

@@ -72,3 +72,7 @@ def average_transaction_size_as_written(spark, data_dir):
 def clean_weekly_sales_as_written(spark, data_dir):
     """The clean weekly feed with ISO weeks and whole-number average transactions."""
     return A.clean_weekly_sales_as_written(read_table(spark, data_dir, "mart_weekly"))
+
+
+def weekly_sales_outliers(spark, data_dir):
+    return A.sales_outliers(_clean(spark, data_dir))

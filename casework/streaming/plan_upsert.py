@@ -3,29 +3,24 @@
 Streaming state does the idempotency: ``dropDuplicates`` on
 (customer_id, plan_id, start_date) ignores repeated rows and re-sent batches,
 and a per-customer streaming aggregate keeps the latest plan, the first start
-and the number of distinct changes. In update mode each micro-batch emits only
-the customers that changed; they are appended with the batch id to a change
-log partitioned by a hash bucket of customer_id. The table keyed by customer is
-the latest logged row per customer (highest batch id), so a lookup of one
-customer reads one bucket. Nothing is overwritten or removed; a replayed batch
-appends identical rows under the same batch id.
+and the number of distinct changes. The rows of changed customers go into a
+table with one row a customer (``streaming.keyed_table``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from casework.session import output_path, shared_dir, source_key
+from casework.plans.versions import read_current
+from casework.session import output_path, source_key
 from casework.sources.tables import SCHEMAS
+from casework.streaming.keyed_table import compact, start_keyed_stream
 
 # Part of the output folder name: bump it whenever the streaming state schema
 # changes, so a new definition never resumes an old checkpoint.
-STATE_VERSION = 2
-
-COLUMNS = ["customer_id", "current_plan_id", "current_start", "first_start", "changes"]
-TABLE_SCHEMA = ("customer_id bigint, current_plan_id int, current_start date, first_start date, "
-                "changes bigint, batch_id bigint, bucket int")
+STATE_VERSION = 3
 
 
 def current_plans(changes: DataFrame) -> DataFrame:
@@ -39,43 +34,26 @@ def current_plans(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("changes"))
 
 
-def _append_to(table: str, buckets: int):
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(buckets)).cast("int"))
-         .write.mode("append").partitionBy("bucket").parquet(table))
-    return append
-
-
 def start_plan_upsert(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      buckets: int = 64, max_files_per_trigger: int | None = None,
-                      available_now: bool = True):
-    shared_dir(spark)
-    # Create the table once, empty, so every merge can read it.
-    spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("bucket").parquet(table)
+                      max_files_per_trigger: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(SCHEMAS["plan_changes"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    result = current_plans(reader.parquet(source))
-    writer = (result.writeStream.outputMode("update").foreachBatch(_append_to(table, buckets))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    return start_keyed_stream(current_plans(reader.parquet(source)), "customer_id", table,
+                              checkpoint, available_now)
 
 
-def read_current_plans(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: the latest logged row of every customer."""
-    log = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    row = F.struct(*COLUMNS[1:])
-    latest = log.groupBy("customer_id").agg(F.max_by(row, "batch_id").alias("_r"))
-    return latest.select("customer_id", *[F.col(f"_r.{c}").alias(c) for c in COLUMNS[1:]])
+def compact_plans(spark: SparkSession, table: str) -> None:
+    """Fold all changes so far into the stored table."""
+    schema = current_plans(spark.createDataFrame([], SCHEMAS["plan_changes"])).schema
+    compact(spark, table, schema, "customer_id")
 
 
 def current_plan_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every stored plan-change file into the table; return the table."""
     base = out_dir or output_path(spark, f"current_plan_upsert-v{STATE_VERSION}", source_key(data_dir))
     source = f"{data_dir.rstrip('/')}/plan_changes.parque[t]"
-    query = start_plan_upsert(spark, source, f"{base}/table", f"{base}/checkpoint")
-    query.awaitTermination()
-    return read_current_plans(spark, f"{base}/table")
+    start_plan_upsert(spark, source, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    compact_plans(spark, f"{base}/table")
+    return read_current(spark, f"{base}/table")

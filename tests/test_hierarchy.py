@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from casework.operators.hierarchy import nearest_ancestors
+from casework.operators.hierarchy import ancestors, nearest_ancestors
 
 
 def _ancestors(nodes):
@@ -23,3 +23,23 @@ def test_a_cycle_is_an_error(spark):
                                   "id long, parent_id long, level string, name string")
     with pytest.raises(ValueError, match="cycle"):
         _ancestors(nodes)
+
+
+def test_all_ancestors_of_a_deep_tree(spark, monkeypatch):
+    rows = [(i, i - 1 if i else None) for i in range(70)] + [(100, 69), (101, 999), (102, None)]
+    nodes = spark.createDataFrame(rows, "id long, parent_id long")
+    stored = []
+    checkpoint = type(nodes).checkpoint
+    monkeypatch.setattr(type(nodes), "checkpoint", lambda df: stored.append(1) or checkpoint(df))
+    found = sorted(map(tuple, ancestors(nodes, "id", "parent_id").collect()))
+    assert found == sorted([(i, j) for i in range(70) for j in range(i + 1)]
+                           + [(100, j) for j in range(70)] + [(100, 100), (101, 101), (102, 102)])
+    # Two tables are stored a step, and one before the first: seven steps for 70 levels.
+    assert len(stored) == 2 * 7 + 1
+
+
+def test_nodes_in_a_circle_are_ancestors_of_each_other_once(spark):
+    nodes = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "id long, parent_id long")
+    found = sorted(map(tuple, ancestors(nodes, "id", "parent_id").collect()))
+    assert found == sorted([(i, j) for i in (1, 2, 3) for j in (1, 2, 3)]
+                           + [(4, j) for j in (1, 2, 3, 4)])
