@@ -6,10 +6,14 @@ priority queue holds the open branches by the inner product of query and centre;
 best one is opened next, until enough leaves are visited. How many are enough is
 calibrated on the sample, by visiting more until the wanted recall is reached.
 
+Leaves that lie next to each other share a block of bounded size, and a leaf that is
+larger is dealt over several. A query goes once to each block that holds a leaf it
+visits, is compared with all vectors there, and brings back one list of the nearest.
+Queries meet a block in groups of bounded size too.
+
 Vectors that occur more than once are one vector with several ids, of which a search
 can need only the smallest few; a vector that fills a third of the table so costs no
-more than another. Leaves and the queries that visit them meet in blocks of bounded
-size.
+more than another.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ BRANCHES = 8
 LEAF_SAMPLE = 300
 CALIBRATION_QUERIES = 400
 WANTED_RECALL = 0.97
-BLOCK_VECTORS = 4096
+BLOCK_VECTORS = 8192
+BLOCK_QUERIES = 8192
 
 
 @dataclass
@@ -124,6 +129,24 @@ class SearchTree:
         return int(np.quantile(needed, WANTED_RECALL, method="higher"))
 
 
+def share_blocks(sizes: list[int]) -> tuple[list[int], list[int]]:
+    """The first block of every leaf, and over how many blocks the leaf is dealt.
+
+    Neighbouring leaves share a block as long as it has room for them.
+    """
+    first, number = [], []
+    block = used = 0
+    for size in sizes:
+        if used and used + size > BLOCK_VECTORS:
+            block, used = block + 1, 0
+        first.append(block)
+        number.append(max(-(-size // BLOCK_VECTORS), 1))
+        used += size
+        if number[-1] > 1:
+            block, used = block + number[-1], 0
+    return first, number
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """Rows whose vector can be searched, as doubles; most rows' length is the right one."""
     typed = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
@@ -173,60 +196,64 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
 
     placed = stored(distinct.select("vector", "ids").mapInArrow(
         assign, "vector array<double>, ids array<long>, leaf long"), "leaves")
-    rows_in = {r["leaf"]: r["n"] for r in placed.groupBy("leaf").agg(
-        F.sum(F.size("ids")).alias("n")).collect()}
-    blocks_in = {leaf: -(-n // BLOCK_VECTORS) for leaf, n in rows_in.items()}
-    plan = spark.sparkContext.broadcast((rows_in, blocks_in))
+    sizes = {r["leaf"]: r["n"] for r in placed.groupBy("leaf").count()
+             .withColumnRenamed("count", "n").collect()}
+    first, blocks = share_blocks([sizes.get(leaf, 0) for leaf in range(tree.leaves)])
+    plan = spark.sparkContext.broadcast((sizes, first, blocks))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, blocks = plan.value
+        held, first_block, n_blocks = plan.value
         for batch in batches:
-            source, leaf_of, block_of = [], [], []
+            source, block_of = [], []
             for at, query in enumerate(_matrix(batch.column("vector")) if batch.num_rows else ()):
                 visited = found = 0
+                wanted = set()
                 for leaf in shared.value.visit(query):
                     if visited >= shared.value.visits and found > k:
                         break
                     visited += 1
                     found += held.get(leaf, 0)
-                    for block in range(blocks.get(leaf, 0)):
-                        source.append(at)
-                        leaf_of.append(leaf)
-                        block_of.append(block)
+                    wanted.update(range(first_block[leaf], first_block[leaf] + n_blocks[leaf]))
+                source += [at] * len(wanted)
+                block_of += wanted
             chosen = batch.take(pa.array(source, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*chosen.columns, pa.array(leaf_of, pa.int64()), pa.array(block_of, pa.int64())],
-                ["query_id", "vector", "leaf", "block"])
-
-    queries = rows.where(F.col("vec_id") % every == 0) \
-        .select(F.col("vec_id").alias("query_id"), "vector") \
-        .mapInArrow(route, "query_id long, vector array<double>, leaf long, block long")
-    sizes = F.create_map(*[F.lit(x) for pair in (blocks_in or {0: 1}).items() for x in pair])
-    members = placed.withColumn("block", F.pmod(F.xxhash64("vector"), sizes[F.col("leaf")]))
+            yield pa.RecordBatch.from_arrays([*chosen.columns, pa.array(block_of, pa.int64())],
+                                             ["query_id", "vector", "block"])
+
+    asking = rows.where(F.col("vec_id") % every == 0)
+    parts = asking.count() // BLOCK_QUERIES + 1
+    queries = asking.select(F.col("vec_id").alias("query_id"), "vector") \
+        .mapInArrow(route, "query_id long, vector array<double>, block long") \
+        .withColumn("part", F.pmod(F.xxhash64("query_id", "vector"), F.lit(parts)))
+    start_of, number_of = (F.array(*[F.lit(x) for x in values or [0]]) for values in (first, blocks))
+    leaf = F.col("leaf").cast("int")
+    members = placed.withColumn(
+        "block", start_of[leaf] + F.pmod(F.xxhash64("vector"), F.greatest(number_of[leaf], F.lit(1)))) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
 
     def score(group: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
+        names, found = [], []
         if group.num_rows and asked.num_rows:
             members_, ids = _matrix(group.column("vector")), group.column("ids").to_pylist()
             names = asked.column("query_id").to_pylist()
+            wanted = min(k + 1, len(ids))
             for start in range(0, len(names), 512):
                 part = _matrix(asked.slice(start, 512).column("vector"))
-                scores = part @ members_.T
-                wanted = min(k + 1, len(ids))
-                best = np.argpartition(-scores, wanted - 1, axis=1)[:, :wanted]
-                for at, query_id in enumerate(names[start:start + 512]):
-                    # Sums in one fixed order: equal vectors get equal scores.
-                    exact = (members_[best[at]] * part[at]).sum(axis=1).tolist()
-                    near = sorted((-s, i) for s, m in zip(exact, best[at].tolist(), strict=True)
+                best = np.argpartition(-(part @ members_.T), wanted - 1, axis=1)[:, :wanted]
+                # Sums in one fixed order: equal vectors get equal scores.
+                exact = (members_[best] * part[:, None, :]).sum(axis=2)
+                for query_id, chosen, scores in zip(names[start:start + 512], best.tolist(),
+                                                    exact.tolist(), strict=True):
+                    near = sorted((-s, i) for s, m in zip(scores, chosen, strict=True)
                                   for i in ids[m] if i != query_id)[:k]
-                    found += [(query_id, i, -s) for s, i in near]
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()),
-                         "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
-
-    near = members.groupBy("leaf", "block").cogroup(queries.groupBy("leaf", "block")) \
-        .applyInArrow(score, "query_id long, vec_id long, score double")
+                    found.append([{"vec_id": i, "score": -s} for s, i in near])
+        nearest = pa.list_(pa.struct([("vec_id", pa.int64()), ("score", pa.float64())]))
+        return pa.table({"query_id": pa.array(names, pa.int64()),
+                         "nearest": pa.array(found, nearest)})
+
+    near = members.groupBy("block", "part").cogroup(queries.groupBy("block", "part")) \
+        .applyInArrow(score, "query_id long, nearest array<struct<vec_id: long, score: double>>") \
+        .select("query_id", F.inline("nearest"))
     best = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = best.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
