@@ -11,6 +11,7 @@ pre-token of a million characters costs no more for each character than a word.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,6 +30,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 
 BATCH_DOCUMENTS = 4000
+# Pieces merged together: many share the cost of each rank, few keep the arrays small.
+PIECES_AT_ONCE = 100_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -187,7 +190,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_state(
-            job, lambda: PieceEncoder(PairMerger(shared.value).encode_pieces))
+            job, lambda: PieceEncoder(PairMerger(shared.value).encode_pieces, PIECES_AT_ONCE))
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
                 part = batch.slice(start, BATCH_DOCUMENTS)
@@ -198,6 +201,11 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``decoded``, the bytes that the ids stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
@@ -207,8 +215,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
                 part = batch.slice(start, BATCH_DOCUMENTS)
-                texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                         for ids in part.column("ids").to_pylist()]
+                texts = [decode_ids(ids, tokens) for ids in part.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
@@ -220,8 +227,26 @@ def encoding_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode and decode ``docs``; return doc_id, n_tokens and the digests of both.
 
     ids_sha256 covers the ids as little-endian unsigned 32-bit integers,
-    decoded_sha256 the decoded bytes.
+    decoded_sha256 the decoded bytes. Rows are those of ``encode_documents``. One step
+    does it all, so a task needs one worker and one vocabulary.
     """
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    job = new_run_id()
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, tokens = worker_state(job, lambda: (
+            PieceEncoder(PairMerger(shared.value).encode_pieces, PIECES_AT_ONCE),
+            {rank: token for token, rank in shared.value.items()}))
+        for batch in batches:
+            for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
+                part = batch.slice(start, BATCH_DOCUMENTS)
+                encoded = encoder(part.column("text").to_pylist())
+                decoded = [hashlib.sha256(decode_ids(ids, tokens)).hexdigest() for ids in encoded]
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array([len(ids) // 4 for ids in encoded], pa.int64()),
+                    pa.array([hashlib.sha256(ids).hexdigest() for ids in encoded], pa.string()),
+                    pa.array(decoded, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

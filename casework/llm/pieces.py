@@ -8,23 +8,35 @@ from collections.abc import Callable
 # A space before a character that is no white space always begins a new token of
 # the byte-level pre-tokenizers, whose tokens hold a space in first place only.
 _CUT = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 CACHED_LENGTH = 64
 
 
+def _split(text: str | None) -> list[str]:
+    text = text or ""
+    # Where every space begins a token, a plain split gives the same and is faster.
+    return _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces that come back.
 
-    ``encode`` turns a list of pieces into their encoded bytes. Joining the pieces'
-    results equals encoding the text at once. Between calls at most
+    ``encode`` turns a list of at most ``at_once`` pieces into their encoded bytes.
+    Joining the pieces' results equals encoding the text at once. Between calls at most
     ``CACHED_PIECES`` pieces of up to ``CACHED_LENGTH`` characters are kept.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], at_once: int):
         self._encode = encode
+        self._at_once = at_once
         self._known: dict[str, bytes] = {}
 
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        return [ids for start in range(0, len(pieces), self._at_once)
+                for ids in self._encode(pieces[start:start + self._at_once])]
+
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The encoded bytes of every text; a missing text counts as empty."""
         known = self._known
@@ -32,19 +44,20 @@ class PieceEncoder:
         missing: set[str] = set()
         heads = []
         for text in texts:
-            head, *rest = _CUT.split(text or "")
+            head, *rest = _split(text)
             heads.append(head)
             missing.update(rest)
         missing.difference_update(known)
         new = list(missing)
-        encoded = self._encode([" " + piece for piece in new] + heads)
-        known.update(zip(new, encoded, strict=False))
-        lookup = known.__getitem__
-        results = [head + b"".join(map(lookup, _CUT.split(text or "")[1:]))
-                   for head, text in zip(encoded[len(new):], texts, strict=True)]
+        known.update(zip(new, self._encoded([" " + piece for piece in new]), strict=True))
+        results = [head + b"".join([known[piece] for piece in _split(text)[1:]])
+                   for head, text in zip(self._encoded(heads), texts, strict=True)]
         # Frequent pieces come early, so a full memory keeps what it has.
-        full = len(known) > CACHED_PIECES
+        room = CACHED_PIECES - len(known) + len(new)
+        kept = 0
         for piece in new:
-            if full or len(piece) > CACHED_LENGTH:
+            if kept >= room or len(piece) > CACHED_LENGTH:
                 del known[piece]
+            else:
+                kept += 1
         return results

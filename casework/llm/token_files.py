@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ SAMPLE_DOCUMENTS = 1000
 SAMPLE_IDS = 2048
 BLOCK_DOCUMENTS = 1000
 BLOCK_BYTES = 1 << 22
+# Every piece that is encoded takes a large object of the library until it is read out.
+PIECES_AT_ONCE = 4096
 
 _BLOCK_SCHEMA = ("part int, block int, dictionary_hash string, first_id long, last_id long, "
                  "doc_ids array<long>, counts array<long>, offsets array<long>, frames binary")
@@ -50,7 +53,7 @@ class LibraryEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._by_piece = PieceEncoder(self._pieces)
+        self._by_piece = PieceEncoder(self._pieces, PIECES_AT_ONCE)
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -140,9 +143,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
 
 def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
-    """part, block, place, doc_id and ids of the documents in the files under ``path``.
+    """part, block, before, doc_id and ids of the documents in the files under ``path``.
 
-    With ``doc_ids``, only blocks that can hold them are read and only their frames
+    ``before`` counts the ids of the documents before it in its block. With ``doc_ids``, only blocks that can hold them are read and only their frames
     are decompressed.
     """
     stored = spark.read.parquet(f"{path}/dictionary").first()
@@ -163,20 +166,22 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
                 if row["dictionary_hash"] != digest:
                     raise ValueError("the block was compressed with another dictionary")
                 ends = [*row["offsets"][1:], len(row["frames"])]
-                found = [(place, doc_id, decompressor.decompress(row["frames"][start:end]))
-                         for place, (doc_id, start, end) in
-                         enumerate(zip(row["doc_ids"], row["offsets"], ends, strict=True))
+                before = accumulate(row["counts"][:-1], initial=0)
+                found = [(earlier, doc_id, decompressor.decompress(row["frames"][start:end]))
+                         for earlier, doc_id, start, end in
+                         zip(before, row["doc_ids"], row["offsets"], ends, strict=True)
                          if wanted is None or doc_id in wanted]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row["part"]] * len(found), pa.int32()),
                     pa.array([row["block"]] * len(found), pa.int32()),
-                    pa.array([x[0] for x in found], pa.int32()),
+                    pa.array([x[0] for x in found], pa.int64()),
                     pa.array([x[1] for x in found], pa.int64()),
                     pa.array([x[2] for x in found], pa.binary())],
-                    ["part", "block", "place", "doc_id", "ids"])
+                    ["part", "block", "before", "doc_id", "ids"])
 
-    return blocks.select("part", "block", "dictionary_hash", "doc_ids", "offsets", "frames") \
-        .mapInArrow(decode, "part int, block int, place int, doc_id long, ids binary")
+    return blocks.select("part", "block", "dictionary_hash", "doc_ids", "counts", "offsets",
+                         "frames") \
+        .mapInArrow(decode, "part int, block int, before long, doc_id long, ids binary")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
@@ -187,19 +192,18 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
     blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{path}/blocks").select(
         "part", "block", F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
-        .alias("tokens"), "counts")
+        .alias("tokens"))
     parts = blocks.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("tokens").over(earlier.orderBy("part")),
                                             F.lit(0)).alias("part_start"))
     starts = blocks.withColumn("block_start", F.coalesce(
         F.sum("tokens").over(earlier.partitionBy("part").orderBy("block")), F.lit(0)))
-    before = F.aggregate(F.slice("counts", 1, F.col("place")), F.lit(0).cast("long"),
-                         lambda a, x: a + x)
     documents = read_tokens(spark, path).select(
-        "part", "block", "place", "doc_id",
+        "part", "block", "before", "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
     return documents.join(starts, ["part", "block"]).join(parts, "part").select(
-        "doc_id", (F.col("part_start") + F.col("block_start") + before).alias("start"),
+        "doc_id", (F.col("part_start") + F.col("block_start") + F.col("before"))
+        .alias("start"),
         "n_tokens", "ids_crc32")

@@ -1,6 +1,8 @@
 """Token operators against the public libraries; urls and neighbours against plain scans."""
 
+import hashlib
 import os
+import zlib
 
 import numpy as np
 import tiktoken
@@ -50,6 +52,30 @@ def test_unigram_counts_equal_a_search_over_all_divisions():
     assert token_counts.UnigramCounter(pieces)(["aé"]) == {"aé": 3}
 
 
+def test_digests_and_ids_equal_the_libraries(spark, vocabulary_dir, odd_documents, tmp_path):
+    ranks = byte_pairs.load_ranks(f"{vocabulary_dir}/byte_bpe_50k.tiktoken")
+    known = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks,
+                              special_tokens={})
+    texts = [(r.doc_id, r.text or "") for r in odd_documents.collect()]
+    texts += [(100, "a  b \n c\u2003 d "), (101, " <|endoftext|> x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = []
+    for doc_id, text in texts:
+        ids = np.array(known.encode_ordinary(text), "<u4").tobytes()
+        expected.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(),
+                         hashlib.sha256(text.encode()).hexdigest()))
+    got = [tuple(r) for r in byte_pairs.encoding_digests(docs, ranks).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    token_files.write_token_files(docs, str(tmp_path / "files"),
+                                  f"{vocabulary_dir}/byte_bpe_50k.json", 2)
+    index = token_files.token_index(spark, str(tmp_path / "files")).orderBy("start").collect()
+    assert [r.doc_id for r in index] == sorted((d for d, _ in texts), key=lambda d: (d is not None, d))
+    ends = np.cumsum([r.n_tokens for r in index]).tolist()
+    assert [r.start for r in index] == [0, *ends[:-1]]
+    crcs = sorted(zlib.crc32(np.array([*known.encode_ordinary(t), 2], "<u4").tobytes()) for _, t in texts)
+    assert sorted(r.ids_crc32 for r in index) == crcs
+
+
 def test_longest_site_rule_decides_then_words(spark):
     rules = (url_rules.site_rule("allow", "com/"), url_rules.site_rule("block", "example.com/en/"),
              url_rules.site_rule("block", "net/e"), url_rules.word_rule("block", "pills"))
@@ -85,3 +111,19 @@ def test_neighbours_reach_the_recall_and_rank_ties(spark):
     few = neighbours.nearest_neighbours(table.where("vec_id < 4 or vec_id > 4000"), 10, 1).collect()
     assert len(few) == 12
     assert neighbours.nearest_neighbours(table.limit(0)).count() == 0
+
+
+def test_blocks_of_leaves_are_bounded():
+    full = neighbours.BLOCK_VECTORS
+    first, number = neighbours.share_blocks([10, full - 10, 1, 3 * full + 1, 5, 0, full])
+    assert first == [0, 0, 1, 2, 6, 6, 7]
+    assert number == [1, 1, 1, 4, 1, 1, 1]
+
+
+def test_repeated_ids_and_other_columns(spark):
+    rows = [(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x"), (1, [0.9, 0.0], "y"), (1, [0.9, 0.0], "y"),
+            (2, [-1.0, 0.0], None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    found = neighbours.nearest_neighbours(table, k=3, every=2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [
+        (0, 1, 1, 0.9), (0, 2, 2, -1.0), (2, 1, 1, -0.5), (2, 2, 0, -1.0)]
