@@ -37,7 +37,8 @@ _END = b"\xff"
 _TABLE = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ",
                          _END * 10 + b" abcdefghijklmnopqrstuvwxyz")
 TEXT_BYTES = 1 << 22
-HELD_ENTRIES = 1 << 20
+HELD_ENTRIES = 1 << 19
+HELD_WORDS = 1 << 18
 SLICE_WORDS = 1 << 21
 # A bitmap has 2^20 words of 64 bits.
 BITMAP_BITS = 20
@@ -84,7 +85,7 @@ def _count_words(seed: int):
 
         for lang, words in _texts(batches):
             held[lang].update(words)
-            if sum(map(len, held.values())) > HELD_ENTRIES // 2:
+            if sum(map(len, held.values())) > HELD_WORDS:
                 yield from emptied()
         yield from emptied()
     return counted
@@ -131,7 +132,7 @@ class WordIds(dict):
         return found
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > HELD_ENTRIES // 2:
+        if len(self) > HELD_WORDS:
             self.clear()
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
