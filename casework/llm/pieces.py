@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 
 # A space before a character that is no white space always begins a new token of
 # the byte-level pre-tokenizers, whose tokens hold a space in first place only.
@@ -40,18 +41,13 @@ class PieceEncoder:
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The encoded bytes of every text; a missing text counts as empty."""
         known = self._known
+        split = [_split(text) for text in texts]
         # Every piece but a text's first had a space before it.
-        missing: set[str] = set()
-        heads = []
-        for text in texts:
-            head, *rest = _split(text)
-            heads.append(head)
-            missing.update(rest)
-        missing.difference_update(known)
-        new = list(missing)
+        heads = self._encoded([pieces.pop(0) for pieces in split])
+        new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
         known.update(zip(new, self._encoded([" " + piece for piece in new]), strict=True))
-        results = [head + b"".join([known[piece] for piece in _split(text)[1:]])
-                   for head, text in zip(self._encoded(heads), texts, strict=True)]
+        results = [head + b"".join([known[piece] for piece in pieces])
+                   for head, pieces in zip(heads, split, strict=True)]
         # Frequent pieces come early, so a full memory keeps what it has.
         room = CACHED_PIECES - len(known) + len(new)
         kept = 0

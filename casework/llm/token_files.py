@@ -82,15 +82,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     side by side. Other columns are ignored; an empty table gives empty files.
 
     The dictionary is trained on at most ``SAMPLE_DOCUMENTS`` documents, those whose
-    doc_ids hash lowest, and the first ``SAMPLE_IDS`` ids of each.
+    doc_id and length hash lowest, and the first ``SAMPLE_IDS`` ids of each.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     rows = docs.select("doc_id", "text")
-    chosen = rows.select("doc_id", F.xxhash64("doc_id").alias("place"),
-                         F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")) \
-        .orderBy("place").limit(SAMPLE_DOCUMENTS).collect()
+    placed = rows.withColumn("place", F.xxhash64("doc_id", F.length("text")))
+    # Hashes alone are ranked; only the chosen texts travel.
+    last = placed.select("place").orderBy("place").limit(SAMPLE_DOCUMENTS).agg(F.max("place"))
+    chosen = placed.where(F.col("place") <= (last.first()[0] or 0)) \
+        .select(F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")) \
+        .limit(SAMPLE_DOCUMENTS).collect()
     samples = [ids[:4 * SAMPLE_IDS] for ids in
                LibraryEncoder(definition)([r["text"] for r in chosen]) if ids]
     dictionary = train_dictionary(samples)
@@ -121,8 +124,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     ("offsets", pa.list_(pa.int64())), ("frames", pa.binary())]))
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 4 * BLOCK_DOCUMENTS):
-                run = batch.slice(start, 4 * BLOCK_DOCUMENTS)
+            for start in range(0, batch.num_rows, BLOCK_DOCUMENTS):
+                run = batch.slice(start, BLOCK_DOCUMENTS)
                 encoded = encoder(run.column("text").to_pylist())
                 for doc_id, ids in zip(run.column("doc_id").to_pylist(), encoded, strict=True):
                     if len(doc_ids) >= BLOCK_DOCUMENTS or size >= BLOCK_BYTES:
