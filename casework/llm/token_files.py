@@ -17,6 +17,7 @@ columns of their own: finding a document reads no frames but its block's.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -51,6 +52,8 @@ class LibraryEncoder:
     """
 
     def __init__(self, definition: str):
+        # Tasks already keep every core busy; the library's own threads only add work.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._by_piece = PieceEncoder(self._pieces, PIECES_AT_ONCE)
