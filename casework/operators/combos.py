@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.session import shared_dir
+
 
 def basket_triples(lines: DataFrame, basket: str, item: str) -> DataFrame:
     """One row per basket and unordered triple of distinct items (i1 < i2 < i3)."""
@@ -47,7 +49,9 @@ def top_triple(lines: DataFrame, basket: str, item: str, seed_items: int = 12) -
     the same as full enumeration, while large baskets of rare items no longer
     expand combinatorially.
     """
-    items = lines.where(F.col(item).isNotNull()).select(basket, item).distinct()
+    shared_dir(lines.sparkSession)
+    # Three steps read the distinct items, so they are stored.
+    items = lines.where(F.col(item).isNotNull()).select(basket, item).distinct().checkpoint()
     freq = items.groupBy(item).agg(F.count(F.lit(1)).alias("_f"))
     seed = freq.orderBy(F.col("_f").desc(), F.col(item)).limit(seed_items).select(item)
     seeded = items.join(F.broadcast(seed), item, "left_semi")

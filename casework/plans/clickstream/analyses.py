@@ -18,7 +18,7 @@ holds about a tenth of all rows in long, view-only visits. Hence:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.functions.dates import monday_of
@@ -190,7 +190,7 @@ def top_purchased_products(events: DataFrame, pages: DataFrame, k: int = 3) -> D
                  "product_rank")
     names = best_per_group(product_pages(pages), ["product_id"], [F.col("page_id")],
                            ["product_name"])
-    return best.join(F.broadcast(names), "product_id", "left").select(
+    return best.join(names, "product_id", "left").select(
         "product_rank", "product_id", "product_name", "purchases")
 
 
@@ -251,12 +251,12 @@ def product_campaigns(events: DataFrame, pages: DataFrame, campaigns: DataFrame)
         F.sum("v").cast("bigint").alias("views"), F.sum("c").cast("bigint").alias("cart_adds"))
 
 
-def visit_table(events: DataFrame, visitors: DataFrame, pages: DataFrame,
-                campaigns: DataFrame) -> DataFrame:
-    """One row per visit: user, start, event counts, purchase, campaign, cart products."""
-    ev = distinct_events(events)
-    per_visit = ev.groupBy("visit_id").agg(
-        # First event by sequence number; equal numbers fall back to time, then cookie.
+def _visits(events: DataFrame) -> DataFrame:
+    """Per visit: cookie of its first event, start, events of each kind, and purchase flag.
+
+    ``events`` are distinct. Events are ordered by number, time, cookie and page.
+    """
+    return events.groupBy("visit_id").agg(
         F.min(F.struct("sequence_number", "event_time", "cookie_id")).getField("cookie_id")
         .alias("cookie_id"),
         F.min("event_time").alias("visit_start_time"),
@@ -265,14 +265,24 @@ def visit_table(events: DataFrame, visitors: DataFrame, pages: DataFrame,
         F.max((F.col("event_type") == PURCHASE).cast("int")).alias("purchase"),
         F.count_if(F.col("event_type") == IMPRESSION).alias("impressions"),
         F.count_if(F.col("event_type") == CLICK).alias("clicks"))
-    names = (pages.select("page_id", "page_name"))
+
+
+def _cookie_users(visitors: DataFrame) -> DataFrame:
+    return visitors.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
+
+
+def visit_table(events: DataFrame, visitors: DataFrame, pages: DataFrame,
+                campaigns: DataFrame) -> DataFrame:
+    """One row per visit: user, start, event counts, purchase, campaign, cart products."""
+    ev = distinct_events(events)
+    names = pages.select("page_id", "page_name")
     carts = (ev.where((F.col("event_type") == CART_ADD) & F.col("page_id").isNotNull())
              .join(names, "page_id")
              .groupBy("visit_id").agg(
-                 ordered_join([F.col("sequence_number"), F.col("event_time")], F.col("page_name"),
-                              ", ").alias("cart_products")))
-    users = visitors.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
-    out = (per_visit.join(users, "cookie_id", "left")
+                 ordered_join([F.col(c) for c in ("sequence_number", "event_time", "cookie_id",
+                                                  "page_id")], F.col("page_name"), ", ")
+                 .alias("cart_products")))
+    out = (_visits(ev).join(_cookie_users(visitors), "cookie_id", "left")
            .join(carts, "visit_id", "left")
            .join(campaign_days(campaigns), F.to_date("visit_start_time") == F.col("day"), "left"))
     return out.select("visit_id", "user_id", "visit_start_time",
@@ -283,15 +293,15 @@ def visit_table(events: DataFrame, visitors: DataFrame, pages: DataFrame,
 
 
 def impression_comparison(visits: DataFrame) -> DataFrame:
+    """Visits are summed per campaign and user, then users are told apart and summed."""
     v = visits.where(F.col("user_id").isNotNull() & F.col("campaign_name").isNotNull())
-    groups = v.groupBy("campaign_name", "user_id").agg(
-        F.max((F.col("impressions") > 0).cast("int")).alias("_imp"))
-    tagged = v.join(groups, ["campaign_name", "user_id"]).withColumn(
-        "user_group", F.when(F.col("_imp") == 1, "impression").otherwise("none"))
-    agg = tagged.groupBy("campaign_name", "user_group").agg(
-        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("visits"),
-        F.sum("page_views").alias("pv"), F.sum("cart_adds").alias("ca"),
-        F.sum("purchase").alias("p"))
+    users = v.groupBy("campaign_name", "user_id").agg(
+        F.max((F.col("impressions") > 0).cast("int")).alias("_imp"),
+        F.count(F.lit(1)).alias("visits"), F.sum("page_views").alias("pv"),
+        F.sum("cart_adds").alias("ca"), F.sum("purchase").alias("p"))
+    group = F.when(F.col("_imp") == 1, "impression").otherwise("none")
+    agg = users.groupBy("campaign_name", group.alias("user_group")).agg(
+        F.count(F.lit(1)).alias("users"), *[F.sum(c).alias(c) for c in ("visits", "pv", "ca", "p")])
     return agg.select("campaign_name", "user_group", F.col("users").cast("bigint"),
                       F.col("visits").cast("bigint"),
                       round_ratio("pv", "visits", 2, 1, 10).alias("avg_page_views"),
@@ -299,22 +309,24 @@ def impression_comparison(visits: DataFrame) -> DataFrame:
                       round_ratio("p", "visits", 2, 100, 5).alias("purchase_pct"))
 
 
-def campaign_uplift(visits: DataFrame) -> DataFrame:
-    v = visits.where(F.col("user_id").isNotNull())
-    cohorts = v.groupBy("user_id").agg(
+def campaign_uplift(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Purchase rate by the closest contact that users had with an ad."""
+    users = _visits(distinct_events(events)).join(_cookie_users(visitors), "cookie_id") \
+        .groupBy("user_id").agg(
         F.max((F.col("clicks") > 0).cast("int")).alias("c"),
-        F.max((F.col("impressions") > 0).cast("int")).alias("i")).select(
-        "user_id", F.when(F.col("c") == 1, "clicked").when(F.col("i") == 1, "impression_only")
-        .otherwise("none").alias("cohort"))
-    agg = v.join(cohorts, "user_id").groupBy("cohort").agg(
-        F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("visits"),
-        F.sum("purchase").alias("p"))
+        F.max((F.col("impressions") > 0).cast("int")).alias("i"),
+        F.count(F.lit(1)).alias("visits"), F.sum("purchase").alias("p"))
+    cohort = F.when(F.col("c") == 1, "clicked").when(F.col("i") == 1, "impression_only") \
+        .otherwise("none")
+    agg = users.groupBy(cohort.alias("cohort")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("visits").alias("visits"), F.sum("p").alias("p"))
+    # There are three cohorts at most, so comparing them all is no work.
     rated = agg.select("cohort", F.col("users").cast("bigint"), F.col("visits").cast("bigint"),
                        round_ratio("p", "visits", 2, 100, 5).alias("purchase_pct"))
-    base = rated.where(F.col("cohort") == "none").select(F.col("purchase_pct").alias("_base"))
-    return rated.join(F.broadcast(base), how="left").select(
-        "cohort", "users", "visits", "purchase_pct",
-        (F.col("purchase_pct") - F.col("_base")).cast("decimal(6,2)").alias("uplift_pts"))
+    base = F.max(F.when(F.col("cohort") == "none", F.col("purchase_pct"))).over(
+        Window.partitionBy(F.lit(1)))
+    return rated.select("cohort", "users", "visits", "purchase_pct",
+                        (F.col("purchase_pct") - base).cast("decimal(6,2)").alias("uplift_pts"))
 
 
 def campaign_scorecard(visits: DataFrame) -> DataFrame:
@@ -433,7 +445,7 @@ def cart_recovery(events: DataFrame, visitors: DataFrame, pages: DataFrame) -> D
     The last bought cart add of every user and product is an aggregate, joined back to the
     adds that were left; no task has to order a user's events.
     """
-    users = visitors.groupBy("cookie_id").agg(F.min("user_id").alias("user_id"))
+    users = _cookie_users(visitors)
     products = pages.where(F.col("product_id").isNotNull())
     names = products.groupBy("product_id").agg(F.min_by("page_name", "page_id").alias("product_name"))
     adds = _cart_adds_with_purchase(events).join(products.select("page_id", "product_id"), "page_id") \

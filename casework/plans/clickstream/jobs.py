@@ -91,7 +91,7 @@ def impression_comparison(spark, data_dir):
 
 
 def campaign_uplift(spark, data_dir):
-    return A.campaign_uplift(_visit_table(spark, data_dir))
+    return A.campaign_uplift(*_t(spark, data_dir, "web_events", "web_visitors"))
 
 
 def campaign_scorecard(spark, data_dir):

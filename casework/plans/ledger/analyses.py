@@ -130,9 +130,10 @@ def monthly_active_customers(txns: DataFrame) -> DataFrame:
 
 
 def daily_net(txns: DataFrame) -> DataFrame:
-    """Signed net amount per customer and transaction day."""
+    """Signed net amount and number of transactions per customer and day."""
     return txns.groupBy("customer_id", "txn_date").agg(
-        F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).alias("net"))
+        F.sum(signed_amount(F.col("txn_type"), F.col("txn_amount"))).alias("net"),
+        F.count(F.lit(1)).alias("txns"))
 
 
 def ledger_end(txns: DataFrame) -> DataFrame:
@@ -182,9 +183,13 @@ def running_balance(txns: DataFrame) -> DataFrame:
 
 
 def balance_stats(txns: DataFrame) -> DataFrame:
-    per = running_balance(txns).groupBy("customer_id").agg(
-        F.min("running_balance").alias("min_balance"), F.sum("running_balance").alias("s"),
-        F.count(F.lit(1)).alias("n"), F.max("running_balance").alias("max_balance"))
+    """Lowest, mean and highest balance after a transaction.
+
+    All transactions of a day share the day's balance, so it counts once for each.
+    """
+    per = day_balances(txns).groupBy("customer_id").agg(
+        F.min("balance").alias("min_balance"), F.sum(F.col("balance") * F.col("txns")).alias("s"),
+        F.sum("txns").alias("n"), F.max("balance").alias("max_balance"))
     return per.select("customer_id", F.col("min_balance").cast("bigint"),
                       round_ratio("s", "n", 2, 1, 18).alias("avg_balance"),
                       F.col("max_balance").cast("bigint"))
@@ -227,21 +232,19 @@ def data_allocation_by_month(txns: DataFrame, window_days: int = 30) -> DataFram
     per = pairs.groupBy("customer_id", "m").agg(
         F.sum(F.col("balance") * in_window).alias("bal_days"),
         F.first("first_day").alias("first_day"),
-        F.max(F.when(in_month > 0, F.col("balance"))).alias("peak"))
+        F.max(F.when(in_month > 0, F.col("balance"))).alias("peak"),
+        F.max(F.when(me.between(F.col("start"), F.col("end")), F.col("balance"))).alias("close"))
     days_in_window = F.datediff(me, F.greatest(w_lo, F.col("first_day"))) + 1
     per = per.select(
         "customer_id", "m",
         F.greatest(round_ratio("bal_days", days_in_window, 2, 1, 20),
                    F.lit(0).cast("decimal(20,2)")).alias("avg30"),
-        F.greatest(F.col("peak"), F.lit(0)).alias("peak"))
-    closing = monthly_closing_balances(txns).select(
-        "customer_id", F.trunc(F.date_add("month_end", 1), "month").alias("m"),
-        F.greatest(F.col("closing_balance"), F.lit(0)).alias("prev_close"))
-    months = ledger_end(txns).select(F.explode(F.sequence(
-        "ledger_first_month", F.trunc("ledger_end", "month"), F.expr("interval 1 month"))).alias("m"))
-    a = per.groupBy("m").agg(F.sum("avg30").alias("avg30"), F.sum("peak").alias("peak"))
-    b = closing.groupBy("m").agg(F.sum("prev_close").alias("prev"))
-    out = months.join(a, "m", "left").join(b, "m", "left")
+        F.greatest(F.col("peak"), F.lit(0)).alias("peak"),
+        F.greatest(F.col("close"), F.lit(0)).alias("close"))
+    # From the first transaction to the ledger's end, every month has a balance.
+    months = per.groupBy("m").agg(F.sum("avg30").alias("avg30"), F.sum("peak").alias("peak"),
+                                  F.sum("close").alias("close"))
+    out = months.withColumn("prev", F.lag("close").over(Window.orderBy("m")))
     return out.select(F.col("m").alias("month_start"),
                       F.coalesce(F.col("prev"), F.lit(0)).cast("bigint").alias("option_prev_month"),
                       F.coalesce(F.col("avg30"), F.lit(0)).cast("decimal(20,2)").alias("option_avg_30"),

@@ -11,6 +11,8 @@ interval with ``sequence`` rather than by joining to a calendar.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,8 +130,13 @@ def plan_mix_as_of(subs: DataFrame, as_of: str = "2020-12-31") -> DataFrame:
                           total_df=current.agg(F.count(F.lit(1)).alias("_total")))
 
 
+def _starts_in(year: int) -> Column:
+    """Whether a plan starts in the year, as a date range that reaches the scan."""
+    return F.col("start_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
 def annual_upgrades(subs: DataFrame, year: int = 2020) -> DataFrame:
-    d = subs.where((F.col("plan_id") == ANNUAL) & (F.year("start_date") == year))
+    d = subs.where((F.col("plan_id") == ANNUAL) & _starts_in(year))
     return d.agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
 
 
@@ -163,7 +170,7 @@ def days_to_annual_bands(subs: DataFrame, width: int = 30) -> DataFrame:
 def downgrades(subs: DataFrame, year: int = 2020) -> DataFrame:
     n = with_neighbours(subs)
     d = n.where((F.col("plan_id") == BASIC) & (F.col("prev_plan") == PRO)
-                & (F.year("start_date") == year))
+                & _starts_in(year))
     return d.agg(F.count_distinct("customer_id").cast("bigint").alias("customers"))
 
 

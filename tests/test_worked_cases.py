@@ -9,6 +9,7 @@ from casework.plans.clickstream.analyses import (
     cart_recovery,
     daily_cookie_sketches,
     reach_by_period,
+    visit_table,
 )
 from casework.plans.delivery.analyses import peak_load
 from casework.plans.ledger.analyses import monthly_closing_balances, node_exposure
@@ -129,3 +130,16 @@ def test_reach_counts_a_cookie_once_a_period(spark):
     assert found.keys() == expected.keys()
     for key, exact in expected.items():
         assert abs(found[key] - exact) <= 0.05 * exact, key
+
+
+def test_cart_products_of_one_moment_keep_cookie_and_page_order(spark):
+    at = T("2020-01-01T10:00")
+    events = [("v", "c2", 3, 2, 1, at), ("v", "c1", 4, 2, 1, at), ("v", "c1", 3, 2, 1, at),
+              ("v", "c1", 5, 2, 0, at)]
+    pages = [(3, "Zander", "Fish", 1), (4, "Crab", "Fish", 2), (5, "Tuna", "Fish", 3)]
+    found = visit_table(
+        spark.createDataFrame(events, SCHEMAS["web_events"]),
+        spark.createDataFrame([], SCHEMAS["web_visitors"]),
+        spark.createDataFrame(pages, SCHEMAS["site_pages"]),
+        spark.createDataFrame([(1, "1-2", "none", at, at)], SCHEMAS["ad_campaigns"])).first()
+    assert found.cart_products == "Tuna, Zander, Crab, Zander"
