@@ -43,7 +43,9 @@ def flight(size: np.ndarray, chance: np.ndarray, leave: int, random: Random) ->
     taken in the given order. Which way a move goes is drawn so that every document
     keeps its chance.
     """
-    sizes, values = size.astype(float).tolist(), chance.astype(float).tolist()
+    sizes = size.astype(float).tolist()
+    # A chance this close to a whole number is decided already.
+    values = [v if _NEAR < v < 1 - _NEAR else float(round(v)) for v in chance.tolist()]
     following = iter([i for i, v in enumerate(values) if _NEAR < v < 1 - _NEAR])
     moving = list(islice(following, 3))
     waiting = len(moving) + length_hint(following)
