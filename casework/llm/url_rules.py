@@ -64,7 +64,11 @@ def split_url(url: str | None) -> tuple[str, str]:
 
 
 def file_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> dict[str, list[UrlRule]]:
-    """The rules by their rarest token, as counted over the urls of all ``pages``."""
+    """The rules by their rarest token, as counted over the urls of all ``pages``.
+
+    A rule without a token, as for a name without ASCII letters and digits, stands under
+    the empty text and is tried on every url.
+    """
     tokens = sorted(set().union(*(rule.tokens for rule in rules)))
     found = F.array_intersect(F.regexp_extract_all(F.lower("url"), F.lit(TOKEN), F.lit(0)),
                               F.array(*map(F.lit, tokens)))
@@ -72,13 +76,13 @@ def file_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> dict[str, list[Url
               pages.select(F.explode(found).alias("token")).groupBy("token").count().collect()}
     filed = defaultdict(list)
     for rule in rules:
-        filed[min(rule.tokens, key=lambda t: (counts.get(t, 0), t))].append(rule)
+        filed[min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="")].append(rule)
     return dict(filed)
 
 
 def judge_address(address: str, filed: dict[str, list[UrlRule]]) -> UrlRule | None:
     """The rule that decides about an address."""
-    fitting = [rule for token in set(re.findall(TOKEN, address.lower()))
+    fitting = [rule for token in {"", *re.findall(TOKEN, address.lower())}
                for rule in filed.get(token, ()) if re.match(rule.pattern, address)]
     return max(fitting, key=lambda r: (r.for_site, len(r.name), r.name), default=None)
 
