@@ -80,7 +80,8 @@ def shard_documents(docs: DataFrame, shards: int = 8,
     the shard from 0, without gaps) and grown_shard (NULL: under this law a
     further shard moves rows between the old ones too).
 
-    A NULL text counts as empty. A NULL doc_id is a key like any other. Repeated
+    A NULL text counts as empty. A NULL doc_id is a key like any other. The place on the
+    ring follows from doc_id and text, so one doc_id with many texts spreads. Repeated
     rows are counted before the shuffle and spread again after it, so a doc_id
     that fills a third of the table is no larger than others; each copy gets its
     own slot. An empty table gives an empty result. Other columns are ignored.
@@ -90,8 +91,9 @@ def shard_documents(docs: DataFrame, shards: int = 8,
     rows = docs.select(
         "doc_id",
         (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(RING_CELLS)).cast("int").alias("cell"))
+        F.crc32(text.cast("binary")).alias("text_crc32")) \
+        .withColumn("cell", F.pmod(F.xxhash64("doc_id", "size", "text_crc32"), F.lit(RING_CELLS))
+                 .cast("int"))
     groups = stored(rows.groupBy("cell", "doc_id", "size", "text_crc32")
                     .agg(F.count("*").alias("copies")), "ring")
 
