@@ -97,10 +97,10 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and unigram tokens of every document."""
-    return token_counts.count_tokens(
-        read_table(spark, data_dir, "documents"),
-        token_counts.load_pieces(vocabulary_file("piece_bpe_32k.model")))
+    """Words and unigram tokens of every document, with pieces fitted to all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_counts.load_pieces(vocabulary_file("piece_bpe_32k.model"))
+    return token_counts.count_tokens(docs, token_counts.fit_pieces(docs, pieces))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,16 @@ right: the score of a prefix is the best over its last piece. Words that begin a
 share those scores. The distinct words of a batch form a trie, which sorted order
 walks depth first; every prefix is scored once, on the way down, and the count is
 taken where a word ends.
+
+Models of the public kind rank their pieces without probabilities. ``fit_pieces`` finds
+these on the corpus itself: it divides all distinct words by the probabilities so far and
+takes each piece's share of the tokens as its next probability.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
 
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from casework.llm.storage import stored
 from casework.llm.workers import worker_state
 from casework.plans.jobrun import new_run_id
 
@@ -31,7 +37,7 @@ def load_pieces(path: str) -> dict[str, float]:
     """Pieces of a sentencepiece model and their log-probabilities.
 
     The model ranks its pieces without probabilities; by Zipf's law a piece's
-    probability is in inverse proportion to its rank.
+    probability is in inverse proportion to its rank. ``fit_pieces`` starts from there.
     """
     model = SentencePieceProcessor(model_file=path)
     normal = [i for i in range(model.get_piece_size())
@@ -57,9 +63,24 @@ class UnigramCounter:
         self._floor = min(pieces.values(), default=-1.0)
 
     def __call__(self, words: list[str]) -> dict[str, int]:
-        counts = {}
+        return {word: -scores[-1][1] for word, scores in self._walk(words)}
+
+    def piece_counts(self, words: dict[str, int]) -> Counter[str]:
+        """How often each piece occurs in the likeliest divisions of words with counts."""
+        found: Counter[str] = Counter()
+        for word, scores in self._walk(list(words)):
+            text, end = WORD_START + word, len(word) + 1
+            while end:
+                start = scores[end][2]
+                if text[start:end] in self._pieces:
+                    found[text[start:end]] += words[word]
+                end = start
+        return found
+
+    def _walk(self, words: list[str]) -> Iterator[tuple[str, list[tuple[float, int, int]]]]:
+        """Each word with the scores of its prefixes; the list is reused for the next."""
         path = ""
-        scores = [(0.0, 0)]
+        scores = [(0.0, 0, 0)]
         for word in sorted(words):
             text = WORD_START + word
             shared = sum(1 for _ in takewhile(lambda ab: ab[0] == ab[1], zip(path, text)))
@@ -67,27 +88,72 @@ class UnigramCounter:
             for end in range(shared + 1, len(text) + 1):
                 scores.append(self._best(text, end, scores))
             path = text
-            counts[word] = -scores[-1][1]
-        return counts
+            yield word, scores
 
-    def _best(self, text: str, end: int, scores: list[tuple[float, int]]) -> tuple[float, int]:
-        """Score and negative token count of the best division of ``text[:end]``."""
+    def _best(self, text: str, end: int, scores: list[tuple[float, int, int]]
+              ) -> tuple[float, int, int]:
+        """The best division of ``text[:end]``: score, negative tokens, start of the last."""
         score_of = self._pieces.get
-        score, count = scores[end - 1]
+        score, count, _ = scores[end - 1]
         best = None
         if text[end - 1] not in self._pieces:
             size = len(text[end - 1].encode())
-            best = (score + size * self._floor, count - size)
+            best = (score + size * self._floor, count - size, end - 1)
         for start in range(max(0, end - self._longest), end):
             piece = score_of(text[start:end])
             if piece is not None:
-                score, count = scores[start]
-                found = (score + piece, count - 1)
+                score, count, _ = scores[start]
+                found = (score + piece, count - 1, start)
                 if best is None or found > best:
                     best = found
         return best
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of the texts and how often they occur; a word can come more than once."""
+    held: Counter[bytes] = Counter()
+    for batch in batches:
+        for text in batch.column("text"):
+            held.update((text.as_py() or b"").split())
+            if len(held) > CACHED_WORDS // 4:
+                yield _counted(held, "word", pa.binary())
+                held.clear()
+    yield _counted(held, "word", pa.binary())
+
+
+def _counted(counts: Counter, name: str, kind: pa.DataType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(counts), kind).cast(pa.string()),
+                                       pa.array(list(counts.values()), pa.int64())], [name, "n"])
+
+
+def fit_pieces(docs: DataFrame, pieces: dict[str, float], rounds: int = 2) -> dict[str, float]:
+    """Log-probabilities of ``pieces`` on the texts of ``docs``, from those given.
+
+    Each round counts the pieces in the likeliest divisions of all words. One more is
+    added to every count, so that a piece the texts lack stays possible. The driver gets
+    one number for each piece of the vocabulary.
+    """
+    words = stored(docs.select(F.col("text").cast("binary").alias("text"))
+                   .mapInArrow(_word_counts, "word string, n long")
+                   .groupBy("word").agg(F.sum("n").alias("n")), "words")
+    for _ in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+        def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counter = UnigramCounter(shared.value)
+            found: Counter[str] = Counter()
+            for batch in batches:
+                found.update(counter.piece_counts(dict(zip(
+                    batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True))))
+            yield _counted(found, "piece", pa.string())
+
+        counts = {r["piece"]: r["n"] for r in words.mapInArrow(divide, "piece string, n long")
+                  .groupBy("piece").agg(F.sum("n").alias("n")).collect()}
+        total = math.log(sum(counts.values()) + len(pieces))
+        pieces = {piece: math.log(counts.get(piece, 0) + 1) - total for piece in pieces}
+    return pieces
+
+
 def count_tokens(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """doc_id, n_words and n_tokens of every row of ``docs`` (doc_id, text).
 
