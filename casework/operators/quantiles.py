@@ -45,7 +45,6 @@ def exact_percentiles(df: DataFrame, value: str, fractions: Sequence[float],
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).withColumn(
         "_n", F.sum("_c").over(Window.partitionBy(*keys)))
-    stats = (stats)
     rows = ranked.join(stats.drop("_c"), ["_pid", *keys]).select(
         *keys, "_v", "_n", (F.col("_off") + F.col("_idx") - F.col("_first")).alias("_r"))
     targets = stats.select(*keys, "_n").distinct().select(
@@ -53,7 +52,7 @@ def exact_percentiles(df: DataFrame, value: str, fractions: Sequence[float],
     targets = targets.withColumn("_pos", F.col("_f") * (F.col("_n") - 1)).withColumn(
         "_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
     wanted = targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    picked = rows.join((wanted), [*keys, "_r"], "left_semi") \
+    picked = rows.join(wanted, [*keys, "_r"], "left_semi") \
         .groupBy(*keys, "_r").agg(F.first("_v").alias("_val"))
     lo = picked.select(*keys, F.col("_r").alias("_lo"), F.col("_val").alias("_vlo"))
     hi = picked.select(*keys, F.col("_r").alias("_hi"), F.col("_val").alias("_vhi"))
