@@ -1,17 +1,21 @@
 """Passages that occur earlier in the corpus, byte by byte.
 
 A byte goes when some string of ``LENGTH`` bytes that covers it also starts earlier: in
-a document with a smaller doc_id, or before in the same one. Comparing all strings would
-shuffle several times the corpus, so positions are sampled by content:
-
-1. Every string has an anchor, the ``GRAM`` bytes in it with the lowest hash. Equal
-   strings have equal anchors at equal places. Neighbouring strings mostly share theirs,
-   so a document has one anchor for about thirty strings. An anchor's context is the
-   text of all its strings together.
-2. Anchors are sorted by their hash and context. An anchor that occurs once belongs to
-   no repeated string. Of equal contexts all but the earliest are repeats as a whole.
-3. Only where different contexts share an anchor, at the edges of a repeated passage,
-   are single strings compared, and only those of each context's earliest occurrence.
+a document with a smaller doc_id, or before in the same one. Sorting all strings would
+shuffle many times the corpus, so a difference cover picks the ones to sort:
+
+1. Of every ``PERIOD`` places in a text, those in ``COVER`` are samples. The differences
+   between its members include every number below the period, so two equal strings,
+   wherever they start, hold samples at one common distance from their starts. A sample's
+   name is the hash of its next ``GRAM`` bytes, which lie inside both strings.
+2. The samples are sorted by name. One whose name occurs once belongs to no repeat.
+3. The others are named again, by their context: all strings that such a sample can
+   stand for. Sorted by both names, all but the earliest of equal contexts are repeats
+   as a whole.
+4. Only where different contexts share a sample, at the edges of a repeated passage, are
+   the remaining strings between samples merged in and compared with their neighbours.
+
+Names are hashes, so equal strings stand side by side, but not in alphabetical order.
 """
 
 from __future__ import annotations
@@ -28,14 +32,15 @@ from casework.llm.shingles import scramble
 from casework.llm.storage import stored
 
 LENGTH = 100
-GRAM = 48
+PERIOD = 57
+COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])
+GRAM = LENGTH - PERIOD + 1
 BATCH_DOCUMENTS = 1000
-PIECE = 1 << 22
+PIECE = PERIOD << 16
 
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = scramble(np.arange(1, 257, dtype=np.uint64))
-_PLACE = np.uint64((1 << 24) - 1)
 
 
 class SubstringHashes:
@@ -63,25 +68,41 @@ class SubstringHashes:
         return scramble((self._sums[end] - self._sums[start]) * self._inverses[start])
 
 
-def find_anchors(text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, context hash, and first and last string of every anchor."""
-    hashes = SubstringHashes(text)
-    starts = np.arange(len(text) - GRAM + 1)
-    grams = hashes(starts, starts + GRAM)
-    # The place in the low bits makes the leftmost of equal grams the lowest.
-    lowest = (grams & ~_PLACE) | starts.astype(np.uint64)
-    width, wanted = 1, LENGTH - GRAM + 1
-    while width < wanted:
-        step = min(width, wanted - width)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        width += step
-    anchor = (lowest & _PLACE).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    last = np.append(first[1:], len(anchor)) - 1
-    context = hashes(first, last + LENGTH)
-    # Contexts are equal when the anchor stands at the same place in them too.
-    place = ((anchor[first] - first) << 8 | last - first).astype(np.uint64)
-    return grams[anchor[first]], scramble(context + scramble(place + np.uint64(1))), first, last
+def sample_names(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and name of every sample of a text; none in a text without a whole string."""
+    places, names = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    # Very long texts go in pieces of whole periods.
+    for begin in range(0, len(text) - GRAM + 1 if len(text) >= LENGTH else 0, PIECE):
+        piece = text[begin:begin + PIECE + GRAM - 1]
+        place = (np.arange(0, len(piece), PERIOD)[:, None] + COVER).ravel()
+        place = place[place <= len(piece) - GRAM]
+        places.append(place + begin)
+        names.append(SubstringHashes(piece)(place, place + GRAM))
+    return np.concatenate(places), np.concatenate(names)
+
+
+def sample_contexts(text: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Name, context, and first and last string of the samples at sorted ``places``."""
+    found = []
+    for begin in range(0, len(text), PIECE):
+        place = places[np.searchsorted(places, begin):np.searchsorted(places, begin + PIECE)]
+        if len(place):
+            start = max(begin - PERIOD, 0)
+            hashes = SubstringHashes(text[start:begin + PIECE + LENGTH])
+            first = np.maximum(place - PERIOD + 1, 0)
+            last = np.minimum(place, len(text) - LENGTH)
+            context = hashes(first - start, last + LENGTH - start)
+            # Contexts are equal when the sample stands at the same place in them too.
+            shape = ((place - first) << 8 | last - first).astype(np.uint64)
+            found.append((hashes(place - start, place + GRAM - start),
+                          scramble(context + scramble(shape + np.uint64(1))), first, last))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in one of the ranges, ends left out."""
+    depth = np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(depth)[:size] > 0
 
 
 def _later_in_batch(context: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -101,66 +122,119 @@ def _keyed(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select("doc_id", F.hash(text).alias("version"), text.alias("text"), *others)
 
 
-def _anchor_table(rows: DataFrame) -> DataFrame:
-    """Every anchor with its context and place.
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a bounded number of documents."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
+            yield batch.slice(start, BATCH_DOCUMENTS)
 
-    ``later`` marks those that the same batch shows to be repeats as a whole. Only the
-    others have to be compared with the rest of the corpus, so a passage that stands in
-    every document, or all over one, costs a few rows a batch.
+
+def _owners(part: pa.RecordBatch, at: np.ndarray) -> list[pa.Array]:
+    """doc_id and version of the documents numbered ``at``."""
+    return part.select(["doc_id", "version"]).take(pa.array(at)).columns
+
+
+def _shared_samples(rows: DataFrame) -> DataFrame:
+    """doc_id, version and the places of the samples whose names occur more than once.
+
+    Of equal names in a batch only one meets the other batches' names; the rest are known
+    to be shared and spread over all tasks. A passage that stands in every document thus
+    costs a few rows a batch.
+    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            texts = [np.frombuffer(text.as_buffer(), np.uint8) for text in part.column("text")]
+            places, names = zip(*map(sample_names, texts), strict=True)
+            at = np.repeat(np.arange(len(texts)), [len(place) for place in places])
+            names = np.concatenate(names)
+            _, first, group, count = np.unique(
+                names, return_index=True, return_inverse=True, return_counts=True)
+            number = np.arange(len(names))
+            key = np.where(first[group] == number, names,
+                           scramble(names + number.astype(np.uint64)))
+            # Columns that differ between rows stand side by side, which packs better.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(np.concatenate(places).astype(np.int32)),
+                 *_owners(part, at), pa.array(count[group] > 1)],
+                ["name", "place", "doc_id", "version", "known"])
+
+    named = rows.mapInArrow(
+        name, "name long, place int, doc_id long, version int, known boolean")
+    shared = named.withColumn("n", F.count("*").over(Window.partitionBy("name"))) \
+        .where("known or n > 1")
+    return stored(shared.groupBy("doc_id", "version").agg(
+        F.collect_list("place").alias("places")), "samples")
+
+
+def _context_table(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every shared sample with its context and strings, ``first`` and ``more`` after it.
+
+    ``later`` marks runs of strings that the same batch shows to be repeats as a whole.
+    Only the others have to be compared with the rest of the corpus.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
-                part = batch.slice(start, BATCH_DOCUMENTS)
-                found, row = [], []
-                owners = list(zip(part.column("doc_id").to_pylist(),
-                                  part.column("version").to_pylist(), strict=True))
-                # NULL comes first, as it does in Spark's order.
-                ranks = {owner: rank for rank, owner in enumerate(sorted(
-                    set(owners), key=lambda x: (x[0] is not None, x[0] or 0, x[1])))}
-                rank = np.array([ranks[owner] for owner in owners], np.int64)
-                for at, text in enumerate(part.column("text")):
-                    whole = np.frombuffer(text.as_buffer(), np.uint8)
-                    # Very long texts go in pieces that share no string and miss none.
-                    for begin in range(0, max(len(whole) - LENGTH + 1, 0), PIECE):
-                        gram, context, first, last = find_anchors(
-                            whole[begin:begin + PIECE + LENGTH - 1])
-                        found.append((gram, context, first + begin, last + begin))
-                        row.append(np.full(len(gram), at))
-                if found:
-                    gram, context, first, last = map(np.concatenate, zip(*found, strict=True))
-                    at = np.concatenate(row)
-                    owner = part.select(["doc_id", "version"]).take(pa.array(at))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)),
-                        *owner.columns, pa.array(first), pa.array((last - first).astype(np.int8)),
-                        pa.array(_later_in_batch(context, rank[at] << 40 | first))],
-                        ["anchor", "context", "doc_id", "version", "first", "more", "later"])
-
-    return rows.mapInArrow(find, "anchor long, context long, doc_id long, version int, "
-                                 "first long, more byte, later boolean")
-
-
-def _edge_strings(rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """hash and start of every string of the given anchors."""
+        for part in _parts(batches):
+            owners = list(zip(part.column("doc_id").to_pylist(),
+                              part.column("version").to_pylist(), strict=True))
+            # NULL comes first, as it does in Spark's order.
+            ranks = {owner: rank for rank, owner in enumerate(sorted(
+                set(owners), key=lambda x: (x[0] is not None, x[0] or 0, x[1])))}
+            rank = np.array([ranks[owner] for owner in owners], np.int64)
+            found = [sample_contexts(np.frombuffer(text.as_buffer(), np.uint8),
+                                     np.unique(places.values.to_numpy()))
+                     for text, places in zip(part.column("text"), part.column("places"),
+                                             strict=True)]
+            at = np.repeat(np.arange(len(found)), [len(names) for names, *_ in found])
+            name, context, first, last = map(np.concatenate, zip(*found, strict=True))
+            later = _later_in_batch(context, rank[at] << 32 | first)
+            # Known repeats join up to runs, as nothing is left to compare.
+            known = np.flatnonzero(later)
+            fresh = np.append(True, (at[known][1:] != at[known][:-1])
+                              | (first[known][1:] > last[known][:-1] + 1))[:len(known)]
+            heads = np.flatnonzero(fresh)
+            tails = np.append(heads[1:], len(known))[:len(heads)] - 1
+            rest = np.flatnonzero(~later)
+            kept = np.concatenate([rest, known[heads]])
+            end = np.concatenate([last[rest], last[known[tails]]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(name[kept].view(np.int64)), pa.array(context[kept].view(np.int64)),
+                 pa.array(first[kept].astype(np.int32)),
+                 pa.array((end - first[kept]).astype(np.int32)),
+                 *_owners(part, at[kept]), pa.array(later[kept])],
+                ["name", "context", "first", "more", "doc_id", "version", "later"])
+
+    return _with_spans(rows, samples, "inner").select("doc_id", "version", "text", "places") \
+        .mapInArrow(find, "name long, context long, first int, more int, doc_id long, "
+                          "version int, later boolean")
+
+
+def _edge_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """Hash and start of every string that is not yet known to be a repeat or not.
+
+    The earliest of equal strings is never a known repeat, so it is among them.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
                 text = np.frombuffer(batch.column("text")[at].as_buffer(), np.uint8)
-                spans = batch.column("edges")[at].values
+                spans = batch.column("strings")[at].values
                 first = spans.field("first").to_numpy()
-                count = spans.field("more").to_numpy().astype(np.int64) + 1
-                start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                owner = batch.select(["doc_id", "version"]).take(
-                    pa.array(np.full(len(start), at)))
+                end = first + spans.field("more").to_numpy() + 1
+                known = spans.field("repeats").to_numpy(zero_copy_only=False)
+                size = len(text) - LENGTH + 1
+                start = np.flatnonzero(covered(size, first[~known], end[~known])
+                                       & ~covered(size, first[known], end[known]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(SubstringHashes(text)(start, start + LENGTH).view(np.int64)),
-                     *owner.columns, pa.array(start)], ["string", "doc_id", "version", "start"])
+                     pa.array(start.astype(np.int32)),
+                     *_owners(batch, np.full(len(start), at))],
+                    ["string", "start", "doc_id", "version"])
 
-    wanted = edges.groupBy("doc_id", "version").agg(
-        F.collect_list(F.struct("first", "more")).alias("edges"))
-    return _with_spans(rows, wanted, "inner").select("doc_id", "version", "text", "edges") \
-        .mapInArrow(cut, "string long, doc_id long, version int, start long")
+    wanted = strings.groupBy("doc_id", "version").agg(
+        F.collect_list(F.struct("first", "more", "repeats")).alias("strings")) \
+        .where(F.exists("strings", lambda s: ~s["repeats"]))
+    return _with_spans(rows, wanted, "inner").select("doc_id", "version", "text", "strings") \
+        .mapInArrow(cut, "string long, start int, doc_id long, version int")
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
@@ -179,16 +253,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows = _keyed(docs)
     place = F.struct("doc_id", "version", "first")
     # Known repeats take no part in the comparison and spread over all tasks.
-    key = F.when(F.col("later"), F.xxhash64(place)).otherwise(F.col("anchor"))
-    by_anchor = Window.partitionBy("key", "later")
+    key = F.when(F.col("later"), F.xxhash64(place)).otherwise(F.col("name"))
+    by_name = Window.partitionBy("key", "later")
     by_context = Window.partitionBy("key", "later", "context")
     shared = stored(
-        _anchor_table(rows).withColumn("key", key).drop("anchor")
-        .withColumn("varied", F.min("context").over(by_anchor) != F.max("context").over(by_anchor))
+        _context_table(rows, _shared_samples(rows)).withColumn("key", key).drop("name")
+        .withColumn("varied", F.min("context").over(by_name) != F.max("context").over(by_name))
         .withColumn("repeats", F.col("later") | (F.min(place).over(by_context) != place))
         .where("varied or repeats")
-        .select("doc_id", "version", "first", "more", "repeats").distinct(), "anchors")
-    strings = _edge_strings(rows, shared.where("not repeats"))
+        .select("doc_id", "version", "first", "more", "repeats").distinct(), "contexts")
+    strings = _edge_strings(rows, shared)
     place = F.struct("doc_id", "version", "start")
     later = strings.withColumn("earliest", F.min(place).over(Window.partitionBy("string"))) \
         .where(F.col("earliest") != place)
@@ -223,10 +297,8 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
                     removed.append(0)
                     runs.append(0)
                     continue
-                depth = np.zeros(len(whole) + 1, np.int64)
-                np.add.at(depth, spans.values.field("start").to_numpy(), 1)
-                np.add.at(depth, spans.values.field("end").to_numpy(), -1)
-                gone = np.cumsum(depth)[:-1] > 0
+                gone = covered(len(whole), spans.values.field("start").to_numpy(),
+                               spans.values.field("end").to_numpy())
                 rest = whole[~gone].tobytes()
                 kept.append(rest.decode(errors="ignore").encode() if whole_characters else rest)
                 removed.append(int(gone.sum()))

@@ -144,8 +144,8 @@ def test_signatures_estimate_similarity():
     assert abs((one == other).mean() - 500 / 625) < 0.07
 
 
-def test_repeated_passages_equal_a_scan(odd_documents):
-    docs = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])
+def scan_for_repeats(docs):
+    """Removed bytes and the rest of each document, from a set of all strings seen before."""
     seen, want = set(), {}
     for r in sorted(docs.collect(), key=lambda r: r.doc_id):
         text = (r.text or "").encode()
@@ -156,11 +156,52 @@ def test_repeated_passages_equal_a_scan(odd_documents):
                 gone.update(range(p, p + 100))
             seen.add(string)
         want[r.doc_id] = (len(gone), bytes(c for i, c in enumerate(text) if i not in gone))
+    return want
+
+
+def test_repeated_passages_equal_a_scan(odd_documents):
+    docs = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])
+    want = scan_for_repeats(docs)
     got = repeated_passages.remove_repeats(docs).collect()
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in got} == want
     assert sum(n for n, _ in want.values()) > 3000
 
 
+def test_two_places_always_have_samples_at_one_distance():
+    period, cover = repeated_passages.PERIOD, set(repeated_passages.COVER.tolist())
+    for a in range(period):
+        for b in range(period):
+            assert any((a + d) % period in cover and (b + d) % period in cover
+                       for d in range(period))
+
+
+def test_a_passage_is_found_at_any_distance(spark):
+    """Made-up random letters around passages that start at every place of a period."""
+    rng = np.random.default_rng(1)
+
+    def letters(n):
+        return "".join(map(chr, rng.integers(97, 123, n)))
+
+    passages = [letters(n) for n in (99, 100, 101, 156, 157, 400)]
+    docs = spark.createDataFrame(
+        [(i * 10 + k, letters(i) + passage + letters(i * 7 % 90))
+         for k, passage in enumerate(passages) for i in range(repeated_passages.PERIOD + 3)],
+        "doc_id long, text string").repartition(4, "doc_id")
+    got = repeated_passages.remove_repeats(docs).collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in got} == scan_for_repeats(docs)
+
+
+def test_long_texts_go_in_pieces_without_loss(monkeypatch):
+    text = np.random.default_rng(3).integers(0, 255, 5000).astype(np.uint8)
+    places, names = repeated_passages.sample_names(text)
+    contexts = repeated_passages.sample_contexts(text, places)
+    monkeypatch.setattr(repeated_passages, "PIECE", repeated_passages.PERIOD * 3)
+    for whole, parts in zip((places, names, *contexts),
+                            (*repeated_passages.sample_names(text),
+                             *repeated_passages.sample_contexts(text, places)), strict=True):
+        assert np.array_equal(whole, parts)
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
