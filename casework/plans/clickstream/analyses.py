@@ -7,8 +7,9 @@ counts as purchased when its visit purchases.
 Scale notes. Events are the largest table and are skewed: one crawler cookie
 holds about a tenth of all rows in long, view-only visits. Hence:
 
-* exact replays are removed with ``dropDuplicates`` after filtering to the
-  event types a query needs, so the dedup shuffle carries only those rows;
+* exact replays are removed after filtering to the event types a query needs, so
+  the dedup shuffle carries only those rows, and in shuffled partitions, so that no
+  task remembers all the events of a large, well compressed piece of a file;
 * per-visit facts (purchase flag, first cookie, counts) are aggregations with
   map-side partial aggregation, never windows over a whole visit;
 * joins against the visit-level purchase flag use only cart-add events, which
@@ -39,7 +40,16 @@ def distinct_events(events: DataFrame, types: list[int] | None = None) -> DataFr
     """Events with exact replays removed, optionally restricted to some types."""
     if types is not None:
         events = events.where(F.col("event_type").isin(types))
-    return events.dropDuplicates()
+    return drop_replays(events)
+
+
+def drop_replays(events: DataFrame) -> DataFrame:
+    """Each distinct row once.
+
+    Replays are rare, so combining rows before the shuffle would save little and hold
+    nearly every row of a task's input in memory.
+    """
+    return events.repartition(*events.columns).dropDuplicates()
 
 
 def product_pages(pages: DataFrame) -> DataFrame:
@@ -366,7 +376,7 @@ def validate_events(events: DataFrame, pages: DataFrame):
         ("missing_event_time", F.col("event_time").isNull()),
     ]
     good, bad = split_quarantine(tagged, rules)
-    good = good.drop("_known").dropDuplicates().withColumn("event_date", F.to_date("event_time"))
+    good = drop_replays(good.drop("_known")).withColumn("event_date", F.to_date("event_time"))
     return good, bad.drop("_known")
 
 
