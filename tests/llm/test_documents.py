@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casework.llm import mixing, near_duplicates, quality, repeated_passages, sharding
+from casework.llm.storage import stored
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -240,3 +241,9 @@ def test_rows_without_doc_id_are_judged_one_by_one(spark):
     repeated_passages.remove_repeats, repeated_passages.drop_repeated_passages])
 def test_an_empty_table_gives_an_empty_result(odd_documents, apply):
     assert apply(odd_documents.limit(0)).count() == 0
+
+
+def test_intermediate_tables_are_packed_well(spark):
+    table = stored(spark.range(3), "numbers")
+    assert sorted(r.id for r in table.collect()) == [0, 1, 2]
+    assert all(".zstd." in file for file in table.inputFiles())
