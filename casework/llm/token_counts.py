@@ -14,9 +14,8 @@ takes each piece's share of the tokens as its next probability.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +30,9 @@ BATCH_DOCUMENTS = 4000
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 WORD_START = "▁"
+# Its last characters tell which short pieces end at a place and how long others can be.
+TAIL = 3
+CACHED_TAILS = 100_000
 
 
 def load_pieces(path: str) -> dict[str, float]:
@@ -59,23 +61,27 @@ class UnigramCounter:
 
     def __init__(self, pieces: dict[str, float]):
         self._pieces = pieces
-        self._longest = max(map(len, pieces), default=1)
         self._floor = min(pieces.values(), default=-1.0)
+        self._longer = defaultdict(set)
+        for piece in pieces:
+            if len(piece) > TAIL:
+                self._longer[piece[-TAIL:]].add(len(piece))
+        self._endings: dict[str, tuple[list[tuple[int, float, int]], list[int]]] = {}
 
     def __call__(self, words: list[str]) -> dict[str, int]:
         return {word: -scores[-1][1] for word, scores in self._walk(words)}
 
     def piece_counts(self, words: dict[str, int]) -> Counter[str]:
         """How often each piece occurs in the likeliest divisions of words with counts."""
-        found: Counter[str] = Counter()
+        found: defaultdict[str, int] = defaultdict(int)
         for word, scores in self._walk(list(words)):
-            text, end = WORD_START + word, len(word) + 1
+            text, end, n = WORD_START + word, len(word) + 1, words[word]
             while end:
                 start = scores[end][2]
-                if text[start:end] in self._pieces:
-                    found[text[start:end]] += words[word]
+                found[text[start:end]] += n
                 end = start
-        return found
+        # The rest are characters that no piece holds.
+        return Counter({piece: n for piece, n in found.items() if piece in self._pieces})
 
     def _walk(self, words: list[str]) -> Iterator[tuple[str, list[tuple[float, int, int]]]]:
         """Each word with the scores of its prefixes; the list is reused for the next."""
@@ -83,7 +89,11 @@ class UnigramCounter:
         scores = [(0.0, 0, 0)]
         for word in sorted(words):
             text = WORD_START + word
-            shared = sum(1 for _ in takewhile(lambda ab: ab[0] == ab[1], zip(path, text)))
+            shared = 0
+            for a, b in zip(path, text):
+                if a != b:
+                    break
+                shared += 1
             del scores[shared + 1:]
             for end in range(shared + 1, len(text) + 1):
                 scores.append(self._best(text, end, scores))
@@ -93,21 +103,37 @@ class UnigramCounter:
     def _best(self, text: str, end: int, scores: list[tuple[float, int, int]]
               ) -> tuple[float, int, int]:
         """The best division of ``text[:end]``: score, negative tokens, start of the last."""
-        score_of = self._pieces.get
-        score, count, _ = scores[end - 1]
-        best = None
-        if text[end - 1] not in self._pieces:
-            size = len(text[end - 1].encode())
-            best = (score + size * self._floor, count - size, end - 1)
-        for start in range(max(0, end - self._longest), end):
-            piece = score_of(text[start:end])
-            if piece is not None:
-                score, count, _ = scores[start]
-                found = (score + piece, count - 1, start)
-                if best is None or found > best:
-                    best = found
+        tail = text[max(0, end - TAIL):end]
+        short, longer = self._endings.get(tail) or self._ending(tail)
+        best = (-math.inf, 0, 0)
+        for length, gain, tokens in short:
+            score, count, _ = scores[end - length]
+            score += gain
+            if score >= best[0]:
+                best = max(best, (score, count - tokens, end - length))
+        for length in longer:
+            if length > end:
+                break
+            gain = self._pieces.get(text[end - length:end])
+            if gain is not None:
+                score, count, _ = scores[end - length]
+                score += gain
+                if score >= best[0]:
+                    best = max(best, (score, count - 1, end - length))
         return best
 
+    def _ending(self, tail: str) -> tuple[list[tuple[int, float, int]], list[int]]:
+        """Length, score and tokens of the pieces within ``tail``; lengths of longer ones."""
+        short = [(n, self._pieces[tail[-n:]], 1) for n in range(1, len(tail) + 1)
+                 if tail[-n:] in self._pieces]
+        if tail[-1] not in self._pieces:
+            size = len(tail[-1].encode())
+            short.append((1, size * self._floor, size))
+        if len(self._endings) >= CACHED_TAILS:
+            self._endings.clear()
+        self._endings[tail] = short, sorted(self._longer.get(tail, ()))
+        return self._endings[tail]
+
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of the texts and how often they occur; a word can come more than once."""

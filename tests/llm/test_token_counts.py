@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from casework.llm.token_counts import WORD_START, count_tokens, fit_pieces
+from casework.llm.token_counts import WORD_START, UnigramCounter, count_tokens, fit_pieces
 
 PIECES = {p: -2.0 - i / 7 for i, p in enumerate(
     ["▁", "▁a", "a", "b", "ab", "ba", "▁ab", "abab", "c", "é"])}
@@ -61,6 +61,21 @@ def test_fitting_takes_each_pieces_share(spark):
         assert fit_pieces(docs, PIECES, rounds) == pytest.approx(pieces)
 
 
+def test_few_strings_are_looked_up_among_the_pieces():
+    """Made-up vocabulary with one long piece, which ends few of the words' prefixes."""
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, key, default=None):
+            self.lookups += 1
+            return super().get(key, default)
+
+    pieces = Counted({**PIECES, "abc" * 10: -9.0})
+    words = ["ab" * 20 + end for end in ("a", "b", "c", "abc", "é")] + ["abc" * 11]
+    assert UnigramCounter(pieces)(words) == {w: -best_division(w, PIECES | pieces)[1] for w in words}
+    assert pieces.lookups < 2 * sum(map(len, words))
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(docs, fit_pieces(docs, PIECES)).count() == 0
