@@ -8,7 +8,8 @@ shuffle many times the corpus, so a difference cover picks the ones to sort:
    between its members include every number below the period, so two equal strings,
    wherever they start, hold samples at one common distance from their starts. A sample's
    name is the hash of its next ``GRAM`` bytes, which lie inside both strings.
-2. The samples are sorted by name. One whose name occurs once belongs to no repeat.
+2. The samples are sorted by name, packed into slices of the range of names. One whose
+   name occurs once belongs to no repeat.
 3. The others are named again, by their context: all strings that such a sample can
    stand for. Sorted by both names, all but the earliest of equal contexts are repeats
    as a whole.
@@ -28,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from casework.llm.shared_hashes import Hashed, shared_hashes
 from casework.llm.shingles import scramble
 from casework.llm.storage import stored
 
@@ -35,6 +37,7 @@ LENGTH = 100
 PERIOD = 57
 COVER = np.array([0, 1, 3, 13, 32, 36, 43, 52])
 GRAM = LENGTH - PERIOD + 1
+NAME_BYTES = 5
 BATCH_DOCUMENTS = 1000
 PIECE = PERIOD << 16
 
@@ -135,35 +138,18 @@ def _owners(part: pa.RecordBatch, at: np.ndarray) -> list[pa.Array]:
 
 
 def _shared_samples(rows: DataFrame) -> DataFrame:
-    """doc_id, version and the places of the samples whose names occur more than once.
-
-    Of equal names in a batch only one meets the other batches' names; the rest are known
-    to be shared and spread over all tasks. A passage that stands in every document thus
-    costs a few rows a batch.
-    """
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            texts = [np.frombuffer(text.as_buffer(), np.uint8) for text in part.column("text")]
-            places, names = zip(*map(sample_names, texts), strict=True)
-            at = np.repeat(np.arange(len(texts)), [len(place) for place in places])
-            names = np.concatenate(names)
-            _, first, group, count = np.unique(
-                names, return_index=True, return_inverse=True, return_counts=True)
-            number = np.arange(len(names))
-            key = np.where(first[group] == number, names,
-                           scramble(names + number.astype(np.uint64)))
-            # Columns that differ between rows stand side by side, which packs better.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(np.concatenate(places).astype(np.int32)),
-                 *_owners(part, at), pa.array(count[group] > 1)],
-                ["name", "place", "doc_id", "version", "known"])
-
-    named = rows.mapInArrow(
-        name, "name long, place int, doc_id long, version int, known boolean")
-    shared = named.withColumn("n", F.count("*").over(Window.partitionBy("name"))) \
-        .where("known or n > 1")
+    """doc_id, version and the places of the samples whose names occur more than once."""
+    def name(batch: pa.RecordBatch) -> Iterator[Hashed]:
+        for doc_id, version, text in zip(*map(batch.column, ("doc_id", "version", "text")),
+                                         strict=True):
+            yield (doc_id.as_py(), version.as_py(),
+                   *sample_names(np.frombuffer(text.as_buffer(), np.uint8)))
+
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A sample that only seems to be shared does no harm, so short names will do.
+    shared = shared_hashes(rows, name, size * len(COVER) // PERIOD, NAME_BYTES)
     return stored(shared.groupBy("doc_id", "version").agg(
-        F.collect_list("place").alias("places")), "samples")
+        F.flatten(F.collect_list("places")).alias("places")), "samples")
 
 
 def _context_table(rows: DataFrame, samples: DataFrame) -> DataFrame:
@@ -209,32 +195,32 @@ def _context_table(rows: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _edge_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:
-    """Hash and start of every string that is not yet known to be a repeat or not.
+    """Hash and start of the strings that occur again, of those not yet known to be repeats.
 
     The earliest of equal strings is never a known repeat, so it is among them.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(batch.num_rows):
-                text = np.frombuffer(batch.column("text")[at].as_buffer(), np.uint8)
-                spans = batch.column("strings")[at].values
-                first = spans.field("first").to_numpy()
-                end = first + spans.field("more").to_numpy() + 1
-                known = spans.field("repeats").to_numpy(zero_copy_only=False)
-                size = len(text) - LENGTH + 1
-                start = np.flatnonzero(covered(size, first[~known], end[~known])
-                                       & ~covered(size, first[known], end[known]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(SubstringHashes(text)(start, start + LENGTH).view(np.int64)),
-                     pa.array(start.astype(np.int32)),
-                     *_owners(batch, np.full(len(start), at))],
-                    ["string", "start", "doc_id", "version"])
+    def cut(batch: pa.RecordBatch) -> Iterator[Hashed]:
+        for doc_id, version, data, spans in zip(
+                *map(batch.column, ("doc_id", "version", "text", "strings")), strict=True):
+            text = np.frombuffer(data.as_buffer(), np.uint8)
+            first = spans.values.field("first").to_numpy()
+            end = first + spans.values.field("more").to_numpy() + 1
+            known = spans.values.field("repeats").to_numpy(zero_copy_only=False)
+            size = len(text) - LENGTH + 1
+            start = np.flatnonzero(covered(size, first[~known], end[~known])
+                                   & ~covered(size, first[known], end[known]))
+            yield (doc_id.as_py(), version.as_py(), start,
+                   SubstringHashes(text)(start, start + LENGTH))
 
     wanted = strings.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("first", "more", "repeats")).alias("strings")) \
         .where(F.exists("strings", lambda s: ~s["repeats"]))
-    return _with_spans(rows, wanted, "inner").select("doc_id", "version", "text", "strings") \
-        .mapInArrow(cut, "string long, start int, doc_id long, version int")
+    expected = strings.where("not repeats").agg(F.sum(F.col("more") + 1)).first()[0] or 0
+    texts = _with_spans(rows, wanted, "inner").select("doc_id", "version", "text", "strings")
+    return shared_hashes(texts, cut, expected).select(
+        "doc_id", "version", F.explode(F.arrays_zip("places", "hashes")).alias("found")).select(
+        "doc_id", "version", F.col("found.places").alias("start"),
+        F.col("found.hashes").alias("string"))
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
