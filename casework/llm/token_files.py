@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ BLOCK_BYTES = 1 << 22
 # Every piece that is encoded takes a large object of the library until it is read out.
 PIECES_AT_ONCE = 4096
 
+_SPACE = "Ġ"  # how byte-level vocabularies write a space
+_WORD = re.compile(r" \S[^ ]*")
+
 _BLOCK_SCHEMA = ("part int, block int, dictionary_hash string, first_id long, last_id long, "
                  "doc_ids array<long>, counts array<long>, offsets array<long>, frames binary")
 
@@ -57,10 +61,29 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._by_piece = PieceEncoder(self._pieces, PIECES_AT_ONCE)
+        vocabulary = self._tokenizer.get_vocab()
+        self._spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        """The ids of every piece.
+
+        Words behind a space go through the library as one text, which takes half the time.
+        Their ids are told apart by the tokens that begin with a space.
+        """
+        words = [_WORD.fullmatch(piece) is not None for piece in pieces]
+        joined, *others = self._tokenizer.encode_batch_fast(
+            ["".join(compress(pieces, words)),
+             *(piece for piece, word in zip(pieces, words, strict=True) if not word)],
+            add_special_tokens=False)
+        ids = np.array(joined.ids, "<u4")
+        starts = (4 * np.flatnonzero(self._spaced[ids])).tolist()
+        if len(starts) != sum(words):
+            raise ValueError("the tokenizer does not begin a token at every space")
+        packed = ids.tobytes()
+        of_words = (packed[start:end] for start, end in pairwise([*starts, len(packed)]))
+        of_others = (np.array(x.ids, "<u4").tobytes() for x in others)
+        return [next(of_words if word else of_others) for word in words]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         return self._by_piece(texts)
