@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, islice, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A space before a character that is no white space always begins a new token of
 # the byte-level pre-tokenizers, whose tokens hold a space in first place only.
@@ -13,6 +17,8 @@ _OTHER_SPACE = re.compile(r" (?!\S)")
 
 CACHED_PIECES = 500_000
 CACHED_LENGTH = 64
+# Split texts take many times their size until Arrow has them.
+TEXTS_AT_ONCE = 200
 
 
 def _split(text: str | None) -> list[str]:
@@ -21,12 +27,12 @@ def _split(text: str | None) -> list[str]:
     return _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the pieces that come back.
+class Memory:
+    """Encodes strings and remembers the short ones, so that each is encoded once.
 
-    ``encode`` turns a list of at most ``at_once`` pieces into their encoded bytes.
-    Joining the pieces' results equals encoding the text at once. Between calls at most
-    ``CACHED_PIECES`` pieces of up to ``CACHED_LENGTH`` characters are kept.
+    ``encode`` turns a list of at most ``at_once`` strings into their encoded bytes.
+    Between calls at most ``CACHED_PIECES`` strings of up to ``CACHED_LENGTH`` characters
+    are kept. Frequent ones come early, so a full memory keeps what it has.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], at_once: int):
@@ -34,26 +40,43 @@ class PieceEncoder:
         self._at_once = at_once
         self._known: dict[str, bytes] = {}
 
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        return [ids for start in range(0, len(pieces), self._at_once)
-                for ids in self._encode(pieces[start:start + self._at_once])]
+    def __call__(self, strings: list[str]) -> list[bytes]:
+        known = list(map(self._known.get, strings))
+        new = list(dict.fromkeys(s for s, ids in zip(strings, known, strict=True) if ids is None))
+        encoded = {}
+        for start in range(0, len(new), self._at_once):
+            part = new[start:start + self._at_once]
+            encoded.update(zip(part, self._encode(part), strict=True))
+        short = ((s, ids) for s, ids in encoded.items() if len(s) <= CACHED_LENGTH)
+        self._known.update(islice(short, CACHED_PIECES - len(self._known)))
+        return [encoded[s] if ids is None else ids for s, ids in zip(strings, known, strict=True)]
+
+
+class PieceEncoder:
+    """Encodes texts piece by piece, with a ``Memory`` of the pieces that come back.
+
+    Joining the pieces' results equals encoding the text at once.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], at_once: int):
+        self._encoded = Memory(encode, at_once)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """The encoded bytes of every text; a missing text counts as empty."""
-        known = self._known
-        split = [_split(text) for text in texts]
-        # Every piece but a text's first had a space before it.
-        heads = self._encoded([pieces.pop(0) for pieces in split])
-        new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
-        known.update(zip(new, self._encoded([" " + piece for piece in new]), strict=True))
-        results = [head + b"".join([known[piece] for piece in pieces])
-                   for head, pieces in zip(heads, split, strict=True)]
-        # Frequent pieces come early, so a full memory keeps what it has.
-        room = CACHED_PIECES - len(known) + len(new)
-        kept = 0
-        for piece in new:
-            if kept >= room or len(piece) > CACHED_LENGTH:
-                del known[piece]
-            else:
-                kept += 1
-        return results
+        heads, counts, parts = [], [0], [pa.array([], pa.large_string())]
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [_split(text) for text in texts[start:start + TEXTS_AT_ONCE]]
+            # Every piece but a text's first had a space before it.
+            heads += [pieces.pop(0) for pieces in split]
+            counts += map(len, split)
+            parts.append(pa.array(list(chain.from_iterable(split)), pa.large_string()))
+        # Arrow finds the distinct pieces and puts their results in the texts' order.
+        pieces = pa.concat_arrays(parts).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._encoded([" " + piece for piece in distinct]), pa.large_binary()) \
+            .take(pieces.indices)
+        sizes = pc.binary_length(ids).to_numpy()
+        bounds = np.append(0, np.cumsum(sizes))[np.cumsum(counts)].tolist()
+        packed = memoryview(ids.buffers()[2] or b"")
+        return [head + packed[start:end]
+                for head, (start, end) in zip(self._encoded(heads), pairwise(bounds), strict=True)]

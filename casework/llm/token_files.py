@@ -19,8 +19,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 from collections.abc import Iterator
-from itertools import accumulate, compress, pairwise
+from itertools import accumulate, chain, compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +31,49 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casework.llm.pieces import PieceEncoder
+from casework.llm.pieces import Memory, PieceEncoder
 from casework.llm.workers import worker_state
 from casework.plans.jobrun import new_run_id
 
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_IDS = 2048
+BATCH_DOCUMENTS = 4000
 BLOCK_DOCUMENTS = 1000
 BLOCK_BYTES = 1 << 22
 # Every piece that is encoded takes a large object of the library until it is read out.
 PIECES_AT_ONCE = 4096
+WORDS_AT_ONCE = 64
 
 _SPACE = "Ġ"  # how byte-level vocabularies write a space
 _WORD = re.compile(r" \S[^ ]*")
+_ENDING = string.punctuation + "\n"
 
 _BLOCK_SCHEMA = ("part int, block int, dictionary_hash string, first_id long, last_id long, "
                  "doc_ids array<long>, counts array<long>, offsets array<long>, frames binary")
 
 
+def _without_ending(text: str) -> list[str]:
+    """A word and the punctuation behind it; any other text whole."""
+    word = text.rstrip(_ENDING)
+    # Newer letters may count as symbols for a tokenizer with an older table of characters.
+    if len(word) < len(text) and "A" <= word[-1:] < "\u0250" and word[-1].isalpha():
+        return [word, text[len(word):]]
+    return [text]
+
+
+def word_parts(piece: str) -> list[str]:
+    """The piece cut where byte-level pre-tokenizers always begin a new token.
+
+    Many pieces differ only in punctuation or in the word on the next line. Line breaks
+    that follow white space stay whole, as they depend on what comes next.
+    """
+    line = piece.rfind("\n") + 1
+    if line > 1 and piece[line:line + 1].isalpha() and not piece[line - 2].isspace():
+        return _without_ending(piece[:line]) + _without_ending(piece[line:])
+    return _without_ending(piece)
+
+
 class LibraryEncoder:
     """Encodes texts with a tokenizer of the tokenizers library.
 
@@ -60,30 +85,39 @@ class LibraryEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._by_part = Memory(self._parts, PIECES_AT_ONCE)
         self._by_piece = PieceEncoder(self._pieces, PIECES_AT_ONCE)
         vocabulary = self._tokenizer.get_vocab()
         self._spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self._spaced[[i for token, i in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of every piece.
+        """The ids of every piece, from those of its parts."""
+        parts = [word_parts(piece) for piece in pieces]
+        ids = iter(self._by_part(list(chain.from_iterable(parts))))
+        return [b"".join(islice(ids, len(x))) for x in parts]
+
+    def _parts(self, parts: list[str]) -> list[bytes]:
+        """The ids of every part.
 
-        Words behind a space go through the library as one text, which takes half the time.
-        Their ids are told apart by the tokens that begin with a space.
+        Words behind a space go through the library in texts of many, which takes half the
+        time. Their ids are told apart by the tokens that begin with a space.
         """
-        words = [_WORD.fullmatch(piece) is not None for piece in pieces]
-        joined, *others = self._tokenizer.encode_batch_fast(
-            ["".join(compress(pieces, words)),
-             *(piece for piece, word in zip(pieces, words, strict=True) if not word)],
+        is_word = [_WORD.fullmatch(part) is not None for part in parts]
+        words = list(compress(parts, is_word))
+        texts = ["".join(words[start:start + WORDS_AT_ONCE])
+                 for start in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self._tokenizer.encode_batch_fast(
+            [*texts, *(part for part, word in zip(parts, is_word, strict=True) if not word)],
             add_special_tokens=False)
-        ids = np.array(joined.ids, "<u4")
+        ids = np.array(list(chain.from_iterable(x.ids for x in encoded[:len(texts)])), "<u4")
         starts = (4 * np.flatnonzero(self._spaced[ids])).tolist()
-        if len(starts) != sum(words):
+        if len(starts) != len(words):
             raise ValueError("the tokenizer does not begin a token at every space")
         packed = ids.tobytes()
         of_words = (packed[start:end] for start, end in pairwise([*starts, len(packed)]))
-        of_others = (np.array(x.ids, "<u4").tobytes() for x in others)
-        return [next(of_words if word else of_others) for word in words]
+        of_others = (np.array(x.ids, "<u4").tobytes() for x in encoded[len(texts):])
+        return [next(of_words if word else of_others) for word in is_word]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         return self._by_piece(texts)
@@ -150,8 +184,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     ("offsets", pa.list_(pa.int64())), ("frames", pa.binary())]))
 
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_DOCUMENTS):
-                run = batch.slice(start, BLOCK_DOCUMENTS)
+            for start in range(0, batch.num_rows, BATCH_DOCUMENTS):
+                run = batch.slice(start, BATCH_DOCUMENTS)
                 encoded = encoder(run.column("text").to_pylist())
                 for doc_id, ids in zip(run.column("doc_id").to_pylist(), encoded, strict=True):
                     if len(doc_ids) >= BLOCK_DOCUMENTS or size >= BLOCK_BYTES:
