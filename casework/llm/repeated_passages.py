@@ -217,7 +217,8 @@ def _edge_strings(rows: DataFrame, strings: DataFrame) -> DataFrame:
         .where(F.exists("strings", lambda s: ~s["repeats"]))
     expected = strings.where("not repeats").agg(F.sum(F.col("more") + 1)).first()[0] or 0
     texts = _with_spans(rows, wanted, "inner").select("doc_id", "version", "text", "strings")
-    return shared_hashes(texts, cut, expected).select(
+    # Once they are written, the shuffled texts leave the disk to the comparison.
+    return stored(shared_hashes(texts, cut, expected), "strings").select(
         "doc_id", "version", F.explode(F.arrays_zip("places", "hashes")).alias("found")).select(
         "doc_id", "version", F.col("found.places").alias("start"),
         F.col("found.hashes").alias("string"))

@@ -203,6 +203,19 @@ def test_long_texts_go_in_pieces_without_loss(monkeypatch):
         assert np.array_equal(whole, parts)
 
 
+def test_strings_are_compared_when_texts_have_left_the_disk(spark, capsys):
+    """Made-up letters in two equal texts."""
+    text = "".join(map(chr, np.random.default_rng(5).integers(97, 123, 200)))
+    rows = repeated_passages._keyed(spark.createDataFrame(
+        [(1, text), (2, text)], "doc_id long, text string"))
+    places = rows.select("doc_id", "version", F.lit(0).alias("first"), F.lit(9).alias("more"),
+                         F.lit(False).alias("repeats"))
+    found = repeated_passages._edge_strings(rows, places)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert Counter(r.start for r in found.collect()) == dict.fromkeys(range(10), 2)
+
+
 def test_mix_comes_near_its_targets(spark):
     docs = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
