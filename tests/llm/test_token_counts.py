@@ -1,8 +1,10 @@
 """Unigram token counts of documents against a plain search through all divisions."""
 
 import math
+import sys
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import pytest
 
@@ -76,6 +78,30 @@ def test_few_strings_are_looked_up_among_the_pieces():
     assert pieces.lookups < 2 * sum(map(len, words))
 
 
+def test_short_words_are_divided_together():
+    """Far fewer calls of Python functions than there are words, which are made up."""
+    words = ["".join(letters) for n in range(1, 7) for letters in product("abcü", repeat=n)]
+    counter, calls = UnigramCounter(PIECES), Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        counts = counter(words)
+    finally:
+        sys.setprofile(None)
+    assert counts == {w: -best_division(w, PIECES)[1] for w in words}
+    assert calls["call"] < len(words) / 4
+
+
+def test_pieces_of_short_and_long_words():
+    """Made-up words around the length from which they are divided one by one."""
+    pieces = {p: -1 - math.sqrt(i + 2) for i, p in enumerate(PIECES)}
+    words = {("abbüca" * 9)[:n]: n for n in (1, 2, 5, 31, 32, 33, 34, 50)}
+    expected = Counter()
+    for word, n in words.items():
+        for piece in best_division(word, pieces)[2]:
+            expected[piece] += n
+    assert UnigramCounter(pieces).piece_counts(words) == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert count_tokens(docs, fit_pieces(docs, PIECES)).count() == 0
